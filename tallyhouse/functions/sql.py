@@ -1,0 +1,42 @@
+"""Glue for putting SQL expressions together."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for ``agg``."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def named(**expressions: str) -> dict[str, Column]:
+    """Columns for ``withColumns``."""
+    return {name: F.expr(expression) for name, expression in expressions.items()}
+
+
+def sums(columns: Iterable[str]) -> list[str]:
+    """Sum each column under its own name."""
+    return [f"sum({column}) AS {column}" for column in columns]
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """True where every condition holds."""
+    return "(" + " AND ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True where at least one condition holds."""
+    return "(" + " OR ".join(f"({condition})" for condition in conditions) + ")"
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def first_match(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The label of the first condition that holds, or else ``otherwise``."""
+    branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"

@@ -1,0 +1,71 @@
+"""Parquet tables that change by whole versions, so a reader never sees half a write."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.filesystem import Folder
+
+
+class VersionedTable:
+    """A folder of ``version=N`` subfolders, each written aside and then renamed into place.
+
+    A table whose versions replace one another is read with ``latest``; one whose versions add
+    up is read with ``all_versions``. It has one writer at a time, and old versions are left to
+    the storage's retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def versions(self) -> list[int]:
+        """The committed version numbers, oldest first."""
+        return sorted(int(name.partition("=")[2]) for name in self._folder.names("version=*"))
+
+    def commit(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
+    ) -> DataFrame:
+        """Store ``rows`` as the next version and read them back.
+
+        A given ``version`` is written only once, which makes a replayed micro-batch harmless.
+        """
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        name = f"version={version}"
+        if not self._folder.has(name):
+            with self._folder.staging() as staged:
+                write_partitioned(rows, self._folder.child(staged), partition_by)
+                self._folder.move(staged, name)
+        stored = self._spark.read.schema(rows.schema).parquet(self._path(version))
+        if not partition_by:
+            return stored
+        # An empty partition value comes back from its folder name as null.
+        return stored.fillna("", list(partition_by)).select(*rows.columns)
+
+    def read(self, version: int) -> DataFrame:
+        """The rows of one version."""
+        return self._spark.read.parquet(self._path(version))
+
+    def latest(self) -> DataFrame | None:
+        """The rows of the newest version, or None before the first commit."""
+        versions = self.versions()
+        return self.read(versions[-1]) if versions else None
+
+    def all_versions(self, before: int | None = None) -> DataFrame | None:
+        """The rows of every version, or of those below ``before``; None if there is none."""
+        paths = [self._path(v) for v in self.versions() if before is None or v < before]
+        return self._spark.read.parquet(*paths) if paths else None
+
+    def _path(self, version: int) -> str:
+        return self._folder.child(f"version={version}")
+
+
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Append ``rows`` to a Parquet folder that has a subfolder per partition value.
+
+    Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+    """
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
