@@ -1,6 +1 @@
-"""Row-level expressions, written as Spark SQL text.
-
-Each function takes SQL operands, usually column names, and returns SQL for ``selectExpr``,
-``where`` or ``F.expr``. Most rules apply to nine or twelve columns at once, and as text a whole
-projection reaches the JVM in one call. Everything compiles to built-ins; there is no UDF.
-"""
+"""Row-level column expressions. All compile to Spark's built-ins; there is no UDF."""

@@ -1,22 +1,21 @@
-"""Small DataFrame idioms that several operators share."""
+"""Small DataFrame idioms that sources and operators share."""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, literal
+from tallyhouse.functions.columns import ColumnOrName
 
 
-def compute_once(df: DataFrame, **expressions: str) -> DataFrame:
-    """Like ``withColumns``, but later filters read the values instead of computing them again.
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns in such a way that later filters read them instead of recomputing them.
 
     Catalyst copies a column's expression into every filter that it pushes down, which would
     parse each cell several times. It does not look through a generator. Filters on other
     columns still reach the scan.
     """
-    kept = [f"`{column}`" for column in df.columns if column not in expressions]
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return df.selectExpr(*kept, f"inline(array(struct({fields})))")
+    return df.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -24,20 +23,25 @@ def cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Da
     return df.unpivot(list(keep), list(columns), "column_name", "value")
 
 
+def count_rows(df: DataFrame, *keys: ColumnOrName, name: str = "row_count") -> DataFrame:
+    """The distinct keys, each with its number of rows."""
+    return df.groupBy(*keys).agg(F.count("*").alias(name))
+
+
 def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: ColumnOrName, values: Sequence[str]
 ) -> DataFrame:
-    """For each key, the numeric ``values`` of its row with the largest, unique ``order``.
+    """For each key, the ``values`` of its row with the largest ``order``, which must be unique.
 
-    This is a hash aggregate, so every task reduces a hot key to one row before the shuffle.
+    This is an aggregate and not a window, so every task reduces a hot key to a single row
+    before the shuffle.
     """
-    newest = (f"max_by({value}, {order}) AS {value}" for value in values)
-    return df.groupBy(*keys).agg(*exprs(f"max({order}) AS {order}", *newest))
+    return df.groupBy(*keys).agg(*(F.max_by(value, order).alias(value) for value in values))
 
 
-def label_rows(
-    spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]
+def literal_rows(
+    spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]
 ) -> DataFrame:
-    """A few rows of fixed text, for groups that must appear even when the data lacks them."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"VALUES {values} AS labels({', '.join(columns)})")
+    """A handful of constant rows. Unlike ``createDataFrame`` this starts no Python worker."""
+    structs = (F.struct(*map(F.lit, row)) for row in rows)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs))).toDF(*columns)

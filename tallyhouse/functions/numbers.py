@@ -1,63 +1,85 @@
 """Reading counts out of text, and arithmetic that an absurd count cannot crash."""
 
-from collections.abc import Sequence
-from functools import reduce
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_BANDS_PER_E_FOLD = 512
+from tallyhouse.functions.columns import ColumnOrName, add_up, as_column, reused
 
+# What may stand around a number, as regular expressions.
+NO_PADDING = ""
+WHITE_SPACE_PADDING = r"\s*+"
+CONTROL_PADDING = r"[\x00-\x20]*+"
 
-def is_missing(cell: str) -> str:
+# The spellings of a missing cell.
+MISSING_TOKENS = ("", "NaN", "nan")
+
+
+def is_missing(cell: ColumnOrName) -> Column:
     """True for a cell that is null, empty or a spelling of not-a-number."""
-    return f"coalesce({cell} IN ('', 'NaN', 'nan'), true)"
+    return F.isnull(cell) | as_column(cell).isin(*MISSING_TOKENS)
 
 
-def is_digits(cell: str) -> str:
+def is_digits(cell: ColumnOrName, padding: str = NO_PADDING) -> Column:
     """True for one or more ASCII digits and nothing else; never null."""
-    return rf"coalesce({cell} RLIKE r'\A\d++\z', false)"
+    return F.isnotnull(cell) & as_column(cell).rlike(rf"\A{padding}[0-9]+{padding}\z")
 
 
-def is_decimal(cell: str) -> str:
+def is_decimal(cell: ColumnOrName) -> Column:
     """True for a signed number of any length, with or without a fraction."""
-    return rf"{cell} RLIKE r'\A\s*+[+-]?+\d++(?:\.\d++)?+\s*+\z'"
+    return as_column(cell).rlike(r"\A\s*+[+-]?[0-9]++(?:\.[0-9]++)?\s*+\z")
 
 
-def parse_integer(cell: str) -> str:
-    """The 64-bit value of an optional sign and digits amid ASCII white space, or else null."""
-    # On its own the cast would also strip control characters, and it is slow to fail.
-    return rf"CASE WHEN {cell} RLIKE r'\A\s*+[+-]?+\d++\s*+\z' THEN try_cast({cell} AS BIGINT) END"
+def parse_integer(cell: ColumnOrName, padding: str = WHITE_SPACE_PADDING) -> Column:
+    """The 64-bit value of an optional sign and ASCII digits, or else null."""
+    cell = as_column(cell)
+    # On its own the cast would allow any padding, and it is slow to fail.
+    return F.when(cell.rlike(rf"\A{padding}[+-]?[0-9]+{padding}\z"), cell.try_cast("bigint"))
 
 
-def salvage_digits(cell: str) -> str:
+def salvage_digits(cell: ColumnOrName) -> Column:
     """The cell's digits read as one number (``12a00`` is 1200); 0 if none or too many."""
-    return rf"coalesce(try_cast('0' || regexp_replace({cell}, r'\D++', '') AS BIGINT), 0)"
+    digits = F.concat(F.lit("0"), F.regexp_replace(cell, "[^0-9]+", ""))
+    return F.coalesce(digits.try_cast("bigint"), F.lit(0))
 
 
-def wide(count: str) -> str:
+def wide(count: ColumnOrName) -> Column:
     """A count as a decimal, whose sums and products have room for 38 digits."""
-    return f"CAST({count} AS DECIMAL(19, 0))"
+    return as_column(count).cast("decimal(19, 0)")
+
 
+@reused
+def wide_sum(*counts: str) -> Column:
+    """The exact sum of several counts of one row, as a decimal."""
+    return add_up(wide(count) for count in counts)
 
-def exact_sum(counts: Sequence[str]) -> str:
-    """The sum of several counts of one row; null if it does not fit 64 bits."""
-    quick = reduce(lambda total, count: f"try_add({total}, {count})", counts)
-    return f"coalesce({quick}, try_cast({' + '.join(map(wide, counts))} AS BIGINT))"
 
+def to_count(value: Column) -> Column:
+    """A number cut to a whole count, toward zero; null if it does not fit 64 bits."""
+    return value.try_cast("bigint")
 
-def truncate(value: str) -> str:
-    """A double cut to a whole count, toward zero; null if it does not fit 64 bits."""
-    return f"try_cast({value} AS BIGINT)"
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """The exact quotient of two whole numbers, cut toward zero."""
+    return F.call_function("div", dividend, divisor)
 
-def clamp(value: str, low: float, high: float) -> str:
+
+def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into ``[low, high]``; null becomes ``low``."""
-    return f"least(greatest({value}, {double(low)}), {double(high)})"
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def logit(share: Column, margin: float) -> Column:
+    """The log-odds of a share, which is first kept ``margin`` away from 0 and 1."""
+    return -F.log(1 / clamp(share, margin, 1 - margin) - 1)
 
 
-def double(value: float) -> str:
-    """A Python number as a SQL double, with all its digits."""
-    return f"({float(value)!r}D)"
+def logistic(log_odds: Column) -> Column:
+    """The share that has the given log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
-def magnitude_band(value: str) -> str:
-    """An order-keeping bucket about 0.2% wide. All 64-bit values share under 45,000 bands."""
-    return f"floor(signum({value}) * log1p(abs(double({value}))) * {_BANDS_PER_E_FOLD})"
+def doubling_bucket(count: ColumnOrName) -> Column:
+    """The largest power of two not above a positive count; 0 for 0 and -1 for the rest."""
+    count = as_column(count)
+    power = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count)) - 1)
+    return F.when(count > 0, power).when(count == 0, 0).when(count < 0, -1)

@@ -6,43 +6,43 @@ number of fields, which decide whether a message counts, and the second quotes m
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'{_QUOTED}|(?!")[^,\n]*+'
 
 
-def quote_field(field: str) -> str:
+def quote_field(field: Column) -> Column:
     """The field, quoted only if it holds a comma, a double quote or a line break."""
-    quoted = f"""'"' || replace({field}, '"', '""') || '"'"""
-    return rf"""IF({field} RLIKE r'[,"\r\n]', {quoted}, {field})"""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
+    return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
 
 
-def unquote_field(field: str) -> str:
+def unquote_field(field: Column) -> Column:
     """The text of a field that may stand in quotes."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inner}, {field})"""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def join_record(fields: Iterable[str]) -> str:
+def join_record(fields: Iterable[Column]) -> Column:
     """Non-null fields as one comma-separated line, newline included."""
-    return rf"concat_ws(',', {', '.join(map(quote_field, fields))}) || '\n'"
+    return F.concat(F.concat_ws(",", *map(quote_field, fields)), F.lit("\n"))
 
 
-def split_record(text: str) -> str:
+def split_record(text: Column) -> Column:
     """The still-quoted fields of one comma-separated record; null for any other text."""
-    line = rf"substring_index({text}, '\n', 1)"
-    is_plain = (
-        rf"""NOT contains({text}, '"') AND NOT endswith({text}, '\r\n') """
-        f"AND octet_length({text}) - octet_length({line}) <= 1"
+    line = F.substring_index(text, "\n", 1)
+    is_plain = ~text.contains('"') & (F.octet_length(text) - F.octet_length(line) <= 1)
+    terminated = F.concat(F.regexp_replace(text, r"\r?\n\z", ""), F.lit(","))
+    return F.when(is_plain, F.split(line, ",")).when(
+        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
     )
-    terminated = rf"(regexp_replace({text}, r'\r?\n\z', '') || ',')"
-    return rf"""CASE
-        WHEN {is_plain} THEN split({line}, ',')
-        WHEN {terminated} RLIKE r'\A(?:(?:{_FIELD}),)++\z'
-        THEN regexp_extract_all({terminated}, r'({_FIELD}),')
-    END"""
 
 
-def semicolon_field_count(line: str) -> str:
+def semicolon_field_count(line: Column) -> Column:
     """How many fields a line has, going by the semicolons outside quoted fields."""
-    unquoted = rf"regexp_replace({line}, r'(?<![^;]){_QUOTED}', '')"
-    return f"""size(split(IF(contains({line}, '"'), {unquoted}, {line}), ';'))"""
+    without_quoted = F.regexp_replace(line, rf"(?<![^;]){_QUOTED}", "")
+    return F.size(F.split(F.when(line.contains('"'), without_quoted).otherwise(line), ";"))

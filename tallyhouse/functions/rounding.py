@@ -6,49 +6,52 @@ Tools break ties differently: 1/160 is 0.0063, 0.0062 and 0.0063 in the three mo
 
 from collections.abc import Callable
 
-from tallyhouse.functions.numbers import wide
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-Rounding = Callable[[str, str], str]
+from tallyhouse.functions.numbers import quotient, wide
+
+Rounding = Callable[[Column, Column], Column]
 
 DECIMALS = 4
 SCALE = 10**DECIMALS
 
 
-def unrounded(part: str, whole: str) -> str:
+def unrounded(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null for a zero divisor, as in every mode."""
-    return f"try_divide({part}, {whole})"
+    return F.try_divide(part, whole)
 
 
-def half_up(part: str, whole: str) -> str:
+def half_up(part: Column, whole: Column) -> Column:
     """The exact fraction, ties away from zero, as one rounds on paper."""
-    nudge = f"try_multiply({whole}, IF(({part} < 0) = ({whole} < 0), 1, -1))"
-    doubled = f"try_add(try_multiply({part}, {2 * SCALE}), {nudge})"
-    in_integers = f"({doubled} DIV try_multiply({whole}, 2)) / {SCALE}"
-    in_decimals = f"double(round({wide(part)} / {wide(whole)}, {DECIMALS}))"
-    return f"CASE WHEN {whole} <> 0 THEN coalesce({in_integers}, {in_decimals}) END"
+    in_integers = quotient(part * (2 * SCALE) + whole, whole * 2) / SCALE
+    in_decimals = F.round(wide(part) / wide(whole), DECIMALS).cast("double")
+    # Decimal division is slow, so it only handles negative and astronomical counts.
+    ordinary = part.between(0, 10**14) & whole.between(1, 10**18)
+    return F.when(ordinary, in_integers).when(whole != 0, in_decimals)
 
 
-def scaled_even(part: str, whole: str) -> str:
+def scaled_even(part: Column, whole: Column) -> Column:
     """The double times 10,000 rounded with ties to even, as NumPy and pandas do."""
-    return f"(rint({unrounded(part, whole)} * {SCALE}) / {SCALE})"
+    return F.rint(unrounded(part, whole) * SCALE) / SCALE
 
 
-def binary_even(part: str, whole: str) -> str:
+def binary_even(part: Column, whole: Column) -> Column:
     """The double's exact binary value rounded with ties to even, as Python's ``round`` does."""
     ratio = unrounded(part, whole)
-    scaled = f"({ratio} * {SCALE})"
+    scaled = ratio * SCALE
     # Dekker's error-free product (1971) tells on which side of an apparent tie the value lies.
-    spread = f"({ratio} * {2**27 + 1})"
-    head = f"({spread} - ({spread} - {ratio}))"
-    error = f"(({head} * {SCALE} - {scaled}) + ({ratio} - {head}) * {SCALE})"
-    tie_break = f"IF(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) / 2, 0D)"
-    return f"IF(abs({scaled}) >= {2**53}, {ratio}, rint({scaled} + {tie_break}) / {SCALE})"
+    spread = ratio * (2**27 + 1)
+    head = spread - (spread - ratio)
+    error = (head * SCALE - scaled) + (ratio - head) * SCALE
+    tie_break = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 2).otherwise(0)
+    return F.when(F.abs(scaled) < 2**53, F.rint(scaled + tie_break) / SCALE).otherwise(ratio)
 
 
-def near_tie(part: str, whole: str) -> str:
+def near_tie(part: Column, whole: Column) -> Column:
     """A cheap test that holds wherever the three modes could disagree."""
-    scaled = f"({unrounded(part, whole)} * {SCALE})"
-    return f"0.5D - abs({scaled} - rint({scaled})) <= 1e-12 * abs({scaled})"
+    scaled = unrounded(part, whole) * SCALE
+    return 0.5 - F.abs(scaled - F.rint(scaled)) <= 1e-12 * F.abs(scaled)
 
 
 ROUNDING_MODES: dict[str, Rounding] = {

@@ -1,36 +1,42 @@
 """Trimming and spelling of names."""
 
-from tallyhouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "    　"
+from tallyhouse.functions.columns import ColumnOrName, as_column
+
+# The code points with the Unicode White_Space property.
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
+BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def _trim(text: str, characters: str) -> str:
+def _trim(text: ColumnOrName, characters: str) -> Column:
     # Nearly all padding is plain spaces, which trim() strips far faster than btrim() does.
-    return f"btrim(trim({text}), {literal(characters)})"
+    return F.btrim(F.trim(text), F.lit(characters))
 
 
-def trim_name(name: str) -> str:
+def trim_name(name: ColumnOrName) -> Column:
     """The name without Unicode white space at either end; null becomes empty."""
-    return f"coalesce({_trim(name, WHITE_SPACE)}, '')"
+    return F.coalesce(_trim(name, WHITE_SPACE), F.lit(""))
 
 
-def trim_controls(text: str) -> str:
+def trim_controls(text: ColumnOrName) -> Column:
     """The text without spaces or ASCII control characters at either end."""
     return _trim(text, SPACE_AND_CONTROLS)
 
 
-def is_blank(line: str) -> str:
+def is_blank(line: ColumnOrName) -> Column:
     """True for a line of nothing but ASCII white space."""
-    return rf"{line} RLIKE r'\A\s*+\z'"
+    return as_column(line).rlike(r"\A\s*+\z")
 
 
-def topic_name(region: str) -> str:
+def topic_name(region: ColumnOrName) -> Column:
     """A region as a topic name: underscores for spaces, and no apostrophes."""
-    return rf"translate({region}, ' \'', '_')"
+    return F.translate(region, " '", "_")

@@ -2,7 +2,7 @@
 
 NAMES = ("region", "province", "town")
 
-# Typed in by hand at the polling station, so these must be plain digits to be trusted.
+# These arrive with stray letters and signs, so they must be plain digits to be trusted.
 GUARDED_COUNTS = ("electors", "electors_m", "voters")
 SPOILT_BALLOTS = ("votes_blank", "votes_invalid", "votes_contested")
 BALLOTS = ("votes_yes", "votes_no", *SPOILT_BALLOTS)
@@ -14,6 +14,12 @@ NONZERO_COUNTS = ("voters", "voters_m", "votes_yes", "votes_no")
 # Files and messages hold the fields in this order.
 FIELDS = (*NAMES, *COUNTS)
 RAW_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
+NAMES_SCHEMA = ", ".join(f"{name} string" for name in NAMES)
+COUNTS_SCHEMA = ", ".join(f"{count} bigint" for count in COUNTS)
+
+# A message is identified by its partition and its offset there.
+PARTITION_KEYS = ("topic", "partition_no")
+MESSAGE_KEYS = (*PARTITION_KEYS, "msg_offset")
 
 # The first line of a delivered file.
 FILE_HEADER = (

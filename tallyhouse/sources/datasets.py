@@ -1,6 +1,7 @@
 """A dataset is a folder of Parquet tables, each a file or a folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schema import RAW_SCHEMA
 
@@ -37,10 +38,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the dataset as a stream of its files."""
     # A file stream refuses the path of a single file, but takes a glob that matches one.
     pattern = table_path(data_dir, f"{{{table}}}")
-    reader = spark.readStream.options(**batch_limit(spark))
-    return reader.schema(TABLE_SCHEMAS[table]).parquet(pattern)
+    return file_stream(spark).schema(TABLE_SCHEMAS[table]).parquet(pattern)
 
 
-def batch_limit(spark: SparkSession) -> dict[str, str]:
-    """File stream options that work off a backlog in micro-batches, each committed on its own."""
-    return {"maxBytesPerTrigger": spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES))}
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog of files in micro-batches, each committed on its own."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=spark.conf.get(BATCH_SETTING, str(DEFAULT_BATCH_BYTES)),
+        # By default, a file that lands with a modification time over a week old is passed over.
+        maxFileAge="36500d",
+    )

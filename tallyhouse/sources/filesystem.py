@@ -1,11 +1,17 @@
 """The few file operations that Spark's writers lack, on any Hadoop-compatible storage."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+ARCHIVE = "_superseded"
+
 
 class Folder:
     """A folder, which need not exist yet. Methods take names relative to it."""
@@ -25,14 +31,11 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._locate(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path component of every entry that matches a glob."""
+    def glob(self, pattern: str) -> list[str]:
+        """The entries that match a glob, which may span several levels."""
+        levels = pattern.count("/") + 1
         matches = self._fs.globStatus(self._locate(pattern)) or []
-        return [match.getPath().getName() for match in matches]
-
-    def touch(self, name: str) -> None:
-        """Create an empty marker file unless it is there already."""
-        self._fs.createNewFile(self._locate(name))
+        return ["/".join(match.getPath().toString().split("/")[-levels:]) for match in matches]
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry to a name that is still free."""
@@ -43,8 +46,20 @@ class Folder:
         if not self._fs.rename(self._locate(source), destination):
             raise OSError(f"could not rename {self.child(source)} to {self.child(target)}")
 
+    def archive(self, name: str) -> None:
+        """Move an entry, if it exists, under ``_superseded/``, where Spark's readers ignore it."""
+        if self.has(name):
+            archived = f"{ARCHIVE}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{name}"
+            self.move(name, archived)
+            log.info("kept the earlier %s as %s", name, self.child(archived))
+
+    def replace_folder(self, source: str, target: str) -> None:
+        """Rename a folder, archiving any earlier folder of that name."""
+        self.archive(target)
+        self.move(source, target)
+
     def replace_file(self, source: str, target: str) -> None:
-        """Rename a file, taking the place of any earlier file of that name."""
+        """Rename a file, taking the place of any earlier file of that name in one step."""
         if not self.has(target):
             self.move(source, target)
             return

@@ -1,6 +1,7 @@
 """The message log between producer and consumer: a folder of Parquet files, or Kafka.
 
-Both hold rows of ``topic``, ``partition_no``, ``msg_offset``, ``sent_at`` and ``payload``.
+Both take rows of ``return_id``, ``topic``, ``partition_no`` and ``payload``, and give them back
+with a ``msg_offset`` and a ``sent_at``.
 """
 
 import json
@@ -8,13 +9,14 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.sources.datasets import TABLE_SCHEMAS, batch_limit
-from tallyhouse.sources.versioned import write_partitioned
+from tallyhouse.schema import PARTITION_KEYS
+from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream
+from tallyhouse.sources.filesystem import Folder
 
 KAFKA_PREFIX = "kafka://"
-PARTITION_KEYS = ("topic", "partition_no")
-_SCHEMA = TABLE_SCHEMAS["return_messages"]
+_SCHEMA = f"return_id bigint, {TABLE_SCHEMAS['return_messages']}"
 
 
 @dataclass(frozen=True)
@@ -24,8 +26,12 @@ class FolderLog:
     path: str
 
     def append(self, messages: DataFrame) -> None:
-        """Add messages to their partitions."""
-        write_partitioned(messages, self.path, PARTITION_KEYS)
+        """Add messages behind the earlier ones, with offsets in ``return_id`` order."""
+        offset = F.col("return_id") + self._offset_shift(messages)
+        stamped = messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()})
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        writer = stamped.hint("rebalance", *PARTITION_KEYS).write
+        writer.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -33,10 +39,17 @@ class FolderLog:
 
     def subscribe(self, assigned: DataFrame) -> DataFrame:
         """A stream from the first message on. It covers unassigned partitions as well."""
-        spark = assigned.sparkSession
-        reader = spark.readStream.options(**batch_limit(spark)).schema(_SCHEMA)
+        reader = file_stream(assigned.sparkSession).schema(_SCHEMA)
         return reader.parquet(self.path).fillna("", ["topic"])
 
+    def _offset_shift(self, messages: DataFrame) -> int:
+        spark = messages.sparkSession
+        if not Folder(spark, self.path).glob("topic=*"):
+            return 0
+        (last_offset,) = self.read(spark).agg(F.max("msg_offset")).first()
+        (first_id,) = messages.agg(F.min("return_id")).first()
+        return last_offset + 1 - (first_id or 0)
+
 
 @dataclass(frozen=True)
 class KafkaLog:

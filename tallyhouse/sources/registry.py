@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import compute_once
 from tallyhouse.sources.datasets import TABLE_SCHEMAS, is_table
 
 # The keys of a registry record: its id, town, province and region.
 RECORD_KEYS = ("_id", "Comune", "Provincia", "Regione")
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
-)
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def read_registry_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -20,7 +22,7 @@ def read_registry_pages(spark: SparkSession, path: str) -> DataFrame:
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["registry_pages"]).parquet(path)
     files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_path AS page_id", "value AS body")
+    return files.selectExpr("xxhash64(_metadata.file_name) AS page_id", "value AS body")
 
 
 def with_records(pages: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataFrame:
@@ -32,10 +34,9 @@ def with_records(pages: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataFra
     page = f"struct<result: struct<records: array<struct<{record}>>>>"
     # from_json stops after the first value and would miss trailing junk. Inside an envelope,
     # the parser has to get through the whole body to reach the closing flag.
-    envelope = """'{"pages": [' || body || '], "closed": true}'"""
+    envelope = F.concat(F.lit('{"pages": ['), "body", F.lit('], "closed": true}'))
     schema = f"pages array<{page}>, closed boolean, corrupt string"
-    parsed = compute_once(pages, parsed=f"from_json({envelope}, '{schema}', {_STRICT_JSON})")
-    intact = "parsed.closed AND parsed.corrupt IS NULL AND size(parsed.pages) = 1"
-    return parsed.selectExpr(
-        *pages.columns, f"IF({intact}, parsed.pages[0].result.records, NULL) AS records"
-    )
+    parsed = compute_once(pages, parsed=F.from_json(envelope, schema, _STRICT_JSON))
+    intact = F.expr("parsed.closed AND parsed.corrupt IS NULL AND size(parsed.pages) = 1")
+    records = F.when(intact, F.expr("parsed.pages[0].result.records"))
+    return parsed.withColumn("records", records).drop("parsed")

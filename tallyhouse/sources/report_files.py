@@ -1,10 +1,10 @@
 """The published CSV layouts of the regional report, and their writers."""
 
 import logging
-import time
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.rounding import DECIMALS
 from tallyhouse.sources.filesystem import Folder
@@ -22,32 +22,21 @@ _CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """Report columns and their labels, in file order. Lines are sorted by the first."""
+    """Report columns and their labels, in file order. Lines are sorted by ``region``."""
 
     labels: dict[str, str]
     header: bool = True
     fixed_decimals: bool = True
 
-    @property
-    def key(self) -> str:
-        """The column that names a line's area."""
-        return next(iter(self.labels))
+    def columns(self, report: DataFrame) -> list[Column]:
+        """The labelled columns as text. Ratios pass through decimals to avoid exponents."""
+        types = dict(report.dtypes)
 
-    @property
-    def options(self) -> dict[str, str | bool]:
-        """Options for Spark's CSV writer."""
-        return {**_CSV_OPTIONS, "header": self.header}
+        def printed(name: str) -> Column:
+            fixed = self.fixed_decimals and types[name] == "double"
+            return F.col(name).cast(f"decimal(38, {DECIMALS})") if fixed else F.col(name)
 
-    def apply(self, report: DataFrame, *keep: str) -> DataFrame:
-        """Order and label the columns. Ratios become decimals, which print without exponent."""
-        ratios = {name for name, kind in report.dtypes if kind == "double" and self.fixed_decimals}
-        labelled = (
-            f"CAST({name} AS DECIMAL(38, {DECIMALS})) AS `{label}`"
-            if name in ratios
-            else f"{name} AS `{label}`"
-            for name, label in self.labels.items()
-        )
-        return report.selectExpr(*keep, *labelled)
+        return [printed(name).cast("string").alias(label) for name, label in self.labels.items()]
 
 
 # The column labels that readers of the published files expect.
@@ -100,63 +89,50 @@ def write_report_file(
 ) -> str:
     """Write an aggregated report as one sorted file, replacing an earlier one of that name."""
     folder = Folder(report.sparkSession, output_dir)
-    lines = layout.apply(report.repartition(1).sortWithinPartitions(layout.key))
+    lines = report.coalesce(1).sortWithinPartitions("region").select(*layout.columns(report))
     with folder.staging() as staged:
-        lines.write.options(**layout.options).csv(folder.child(staged))
-        (part,) = folder.names(f"{staged}/part-*")
-        folder.replace_file(f"{staged}/{part}", name)
+        lines.write.csv(folder.child(staged), header=layout.header, **_CSV_OPTIONS)
+        (part,) = folder.glob(f"{staged}/part-*")
+        folder.replace_file(part, name)
     log.info("wrote %s", folder.child(name))
     return folder.child(name)
 
 
 def write_report_folder(report: DataFrame, path: str, layout: Layout = STRICT_LAYOUT) -> str:
     """Write a report as a new folder of sorted part files. Fails if the folder exists."""
-    lines = layout.apply(report.orderBy(layout.key))
-    lines.write.mode("errorifexists").options(**layout.options).csv(path)
+    lines = report.orderBy("region").select(*layout.columns(report))
+    lines.write.csv(path, mode="errorifexists", header=layout.header, **_CSV_OPTIONS)
     return path
 
 
 def write_reports_per_file(reports: DataFrame, inputs: DataFrame, output_dir: str) -> None:
-    """Write each report to ``source_file=<name>/report=<kind>/``.
+    """Write each report as one CSV file in ``reports/source_file=<name>/report=<kind>/``.
 
-    ``inputs`` lists the ``source_file`` values of this run. Their earlier outputs are replaced,
-    or withdrawn if the report is no longer due; the outputs of other files stay as they are.
+    ``inputs`` holds the ``source_file`` values of this run. Each gets a clean report, if only a
+    header, and its whole folder is replaced, so a report that is no longer due disappears. The
+    folders of other files stay as they are.
     """
     spark, keys = reports.sparkSession, ["source_file", "report"]
-    if Folder(spark, output_dir).has(""):
-        published = spark.read.schema("value string, source_file string, report string")
-        stale = (
-            published.text(output_dir)
-            .selectExpr(*keys, "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS uri")
-            .distinct()
-            .join(inputs, "source_file", "left_semi")
-            .join(reports, keys, "left_anti")
-            .selectExpr("url_decode(replace(uri, '+', '%2B')) AS name")
-        )
-        for row in stale.toLocalIterator():
-            withdraw_report(spark, output_dir, row.name)
+    due = reports.select(*keys).union(inputs.select("source_file", F.lit("clean"))).distinct()
+    headers = due.select(*keys, F.lit(False), *map(F.lit, BATCH_LAYOUT.labels.values()))
+    body = reports.select(*keys, F.lit(True).alias("is_body"), *BATCH_LAYOUT.columns(reports))
     # A fixed task count: the work here is in creating files, which byte sizes do not reflect.
-    grouped = reports.repartition(spark.sparkContext.defaultParallelism, *keys)
-    lines = BATCH_LAYOUT.apply(grouped.sortWithinPartitions(*keys, BATCH_LAYOUT.key), *keys)
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**BATCH_LAYOUT.options).partitionBy(*keys).csv(output_dir)
+    grouped = body.union(headers).repartition(spark.sparkContext.defaultParallelism, *keys)
+    lines = grouped.sortWithinPartitions(*keys, "is_body", BATCH_LAYOUT.labels["region"])
 
-
-def withdraw_report(spark: SparkSession, output_dir: str, name: str) -> None:
-    """Archive an earlier run's report under ``_withdrawn/``, so it is not taken for current."""
     folder = Folder(spark, output_dir)
-    if folder.has(name):
-        archived = f"_withdrawn/{time.time_ns()}/{name}"
-        folder.move(name, archived)
-        log.warning("%s is no longer due; kept it as %s", name, folder.child(archived))
+    with folder.staging() as staged:
+        lines.drop("is_body").write.partitionBy(*keys).csv(folder.child(staged), **_CSV_OPTIONS)
+        if not folder.has("reports"):
+            folder.move(staged, "reports")
+        for written in folder.glob(f"{staged}/source_file=*"):
+            folder.replace_folder(written, f"reports/{written.partition('/')[2]}")
 
 
 def read_report_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A written report as ``line_no`` and ``line_text``. The header, if any, is line 0."""
-    records = r"""regexp_extract_all(value, r'((?:[^"\n]++|"[^"]*+")*+)\n')"""
-    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value")
-    lines = files.selectExpr("file_name", f"posexplode({records}) AS (position, line_text)")
-    return lines.selectExpr(
-        f"row_number() OVER (ORDER BY file_name, position) - {int(layout.header)} AS line_no",
-        "line_text",
-    )
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'))
+    lines = files.select("file_name", F.posexplode(records).alias("position", "line_text"))
+    line_no = F.row_number().over(Window.orderBy("file_name", "position")) - int(layout.header)
+    return lines.select(line_no.alias("line_no"), "line_text")

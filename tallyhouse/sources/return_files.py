@@ -1,14 +1,19 @@
-"""Delivered return files: semicolon-separated text with a header line."""
+"""Delivered return files: semicolon-separated text with a header line.
+
+A path may name a file, a folder of files or a glob. A delivery too large for one file comes as
+a subfolder ``source_file=<name>`` of parts that each start with the header. A path that ends in
+``.parquet`` is read as a table whose rows were split into fields earlier.
+"""
 
 import re
-from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.schema import FIELDS, RAW_SCHEMA
-from tallyhouse.sources.datasets import TABLE_SCHEMAS, batch_limit, is_table
+from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream, is_table
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import as_lookup
 
 # Short lines get nulls and surplus fields are ignored, so a malformed line still gives a row.
@@ -19,69 +24,75 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "maxColumns": 1_000_000,
 }
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
-_ROWS_PER_SPLIT = 2**33
-
-
-@dataclass(frozen=True)
-class ReturnFiles:
-    """A file, folder or glob of deliveries.
-
-    With ``in_parts``, each delivery is a subfolder ``source_file=<name>`` of part files that
-    all start with the header. ``line_end`` fixes the line end; by default LF, CRLF and CR do.
-    """
-
-    path: str
-    in_parts: bool = False
-    line_end: str | None = None
-
-    @property
-    def stem(self) -> str:
-        """The name that reports on this input carry: its last path component without a glob."""
-        fixed = re.sub(r"[^/]*[*?\[{].*", "", self.path)
-        return PurePosixPath(fixed.removesuffix(".gz")).stem or "returns"
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """``source_file`` and the twelve fields as untouched text, bound by position.
-
-        A path that ends in ``.parquet`` is read as a table of rows that are already split.
-        """
-        if is_table(self.path):
-            return spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(self.path)
-        return self._parse(spark.read)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The same rows as a stream, picking up files as they land."""
-        return self._parse(spark.readStream.options(**batch_limit(spark)))
-
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """``source_file`` and ``line_text`` for every line, headers included."""
-        lines = spark.read.text(self.path, lineSep=self.line_end)
-        source = "string(source_file) AS source_file" if self.in_parts else _FILE_NAME
-        return lines.selectExpr(source, "value AS line_text")
-
-    def numbered_rows(self, spark: SparkSession) -> DataFrame:
-        """The rows with a ``return_id`` that rises by file path and then by line."""
-        rows = self.rows(spark)
-        if is_table(self.path):
-            return rows
-        placed = rows.selectExpr(
-            "*",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split_start",
-        )
-        # One row per input split: no more than Spark has already listed to plan the scan.
-        splits = placed.select("file_path", "split_start").distinct()
-        splits = splits.selectExpr(
-            "*", "row_number() OVER (ORDER BY file_path, split_start) AS split_no"
-        )
-        in_task = placed.selectExpr("*", "monotonically_increasing_id() AS row_no")
-        return in_task.join(as_lookup(splits), ["file_path", "split_start"]).selectExpr(
-            f"split_no * {_ROWS_PER_SPLIT} + row_no % {_ROWS_PER_SPLIT} AS return_id",
-            *rows.columns,
-        )
-
-    def _parse(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        schema = f"{RAW_SCHEMA}, source_file string" if self.in_parts else RAW_SCHEMA
-        rows = reader.options(**CSV_OPTIONS).csv(self.path, schema, lineSep=self.line_end)
-        return rows.selectExpr("source_file" if self.in_parts else _FILE_NAME, *FIELDS)
+# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
+
+
+def input_stem(path: str) -> str:
+    """The name that reports on an input carry: its last path component without a glob."""
+    fixed = re.sub(r"[^/]*[*?\[{].*", "", path)
+    return PurePosixPath(fixed.removesuffix(".gz")).stem or "returns"
+
+
+def read_returns(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and the twelve fields as untouched text, bound by position."""
+    if is_table(path):
+        return read_numbered_returns(spark, path).drop("return_id")
+    return _scan_csv(spark, path).select("source_file", *FIELDS)
+
+
+def read_numbered_returns(spark: SparkSession, path: str) -> DataFrame:
+    """The same rows with a ``return_id`` that rises by file path and then by line."""
+    if is_table(path):
+        return spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(path)
+    numbered = _in_input_order(_scan_csv(spark, path), "return_id")
+    return numbered.select("return_id", "source_file", *FIELDS)
+
+
+def stream_returns(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_returns`` as a stream, picking up files as they land."""
+    rows = file_stream(spark).csv(path, _schema(spark, path, RAW_SCHEMA), **CSV_OPTIONS)
+    return _with_source_file(rows).select("source_file", *FIELDS)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and ``line_text`` for every line, headers included."""
+    return _scan_text(spark, path).select("source_file", "line_text")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same lines with a ``line_id`` that orders the lines of each file."""
+    numbered = _in_input_order(_scan_text(spark, path), "line_id")
+    return numbered.select("line_id", "source_file", "line_text")
+
+
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    return _with_source_file(spark.read.csv(path, _schema(spark, path, RAW_SCHEMA), **CSV_OPTIONS))
+
+
+def _scan_text(spark: SparkSession, path: str) -> DataFrame:
+    return _with_source_file(spark.read.schema(_schema(spark, path, "line_text string")).text(path))
+
+
+def _schema(spark: SparkSession, path: str, columns: str) -> str:
+    in_parts = Folder(spark, path).glob("source_file=*")
+    return f"{columns}, source_file string" if in_parts else columns
+
+
+def _with_source_file(scan: DataFrame) -> DataFrame:
+    if "source_file" in scan.columns:
+        return scan.withColumn("source_file", F.expr("coalesce(source_file, '')"))
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return scan.withColumn("source_file", file_name)
+
+
+def _in_input_order(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan, with gaps, without moving them."""
+    split = ["file_path", "file_block_start"]
+    placed = scan.select("*", *(f"_metadata.{column}" for column in split))
+    # One row per input split: no more than Spark has already listed to plan the scan.
+    splits = placed.select(*split).distinct()
+    splits = splits.withColumn("split_no", F.row_number().over(Window.orderBy(*split)))
+    rows = placed.withColumn("row_no", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    number = F.col("split_no") * _ROWS_PER_TASK + F.col("row_no")
+    return rows.join(as_lookup(splits), split).withColumn(name, number)

@@ -4,14 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tallyhouse.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     registered = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or registered
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if registered is None:
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str = "output") -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
@@ -43,27 +44,47 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_measuring(df: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and evaluate an integer SQL aggregate over it in the same pass."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, F.expr(f"{aggregate} AS measure")))
-    return saved, observation.get["measure"] or 0
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their ``row_count``, ``byte_count`` and any other aggregates."""
+
+    rows: DataFrame
+    facts: Row
+
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as the smaller side of a join, broadcast only if they are known to fit.
+
+        Above ``spark.tallyhouse.broadcastBytes`` the join shuffles instead. Its side is then a
+        plain stored table, which is the shape adaptive execution needs to split a hot key.
+        """
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.rows.hint("broadcast" if self.facts.byte_count <= int(limit) else "merge")
+
+
+def measure(df: DataFrame, **aggregates: Column) -> Measured:
+    """Checkpoint ``df`` and take its size, together with the given aggregates."""
+    rows = checkpoint(df)
+    facts = rows.agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"coalesce(sum({_row_bytes(rows.schema)}), 0) AS byte_count"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return Measured(rows, facts.first())
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: measure it, and broadcast it only if it fits.
+    """Prepare the smaller side of a join: measure it, and broadcast it only if it fits."""
+    return measure(df).lookup
 
-    Above ``spark.tallyhouse.broadcastBytes`` the join shuffles instead. The lookup is then a
-    plain stored table, which is the shape adaptive execution needs to split a hot key.
-    """
-    row_bytes = [str(_ROW_OVERHEAD_BYTES + 8 * len(df.schema))] + [
-        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
-        for field in df.schema
+
+def _row_bytes(schema: StructType) -> str:
+    variable = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in schema
         if not isinstance(field.dataType, (NumericType, BooleanType))
     ]
-    saved, size = checkpoint_measuring(df, f"sum({' + '.join(row_bytes)})")
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return saved.hint("broadcast" if size <= limit else "merge")
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES + 8 * len(schema)}L", *variable])
 
 
 @contextmanager
