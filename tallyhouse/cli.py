@@ -36,6 +36,7 @@ _HELP = {
     "output_dir": "the folder to write to",
     "output_path": "the folder to create",
     "data_dir": "the folder of the dataset's Parquet tables",
+    "line_end": "the only line end of the input; by default LF, CRLF and CR all count",
     "stem": "the name that the report file carries",
     "rounding": "how to break ties in the fourth decimal",
 }

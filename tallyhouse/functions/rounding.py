@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import quotient, wide
+from tallyhouse.functions.numbers import wide
 
 Rounding = Callable[[Column, Column], Column]
 
@@ -24,11 +24,7 @@ def unrounded(part: Column, whole: Column) -> Column:
 
 def half_up(part: Column, whole: Column) -> Column:
     """The exact fraction, ties away from zero, as one rounds on paper."""
-    in_integers = quotient(part * (2 * SCALE) + whole, whole * 2) / SCALE
-    in_decimals = F.round(wide(part) / wide(whole), DECIMALS).cast("double")
-    # Decimal division is slow, so it only handles negative and astronomical counts.
-    ordinary = part.between(0, 10**14) & whole.between(1, 10**18)
-    return F.when(ordinary, in_integers).when(whole != 0, in_decimals)
+    return F.round(F.try_divide(wide(part), wide(whole)), DECIMALS).cast("double")
 
 
 def scaled_even(part: Column, whole: Column) -> Column:

@@ -5,31 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-# The code points with the Unicode White_Space property.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+# The characters with the Unicode White_Space property: those of ASCII, then the others.
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
+_OTHERS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = ASCII_WHITE_SPACE + "".join(map(chr, _OTHERS))
 SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def _trim(text: ColumnOrName, characters: str) -> Column:
-    # Nearly all padding is plain spaces, which trim() strips far faster than btrim() does.
-    return F.btrim(F.trim(text), F.lit(characters))
-
-
 def trim_name(name: ColumnOrName) -> Column:
     """The name without Unicode white space at either end; null becomes empty."""
-    return F.coalesce(_trim(name, WHITE_SPACE), F.lit(""))
+    # btrim() searches its whole set for each character it looks at. Most padding is therefore
+    # left to trim(), and most names get by with the short set.
+    is_ascii = F.length(name) == F.octet_length(name)
+    white_space = F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
+    return F.coalesce(F.btrim(F.trim(name), white_space), F.lit(""))
 
 
 def trim_controls(text: ColumnOrName) -> Column:
     """The text without spaces or ASCII control characters at either end."""
-    return _trim(text, SPACE_AND_CONTROLS)
+    return F.btrim(F.trim(text), F.lit(SPACE_AND_CONTROLS))
 
 
 def is_blank(line: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from tallyhouse.operators.recovery import settle, tally
 from tallyhouse.operators.recovery_reports import both_reports, gate, gated_reports
 from tallyhouse.operators.regions import official_regions, repair_regions
 from tallyhouse.operators.reports import regional_report
-from tallyhouse.operators.validation import FORMAT_FAULTS, RULE_FAULTS, classify, keep_clean
+from tallyhouse.operators.validation import FAULTS, classify, keep_clean
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.registry import read_registry_pages
 from tallyhouse.sources.report_files import (
@@ -18,6 +18,7 @@ from tallyhouse.sources.report_files import (
     STREAM_LAYOUT,
     STRICT_LAYOUT,
     UNROUNDED_LAYOUT,
+    Layout,
     read_report_lines,
     report_file_name,
     write_report_file,
@@ -36,10 +37,11 @@ def run_batch_job(
     registry_path: str,
     output_dir: str,
     rounding: Rounding = half_up,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Turn delivered files into the regional reports, and return those that were written."""
     regions = official_regions(read_registry_pages(spark, registry_path))
-    raw = read_returns(spark, input_path)
+    raw = read_returns(spark, input_path, line_end)
     return publish_reports(raw, regions, output_dir, input_stem(input_path), rounding)
 
 
@@ -63,9 +65,8 @@ def publish_reports(
     is archived so that nobody takes it for current.
     """
     settled = checkpoint(repair_regions(settle_returns(raw), regions))
-    rules = (*FORMAT_FAULTS, *RULE_FAULTS)
-    verdict = gate(settled, statuses=rules).first()
-    for rule in rules:
+    verdict = gate(settled, statuses=FAULTS).first()
+    for rule in FAULTS:
         log.info("rejected as %s: %d rows", rule, verdict[f"{rule}_rows"])
     log.info(
         "loss ratio %s of %d rows; %d recovered",
@@ -124,7 +125,7 @@ def publish_all_layouts(
         write_report_folder(report, folder.child(staged))
         folder.replace_folder(staged, f"{stem}-strict")
 
-    def lines(name: str, path: str, layout) -> DataFrame:
+    def lines(name: str, path: str, layout: Layout) -> DataFrame:
         return read_report_lines(raw.sparkSession, path, layout).select(
             F.lit(name).alias("layout"), "*"
         )

@@ -11,7 +11,7 @@ from tallyhouse.schema import COUNTS_SCHEMA, NAMES_SCHEMA
 from tallyhouse.sources.datasets import TABLE_SCHEMAS
 from tallyhouse.sources.registry import read_registry_pages
 from tallyhouse.sources.tables import VersionedTable
-from tallyhouse.workspace import as_lookup, measure
+from tallyhouse.workspace import as_lookup, checkpoint
 
 # Regions are hashed to this many partitions, and a load rewrites only those that it touches.
 _BUCKETS = 16
@@ -41,17 +41,16 @@ class CurrentReturns:
         is_clean = has_status("clean")
         bucket = F.pmod(F.hash("region"), F.lit(_BUCKETS))
         repaired = repair_regions(classified, self._regions)
-        load = measure(
-            repaired.withColumn("raw", F.when(~is_clean, F.col("raw"))),
-            buckets=F.collect_set(F.when(is_clean, bucket)),
-        )
+        load = checkpoint(repaired.withColumn("raw", F.when(~is_clean, F.col("raw"))))
 
-        rejected = keep_rejected(load.rows, ["return_id", "source_file"])
+        rejected = keep_rejected(load, ["return_id", "source_file"])
         self._set_aside.commit(rejected.join(self.set_aside(), "return_id", "left_anti"))
 
+        clean = keep_clean(load)
+        (buckets,) = clean.agg(F.collect_set(bucket)).first()
         stored = self._current.latest_partitions()
-        touched = stored.where(F.col("bucket").isin(load.facts.buckets)).drop("bucket")
-        merged = latest_returns(touched.union(keep_clean(load.rows).select(*touched.columns)))
+        touched = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
+        merged = latest_returns(touched.union(clean.select(*touched.columns)))
         self._current.commit(merged.withColumn("bucket", bucket), partition_by="bucket")
 
     def read(self) -> DataFrame:

@@ -58,9 +58,11 @@ def run_consumer(
     return consume(open_log(log_location).subscribe(assigned), assigned, output_dir, stem, rounding)
 
 
-def run_ingest_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def run_ingest_job(
+    spark: SparkSession, input_path: str, output_dir: str, line_end: str | None = None
+) -> DataFrame:
     """Validate the files that have landed since the last run into a table and a quarantine."""
-    return validated_returns(stream_returns(spark, input_path), output_dir).drain()
+    return validated_returns(stream_returns(spark, input_path, line_end), output_dir).drain()
 
 
 def route_table(spark: SparkSession, output_dir: str) -> VersionedTable:

@@ -10,13 +10,15 @@ from tallyhouse.sources.return_files import read_lines
 from tallyhouse.workspace import checkpoint
 
 
-def run_strict_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+def run_strict_job(
+    spark: SparkSession, input_path: str, output_path: str, line_end: str | None = None
+) -> DataFrame:
     """Write the regional report as a new folder of headerless CSV files, and return it.
 
     An existing output is refused before any input is read.
     """
     if Folder(spark, output_path).has(""):
         raise FileExistsError(f"the output {output_path} already exists")
-    regional = checkpoint(report(kept_lines(read_lines(spark, input_path))))
+    regional = checkpoint(report(kept_lines(read_lines(spark, input_path, line_end))))
     write_report_folder(regional, output_path)
     return regional

@@ -30,7 +30,8 @@ def load_dataset(spark: SparkSession, input_path: str, registry_path: str, data_
 def store_clean_returns(raw: DataFrame, regions: DataFrame, output_dir: str) -> DataFrame:
     """The table ``clean_returns``: typed, with repaired regions and a folder for each."""
     clean = repair_regions(keep_clean(classify(raw)), as_lookup(regions))
-    rows = clean.select("return_id", *FIELDS, female_electors().alias("electors_f"), "region_repaired")
+    electors_f = female_electors().alias("electors_f")
+    rows = clean.select("return_id", *FIELDS, electors_f, "region_repaired")
     return replace_table(rows, output_dir, "clean_returns", partition_by=["region"])
 
 

@@ -62,7 +62,8 @@ class AreaRegression:
         scatter = np.zeros((len(variables), len(variables)))
         scatter[np.triu_indices(len(variables))] = [pooled[f"{a}_by_{b}"] for a, b in pairs]
         scatter += np.triu(scatter, 1).T
-        solved = np.linalg.solve(scatter[:-1, :-1] + _RIDGE * np.eye(len(features)), scatter[:-1, -1])
+        penalty = _RIDGE * np.eye(len(features))
+        solved = np.linalg.solve(scatter[:-1, :-1] + penalty, scatter[:-1, -1])
         slopes = dict(zip(features, solved.round(_DIGITS).tolist()))
         unexplained = pooled[target] - sum(slope * pooled[name] for name, slope in slopes.items())
         intercept = round(unexplained / max(pooled.n, 1), _DIGITS)
@@ -111,10 +112,10 @@ def _effects(areas: DataFrame) -> DataFrame:
         return (F.sum("residual").over(window) + prior * expected) / (rows + prior)
 
     # The returns without a province come from everywhere, so they share no effect.
-    is_named = F.col("province") != ""
+    province_effect = F.when(F.col("province") != "", blended("province", F.col("region_effect")))
     fitted = (
         areas.withColumn("region_effect", blended("region", F.lit(0.0)))
-        .withColumn("province_effect", F.when(is_named, blended("province", F.col("region_effect"))))
+        .withColumn("province_effect", province_effect)
         .withColumn("area_effect", blended("area", F.coalesce("province_effect", "region_effect")))
     )
     levels = {

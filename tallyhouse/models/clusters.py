@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,14 +57,7 @@ class TownClusters:
                 array_to_vector(scaled).alias("features"), "weight"
             )
         )
-        wanted = min(k, points.count())
-        for seed in range(_ATTEMPTS):
-            # The default seeding can miss one of only a few distinct points; a random one cannot.
-            seeding = "k-means||" if seed == 0 else "random"
-            model = KMeans(k=k, seed=seed, initMode=seeding, weightCol="weight").fit(points)
-            if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-                return cls([(centre * scales).tolist() for centre in model.clusterCenters()], scales)
-        raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+        return cls([(centre * scales).tolist() for centre in _centres(points, k)], scales)
 
     def assign(self, features: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of the nearest mean."""
@@ -87,3 +81,17 @@ class TownClusters:
         """The clusters that ``save`` stored at ``path``."""
         rows = sorted(spark.read.parquet(path).collect(), key=lambda row: row.cluster_id)
         return cls([[row[f] for f in FEATURES] for row in rows], [rows[0][s] for s in _SCALES])
+
+
+def _centres(points: DataFrame, k: int) -> list[np.ndarray]:
+    """Centres for distinct, weighted points, each of which is the nearest to at least one."""
+    first_points = points.take(k + 1)
+    if len(first_points) <= k:
+        return [row.features.toArray() for row in first_points]
+    for seed in range(_ATTEMPTS):
+        # The default seeding can come up short when points are few; a random one cannot.
+        seeding = "k-means||" if seed == 0 else "random"
+        model = KMeans(k=k, seed=seed, initMode=seeding, weightCol="weight").fit(points)
+        if np.count_nonzero(model.summary.clusterSizes) == k:
+            return model.clusterCenters()
+    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 # Every fifth known return is held out for the test.
 HOLD_OUT_EVERY = 5
+_COUNTS_READ = ("electors", "voters", "voters_m", "votes_yes")
 
 
 @dataclass(frozen=True)
@@ -68,33 +69,25 @@ class RatioImputer(ABC):
 
     def score(self, model: AreaRegression, typed: DataFrame) -> DataFrame:
         """Add the prediction to typed returns, for instance those of a later delivery."""
-        scored = self._predict(model, typed.withColumns(self.features()))
-        return scored.select(*typed.columns, self.prediction)
+        predicted = model.predict(typed.withColumns(self.features()), "log_odds")
+        estimate = self.estimate(logistic(F.col("log_odds")))
+        return predicted.select(*typed.columns, estimate.alias(self.prediction))
 
     def train(self, classified: DataFrame) -> Training:
         """Fit on the 'train' split, and predict for it, for 'test' and for 'impute'."""
-        features = self.features()
-        is_held_out = F.col("return_id") % HOLD_OUT_EVERY == 0
-        splits = {
-            "test": self.is_known() & is_held_out,
-            "train": self.is_known(),
-            "impute": self.is_wanted(),
-        }
+        is_known, is_held_out = self.is_known(), F.col("return_id") % HOLD_OUT_EVERY == 0
+        splits = {"test": is_known & is_held_out, "train": is_known, "impute": self.is_wanted()}
         rows = classified.withColumn("split", first_match(splits)).dropna(subset="split")
-        counts = dict.fromkeys(["voters", self.part, self.whole])
-        rows = checkpoint(rows.select("return_id", "split", *AREA, *counts, *aliased(**features)))
+        rows = checkpoint(rows.select("return_id", "split", *AREA, *_COUNTS_READ))
 
+        features, train = self.features(), rows.where("split = 'train'")
         target = logit(F.try_divide(self.part, self.whole), margin=0.02)
-        train = rows.where("split = 'train'")
-        model = AreaRegression.fit(train.withColumn("target", target), "target", list(features))
-        scored = self._predict(model, rows)
+        examples = train.withColumns({**features, "target": target})
+        model = AreaRegression.fit(examples, "target", list(features))
+        scored = self.score(model, rows)
         errors = self._test_errors(train, scored.where("split = 'test'"))
         return Training(model, scored.select("return_id", "split", self.prediction), errors)
 
-    def _predict(self, model: AreaRegression, featured: DataFrame) -> DataFrame:
-        predicted = model.predict(featured, "log_odds")
-        return predicted.withColumn(self.prediction, self.estimate(logistic(F.col("log_odds"))))
-
     def _test_errors(self, train: DataFrame, test: DataFrame) -> DataFrame:
         """The model's mean error beside that of the province's ratio, or else the country's."""
         totals = aliased(part=F.sum(self.part), whole=F.sum(self.whole))

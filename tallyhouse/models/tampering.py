@@ -51,11 +51,12 @@ def score_returns(classified: DataFrame) -> DataFrame:
         compared = compared.drop("log_odds")
 
     best = F.greatest(_stuffing("yes", 1.0), _stuffing("no", 0.0))
+    stuffed = to_count(clamp(F.col("best.fraction"), 0.0, 1.0) * F.col("voters"))
     scored = _with_scatter(compared).withColumn("best", best).select(
         *("return_id", *NAMES, "electors", "voters"),
         *("turnout", "expected_turnout", "share_yes", "expected_share_yes"),
         "best.favours",
-        to_count(clamp(F.col("best.fraction"), 0.0, 1.0) * F.col("voters")).alias("stuffed_ballots"),
+        stuffed.alias("stuffed_ballots"),
         F.round("best.score", 3).alias("score"),
     )
     return rank_descending(checkpoint(scored), [], "score", "suspicion_rank")

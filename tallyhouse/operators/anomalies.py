@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import aliased, all_of, any_of, stacked
 from tallyhouse.functions.numbers import is_missing, to_count, wide_sum
-from tallyhouse.operators.validation import FORMAT_FAULTS, STATUSES, has_status, type_counts
+from tallyhouse.operators.validation import FAULTS, FORMAT_FAULTS, STATUSES, has_status, type_counts
 from tallyhouse.schema import BALLOTS, COUNTS, GUARDED_COUNTS, NAMES, SPOILT_BALLOTS
 
 # Counts beyond these bounds stand out in a referendum of this kind.
@@ -96,6 +96,13 @@ def zero_ballot_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def spoilt_patterns(clean: DataFrame) -> DataFrame:
+    """For each combination of the kinds of spoilt ballot, its returns and their mean size."""
+    present = {ballot.replace("votes_", "has_"): F.col(ballot) != 0 for ballot in SPOILT_BALLOTS}
+    patterns = clean.groupBy(*aliased(**present))
+    return patterns.agg(*aliased(clean_rows=F.count("*"), mean_voters=F.avg("voters")))
+
+
 def no_spoilt_summary(clean: DataFrame) -> DataFrame:
     """Per province, how common returns without a spoilt ballot are and how large their towns."""
     suspect, voters = has_no_spoilt_ballot(), F.col("voters")
@@ -116,3 +123,18 @@ def quality_summary(classified: DataFrame, *keys: str) -> DataFrame:
         F.count_if(F.col("town") == "").alias("nameless_rows"),
     )
     return summary.selectExpr("*", "try_divide(total_rows - clean_rows, total_rows) AS loss_ratio")
+
+
+def funnel(classified: DataFrame) -> DataFrame:
+    """For each rule in turn, the rows that it rejects and the rows left after it."""
+    steps, remaining = {}, F.col("total_rows")
+    for step, rule in enumerate(FAULTS, 1):
+        rejected = F.col(f"{rule}_rows")
+        remaining -= rejected
+        steps[rule] = {"step": F.lit(step), "rejected_rows": rejected, "remaining_rows": remaining}
+    return (
+        quality_summary(classified)
+        .select(stacked("rule", steps), "total_rows")
+        .withColumn("loss_ratio", F.expr("try_divide(total_rows - remaining_rows, total_rows)"))
+        .drop("total_rows")
+    )

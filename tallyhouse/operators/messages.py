@@ -1,7 +1,5 @@
 """A return as a message: its twelve fields as one comma-separated line of UTF-8."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     split = compute_once(messages, fields=F.when(F.is_valid_utf8(text), split_record(text)))
-    typed = type_counts(split.withColumns(dict(_unquoted_fields())))
+    typed = type_counts(split.withColumns(_unquoted_fields()))
     faults = {
         "empty": F.expr("payload IS NULL OR octet_length(payload) = 0"),
         "encoding": F.isnull("fields") & ~F.is_valid_utf8(text),
@@ -46,7 +44,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 @reused
-def _unquoted_fields() -> Mapping[str, Column]:
+def _unquoted_fields() -> dict[str, Column]:
     return {name: unquote_field(F.get("fields", place)) for place, name in enumerate(FIELDS)}
 
 

@@ -14,6 +14,7 @@ from tallyhouse.functions.numbers import (
     is_digits,
     is_missing,
     parse_integer,
+    quotient,
 )
 from tallyhouse.functions.records import semicolon_field_count
 from tallyhouse.functions.text import BYTE_ORDER_MARK, is_blank, trim_name
@@ -155,6 +156,22 @@ def histograms(raw: DataFrame) -> DataFrame:
     )
 
 
+def traces(raw: DataFrame, stretches: int = 200) -> DataFrame:
+    """Each count along the input, reduced to at most ``stretches`` equal ranges of ids.
+
+    Plotted, the extremes show every spike that a line through all the rows would show.
+    """
+    first, last = raw.agg(F.min("return_id"), F.max("return_id")).fillna(0).first()
+    width = (last - first) // stretches + 1
+    stretch = quotient(F.col("return_id") - first, F.lit(width).cast("bigint"))
+    placed = type_counts(raw).withColumn("from_return_id", first + stretch * width)
+    values = cells(placed, COUNTS, ["from_return_id"]).dropna()
+    return values.groupBy("column_name", "from_return_id").agg(
+        F.count("*").alias("value_count"),
+        *aliased(min_value=F.min("value"), mean=F.avg("value"), max_value=F.max("value")),
+    )
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, whether it starts with the standard header and what shapes its later lines have.
 

@@ -12,7 +12,7 @@ The ``outcome`` of a row is 'clean', 'recovered', or why it is lost: 'not_candid
 or 'no_ratio'.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,11 +71,11 @@ def salvage(classified: DataFrame, male_voter_basis: str = "voters") -> DataFram
         "voters": F.coalesce("ballot_sum", "voters"),
         "voters_rebuilt": F.isnotnull("ballot_sum"),
     }
-    return judged.withColumns(rebuilt).withColumns(dict(_bases(male_voter_basis))).drop("ballot_sum")
+    return judged.withColumns(rebuilt).withColumns(_bases(male_voter_basis)).drop("ballot_sum")
 
 
 @reused
-def _salvaged_counts() -> Mapping[str, Column]:
+def _salvaged_counts() -> dict[str, Column]:
     def salvaged(count: str) -> Column:
         readable = F.coalesce(count, F.lit(0))
         if count not in GUARDED_COUNTS:
@@ -86,7 +86,7 @@ def _salvaged_counts() -> Mapping[str, Column]:
 
 
 @reused
-def _verdicts() -> Mapping[str, Column]:
+def _verdicts() -> dict[str, Column]:
     outcomes = {
         "clean": has_status("clean"),
         "not_candidate": ~has_status(*RECOVERY_CANDIDATES),
@@ -100,7 +100,7 @@ def _verdicts() -> Mapping[str, Column]:
 
 
 @reused
-def _bases(male_voter_basis: str) -> Mapping[str, Column]:
+def _bases(male_voter_basis: str) -> dict[str, Column]:
     def lacks(count: str) -> Column:
         return has_outcome("recovered") & (F.col(count) == 0)
 
@@ -124,11 +124,11 @@ def apply_ratios(
     joined = salvaged.join(ratios.select(*keys, *PROVINCE_RATIOS), list(keys), "left")
     scratch = (f"{count}_estimate" for count in ESTIMATED_COUNTS)
     estimated = compute_once(joined, **estimates)
-    return estimated.withColumns(dict(final)).drop(*PROVINCE_RATIOS, *_BASES, *scratch)
+    return estimated.withColumns(final).drop(*PROVINCE_RATIOS, *_BASES, *scratch)
 
 
 @reused
-def _estimates() -> tuple[Mapping[str, Column], Mapping[str, Column]]:
+def _estimates() -> tuple[dict[str, Column], dict[str, Column]]:
     new_electors = to_count(F.try_divide("electors_basis", "turnout"))
     # Male electors follow from the electorate as it stands after its own repair.
     electors = F.col("electors_m_basis") + F.coalesce(new_electors, F.lit(0))

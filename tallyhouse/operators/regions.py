@@ -90,3 +90,17 @@ def nearest_regions(
             (F.col("best.name") == fallback).alias("fallback_agrees"),
         )
     )
+
+
+def votes_by_home_region(clean: DataFrame, regions: DataFrame, records: DataFrame) -> DataFrame:
+    """The votes of unknown regions, by the ``home_region`` that the registry gives their province.
+
+    It is null for a province that the registry lists under several regions or under none.
+    """
+    votes = ("voters", "votes_yes", "votes_no")
+    areas = clean.groupBy("region", "province").agg(F.count("*").alias("row_count"), *sums(*votes))
+    only_region = F.when(F.min("region") == F.max("region"), F.min("region")).alias("home_region")
+    listed = records.where("region <> '' AND province <> ''").select("region", "province")
+    homes = listed.distinct().groupBy("province").agg(only_region)
+    strays = areas.join(regions, "region", "left_anti").join(homes, "province", "left")
+    return strays.groupBy("home_region").agg(*sums("row_count", *votes))

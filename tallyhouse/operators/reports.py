@@ -1,11 +1,12 @@
 """The report: electorate, turnout and vote shares of an area, as ratios of its sums."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import aliased, any_of, reused, stacked, sums
+from tallyhouse.functions.frames import compute_once
 from tallyhouse.functions.rounding import ROUNDING_MODES, Rounding, half_up, near_tie
 from tallyhouse.operators.ordering import rank_descending
 from tallyhouse.operators.regions import repair_regions
@@ -32,14 +33,14 @@ def female_electors() -> Column:
 
 
 @reused
-def _derived_measures(rounding: Rounding) -> Mapping[str, Column]:
+def _derived_measures(rounding: Rounding) -> dict[str, Column]:
     ratios = {name: rounding(F.col(part), F.col(whole)) for name, (part, whole) in RATIOS.items()}
     return {"electors_f": female_electors(), **ratios}
 
 
 def with_measures(counts: DataFrame, rounding: Rounding = half_up) -> DataFrame:
     """Add female electors and the six ratios to rows of counts or of summed counts."""
-    return counts.withColumns(dict(_derived_measures(rounding)))
+    return counts.withColumns(_derived_measures(rounding))
 
 
 def sum_returns(typed: DataFrame, *keys: str) -> DataFrame:
@@ -96,8 +97,9 @@ def rounding_disagreements(clean: DataFrame) -> DataFrame:
     return (
         clean.select("return_id", stacked("ratio_name", fractions))
         .where(near_tie(part, whole))
-        .select("return_id", "ratio_name", *aliased(**rounded))
+        .transform(compute_once, **rounded)
         .where(F.least(*rounded) != F.greatest(*rounded))
+        .drop("part", "whole")
     )
 
 

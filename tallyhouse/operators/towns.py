@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import add_up, aliased, first_match
+from tallyhouse.functions.columns import add_up, aliased, first_match, sums
 from tallyhouse.functions.frames import latest_per_key
 from tallyhouse.operators.validation import fold_names, has_unreadable_count
 from tallyhouse.schema import COUNTS, NAMES
@@ -62,6 +62,16 @@ def latest_returns(typed: DataFrame) -> DataFrame:
     return latest_per_key(typed.where("town <> ''"), NAMES, "return_id", ["return_id", *COUNTS])
 
 
+def superseded_votes(clean: DataFrame) -> DataFrame:
+    """Per region, the votes in returns that a later one for the same town has made obsolete."""
+    votes = ("voters", "votes_yes", "votes_no")
+    earlier = ((F.sum(count) - F.max_by(count, "return_id")).alias(count) for count in votes)
+    towns = clean.where("town <> ''").groupBy(*NAMES)
+    repeated = towns.agg((F.count("*") - 1).alias("superseded_rows"), *earlier)
+    regions = repeated.where("superseded_rows > 0").groupBy("region")
+    return regions.agg(F.count("*").alias("repeated_towns"), *sums("superseded_rows", *votes))
+
+
 def compare_feeds(typed: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     """Set each town's latest readable return from the files against its latest message."""
     in_files = latest_returns(typed.where(~has_unreadable_count()))

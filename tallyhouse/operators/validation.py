@@ -20,7 +20,8 @@ from tallyhouse.schema import BALLOTS, COUNTS, FIELDS, GUARDED_COUNTS, NAMES, NO
 
 FORMAT_FAULTS = ("dirty", "incomplete")
 RULE_FAULTS = ("unbalanced", "zero")
-STATUSES = ("clean", *FORMAT_FAULTS, *RULE_FAULTS)
+FAULTS = (*FORMAT_FAULTS, *RULE_FAULTS)
+STATUSES = ("clean", *FAULTS)
 RECOVERY_CANDIDATES = ("dirty", "zero")
 
 

@@ -54,3 +54,8 @@ def balance_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which provinces lose returns to which rule."""
     return anomalies.quality_summary(inputs.classified(spark, data_dir), "region", "province")
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many returns each rule removes, in the order in which the rules run."""
+    return anomalies.funnel(inputs.classified(spark, data_dir))

@@ -7,7 +7,7 @@ from tallyhouse.operators import regions, spelling, towns
 from tallyhouse.operators.messages import accepted_messages
 from tallyhouse.plans import inputs
 from tallyhouse.sources.datasets import read_table
-from tallyhouse.workspace import new_folder
+from tallyhouse.workspace import as_lookup, new_folder
 
 
 def registry_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def registry_towns(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def region_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the regions that only the returns name, or only the registry."""
-    return regions.region_mismatches(inputs.trimmed(spark, data_dir), inputs.regions(spark, data_dir))
+    official = inputs.regions(spark, data_dir)
+    return regions.region_mismatches(inputs.trimmed(spark, data_dir), official)
 
 
 def nearest_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,12 @@ def nearest_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.nearest_regions(inputs.trimmed(spark, data_dir), inputs.regions(spark, data_dir))
 
 
+def misplaced_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many votes the fallback region takes from each region, going by the province."""
+    clean, official = inputs.clean(spark, data_dir), inputs.regions(spark, data_dir)
+    return regions.votes_by_home_region(clean, official, inputs.registry_records(spark, data_dir))
+
+
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per province how much of the registry has reported, and how much of it cleanly."""
     records = inputs.registry_records(spark, data_dir)
@@ -53,6 +60,12 @@ def repeated_town_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return towns.repeated_towns(inputs.trimmed(spark, data_dir))
 
 
+def double_counted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per region how many votes of the clean report come from repeats and old counts."""
+    official = as_lookup(inputs.regions(spark, data_dir))
+    return towns.superseded_votes(regions.repair_regions(inputs.clean(spark, data_dir), official))
+
+
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each town's latest figures in the files against those in the message log."""
     messages = read_table(spark, data_dir, "return_messages")

@@ -28,6 +28,11 @@ def zero_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.zero_ballot_summary(inputs.clean(spark, data_dir))
 
 
+def spoilt_ballot_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether returns that lack one kind of spoilt ballot tend to lack the others too."""
+    return anomalies.spoilt_patterns(inputs.clean(spark, data_dir))
+
+
 def no_spoilt_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether returns without spoilt ballots go with certain provinces or small towns."""
     return anomalies.no_spoilt_summary(inputs.clean(spark, data_dir))

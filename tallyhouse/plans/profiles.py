@@ -68,6 +68,11 @@ def count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histograms(inputs.raw(spark, data_dir))
 
 
+def count_traces(spark: SparkSession, data_dir: str, stretches: int = 200) -> DataFrame:
+    """Trace each count along the input in a size fit to plot, to see where its spikes lie."""
+    return profiling.traces(inputs.raw(spark, data_dir), stretches)
+
+
 def slice_returns(
     spark: SparkSession, data_dir: str, offset: int = 200, length: int = 20
 ) -> DataFrame:
@@ -92,7 +97,8 @@ def approx_distinct_towns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate how many towns have reported, from stored sketches that each delivery extends."""
-    stored = tables.extend_town_sketches(inputs.raw(spark, data_dir), output_dir or new_folder(spark))
+    raw = inputs.raw(spark, data_dir)
+    stored = tables.extend_town_sketches(raw, output_dir or new_folder(spark))
     return sketches.estimate_towns(stored)
 
 

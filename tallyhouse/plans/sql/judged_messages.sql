@@ -23,7 +23,8 @@ WITH texts AS (
     SELECT
         topic, partition_no, msg_offset, sent_at, payload, record, well_formed,
         coalesce(nullif(regexp_replace(
-            COLUMNS('^(region|province|town)$'), '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'
+            COLUMNS('^(region|province|town)$'),
+            '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g'
         ), 'nan'), '') AS "\0",
         try_cast(
             regexp_extract(COLUMNS('^(elect|vote).*'), '^[\t-\r ]*([+-]?[0-9]+)[\t-\r ]*$', 1)

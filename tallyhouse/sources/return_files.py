@@ -3,27 +3,33 @@
 A path may name a file, a folder of files or a glob. A delivery too large for one file comes as
 a subfolder ``source_file=<name>`` of parts that each start with the header. A path that ends in
 ``.parquet`` is read as a table whose rows were split into fields earlier.
+
+Lines end in LF, CRLF or CR, unless ``line_end`` names the only one that counts.
 """
 
 import re
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.schema import FIELDS, RAW_SCHEMA
+from tallyhouse.schema import FIELDS, FILE_HEADER
 from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream, is_table
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import as_lookup
 
 # Short lines get nulls and surplus fields are ignored, so a malformed line still gives a row.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "sep": ";",
     "header": True,
     "escape": '"',
     "mode": "PERMISSIVE",
-    "maxColumns": 1_000_000,
+    "maxColumns": 100_000,
 }
+# Fields are bound by position. Under their header labels, Spark warns of a file that differs.
+_FIELD_OF_LABEL = dict(zip(FILE_HEADER.split(";"), FIELDS))
+_FILE_SCHEMA = ", ".join(f"{label} string" for label in _FIELD_OF_LABEL)
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
 
@@ -34,30 +40,29 @@ def input_stem(path: str) -> str:
     return PurePosixPath(fixed.removesuffix(".gz")).stem or "returns"
 
 
-def read_returns(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file`` and the twelve fields as untouched text, bound by position."""
+def read_returns(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``source_file`` and the twelve fields as untouched text."""
     if is_table(path):
         return read_numbered_returns(spark, path).drop("return_id")
-    return _scan_csv(spark, path).select("source_file", *FIELDS)
+    return _scan_csv(spark, spark.read, path, line_end).select("source_file", *FIELDS)
 
 
 def read_numbered_returns(spark: SparkSession, path: str) -> DataFrame:
     """The same rows with a ``return_id`` that rises by file path and then by line."""
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(path)
-    numbered = _in_input_order(_scan_csv(spark, path), "return_id")
+    numbered = _in_input_order(_scan_csv(spark, spark.read, path), "return_id")
     return numbered.select("return_id", "source_file", *FIELDS)
 
 
-def stream_returns(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of ``read_returns`` as a stream, picking up files as they land."""
-    rows = file_stream(spark).csv(path, _schema(spark, path, RAW_SCHEMA), **CSV_OPTIONS)
-    return _with_source_file(rows).select("source_file", *FIELDS)
+def stream_returns(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """The rows of ``read_returns`` as a stream, picking up files as they land in a folder."""
+    return _scan_csv(spark, file_stream(spark), path, line_end).select("source_file", *FIELDS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``source_file`` and ``line_text`` for every line, headers included."""
-    return _scan_text(spark, path).select("source_file", "line_text")
+    return _scan_text(spark, path, line_end).select("source_file", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,12 +71,19 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("line_id", "source_file", "line_text")
 
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _with_source_file(spark.read.csv(path, _schema(spark, path, RAW_SCHEMA), **CSV_OPTIONS))
+def _scan_csv(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    line_end: str | None = None,
+) -> DataFrame:
+    scan = reader.csv(path, _schema(spark, path, _FILE_SCHEMA), lineSep=line_end, **_CSV_OPTIONS)
+    return _with_source_file(scan).withColumnsRenamed(_FIELD_OF_LABEL)
 
 
-def _scan_text(spark: SparkSession, path: str) -> DataFrame:
-    return _with_source_file(spark.read.schema(_schema(spark, path, "line_text string")).text(path))
+def _scan_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    reader = spark.read.schema(_schema(spark, path, "line_text string"))
+    return _with_source_file(reader.text(path, lineSep=line_end))
 
 
 def _schema(spark: SparkSession, path: str, columns: str) -> str:

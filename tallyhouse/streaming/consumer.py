@@ -2,32 +2,38 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.tables import VersionedTable, empty_table
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import checkpoint
 
+# Every state store writes files in every micro-batch, and a few thousand sums need few stores.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # State that grows with the input belongs on the executors' disks and not on their heap.
-_STATE_ON_DISK = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """A streaming query that is ready to start. ``result()`` reads what it has stored so far."""
+    """A streaming query that is ready to start, with the Spark ``settings`` that it alone needs.
+
+    ``result()`` reads what it has stored so far.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
-    large_state: bool = False
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def drain(self) -> DataFrame:
         """Consume all that has arrived, stop, and return the result."""
@@ -40,21 +46,24 @@ class Consumer:
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.trigger(**trigger)
-        # A query copies the session's settings when it starts.
-        with _default_settings(self.spark, _STATE_ON_DISK if self.large_state else {}):
+        # A query takes its own copy of the session's settings as it starts.
+        with _changed_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> Consumer:
@@ -69,31 +78,21 @@ def keep_current(
     finish: Callable[[DataFrame], DataFrame],
     folder: str,
     name: str,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> Consumer:
     """After each micro-batch, store ``finish`` of a running aggregate as a version of a table."""
     spark = aggregate.sparkSession
-    before_any_input = finish(empty_table(spark, aggregate.schema))
+    nothing = empty_table(spark, aggregate.schema)
+    before_any_input = finish(nothing)
     table = VersionedTable(spark, f"{folder}/{name}", before_any_input.schema)
 
-    def store(state: DataFrame, batch_id: int) -> None:
-        with read_whole(state):
-            table.commit(finish(state), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the state only as it is read, so even a replayed batch is read in full.
+        # The union moves it out of the stream's session, which has no adaptive execution.
+        table.commit(finish(checkpoint(nothing.union(batch))), batch_id)
 
     def result() -> DataFrame:
         return table.latest() if table.versions() else before_any_input
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(store)
-    return Consumer(spark, writer, folder, result, large_state)
-
-
-@contextmanager
-def read_whole(batch: DataFrame) -> Iterator[None]:
-    """Cache all of a stateful micro-batch.
-
-    Spark saves the new state only of the partitions that are read, so this has to happen even
-    when a replayed batch has nothing left to write.
-    """
-    with cached(batch):
-        batch.write.format("noop").mode("append").save()
-        yield
+    return Consumer(spark, writer, folder, result, settings or {})

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, sums
 from tallyhouse.functions.frames import latest_per_key
 from tallyhouse.operators.messages import accepted_messages, decode, keep_assigned
-from tallyhouse.operators.reports import MEASURES, RATIOS, with_measures
+from tallyhouse.operators.reports import MEASURES, RATIOS, sum_returns, with_measures
 from tallyhouse.operators.validation import RULE_FAULTS, business_rules
 from tallyhouse.schema import COUNTS, COUNTS_SCHEMA, PARTITION_KEYS
 from tallyhouse.sources.tables import VersionedTable
-from tallyhouse.streaming.consumer import Consumer, read_whole
-from tallyhouse.workspace import cached, measure
+from tallyhouse.streaming.consumer import LARGE_STATE, Consumer
+from tallyhouse.workspace import cached, checkpoint, measure
 
 # Nameless messages replace nothing, so their offset stands in for the town.
 _TOWN_KEYS = [*PARTITION_KEYS, "town", "nameless_offset"]
@@ -59,12 +59,13 @@ def deduplicated_report(messages: DataFrame, assigned: DataFrame, folder: str) -
     )
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
-        with read_whole(batch):
-            accepted = decode(batch.where("is_new")).where("fault IS NULL")
-            report.add(accepted.withColumn("counted_messages", F.lit(1)), batch_id)
+        accepted = decode(batch.where("is_new")).where("fault IS NULL")
+        # Spark saves the state only as it is read, so even a replayed batch is read in full.
+        changes = checkpoint(sum_returns(accepted, "topic"))
+        report.add(changes.withColumnRenamed("row_count", "counted_messages"), batch_id)
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(count_new)
-    return Consumer(spark, writer, folder, report.read, large_state=True)
+    return Consumer(spark, writer, folder, report.read, LARGE_STATE)
 
 
 def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> Consumer:

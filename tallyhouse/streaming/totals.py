@@ -11,7 +11,7 @@ from tallyhouse.operators.regions import repair_regions
 from tallyhouse.operators.reports import female_electors
 from tallyhouse.operators.validation import classify
 from tallyhouse.schema import COUNTS, PARTITION_KEYS
-from tallyhouse.streaming.consumer import Consumer, keep_current
+from tallyhouse.streaming.consumer import SMALL_STATE, Consumer, keep_current
 from tallyhouse.workspace import as_lookup, measure
 
 
@@ -36,7 +36,7 @@ def partition_totals(messages: DataFrame, assigned: DataFrame, folder: str) -> C
         filled = listed.fillna(0, ["message_count", "accepted_count", *COUNTS])
         return filled.withColumn("electors_f", female_electors())
 
-    return keep_current(running, with_silent_partitions, folder, "totals")
+    return keep_current(running, with_silent_partitions, folder, "totals", SMALL_STATE)
 
 
 def count_progress(
@@ -59,7 +59,7 @@ def count_progress(
             {"running_voters": voters, "running_share_yes": F.try_divide(votes_yes, voters)}
         )
 
-    return keep_current(windows, with_running_share, folder, "progress")
+    return keep_current(windows, with_running_share, folder, "progress", SMALL_STATE)
 
 
 def recovered_totals(raw: DataFrame, regions: DataFrame, folder: str) -> Consumer:
@@ -73,4 +73,4 @@ def recovered_totals(raw: DataFrame, regions: DataFrame, folder: str) -> Consume
     def current_report(tallied: DataFrame) -> DataFrame:
         return report_with_recovery(repair_regions(settle(tallied), known))
 
-    return keep_current(tally(classify(raw)), current_report, folder, "report", large_state=True)
+    return keep_current(tally(classify(raw)), current_report, folder, "report")

@@ -1,4 +1,4 @@
-"""A small dataset of edge cases. Its rows, including the corrupted ones, are made up for the tests."""
+"""A small dataset of edge cases. All rows, the corrupted ones too, are made up for the tests."""
 
 import random
 
@@ -106,7 +106,8 @@ def messages():
     payloads += [
         *(None, b"", b"\n", good[:-1], good[:30], good + b"\n", good * 2, good[:-1] + b"\r\n"),
         *(good[:-1] + b",\n", b"\xff" + good, b"\xed\xa0\x80" + good, b"\xc0\x80" + good),
-        *(a_payload(town=t) for t in ('"A, B"', '"A\nB"', '"A ""B"""', '"A', '"A"B', '""', " nan ")),
+        *(a_payload(town=town) for town in ('"A, B"', '"A\nB"', '"A ""B"""')),
+        *(a_payload(town=town) for town in ('"A', '"A"B', '""', " nan ")),
         *(a_payload(votes_contested=cell) for cell in ('"2"', '"2\n"', '""')),
     ]
     times = (None, "21:00:00", "21:14:59.999", "21:15:00", "22:07:00", "23:59:59")
@@ -126,9 +127,10 @@ def messages():
 
 
 def pages():
+    odd_towns = ("Roma", "Città", "Aab", "B", "🗳urna", LONG_NAME)
     listed = a_page(
         *((number, f"Paese {number}", "Alta", "Nord") for number in range(0, 120, 2)),
-        *((200, town, "Alta", "nord") for town in ("Roma", "Città", "Aab", "B", "🗳urna", LONG_NAME)),
+        *((200, town, "Alta", "nord") for town in odd_towns),
         *((201, "Roma", "Alta", "Nord"), (None, "Ignoto", None, None), (202, None, "Alta", "Sud")),
         *((203, "", "Alta", "A B"), (204, " Borgo", "Alta ", 'Est, "Lontano"')),
         *((205, "Faro", "Sola", "Isola"), (206, "Muto", "Muta", "Ovest "), (207, "Scarno")),

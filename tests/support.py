@@ -56,7 +56,8 @@ def a_message(offset, payload, topic="NORD", partition_no=0, sent_at=None):
 def a_page(*records):
     """A registry answer with records of id, town, province and region."""
     keys = ("_id", "Comune", "Provincia", "Regione")
-    return json.dumps({"success": True, "result": {"records": [dict(zip(keys, r)) for r in records]}})
+    result = {"records": [dict(zip(keys, record)) for record in records]}
+    return json.dumps({"success": True, "result": result})
 
 
 def arrow_table(schema, rows):
@@ -76,10 +77,12 @@ def returns_frame(spark, returns, first=1):
 
 
 def append_file(data_dir, table, rows):
-    """Add one more file to a table of a dataset."""
+    """Add one more file to a table of a dataset, in one step as a running stream needs it."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir())):04}.parquet")
+    name = f"{len(list(folder.iterdir())):04}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def write_dataset(folder, **tables):
@@ -116,7 +119,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def _exact_part(row):
-    return [(0,) if value is None or isinstance(value, float) else (1, value) for value in row.values()]
+    return [() if isinstance(value, float | None) else (value,) for value in row.values()]
 
 
 def _agree(got, wanted, tolerance):
