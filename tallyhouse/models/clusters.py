@@ -16,7 +16,8 @@ from tallyhouse.workspace import checkpoint
 
 FEATURES = ("log_electors", "turnout", "share_yes")
 _SCALES = tuple(f"{feature}_scale" for feature in FEATURES)
-_POINTS_PER_TASK = 200_000
+_MIN_TASKS = 8
+_POINTS_PER_TASK = 2_000_000
 _ATTEMPTS = 10
 
 
@@ -50,7 +51,7 @@ class TownClusters:
 
         # Seeding samples by partition, so the layout has to follow from the points alone.
         points = count_rows(features, *FEATURES, name="weight")
-        points = points.repartition(row_count // _POINTS_PER_TASK + 1, *FEATURES)
+        points = points.repartition(_MIN_TASKS + row_count // _POINTS_PER_TASK, *FEATURES)
         scaled = F.array(*(F.col(feature) / scale for feature, scale in zip(FEATURES, scales)))
         points = checkpoint(
             points.sortWithinPartitions(*FEATURES).select(

@@ -13,7 +13,7 @@ from tallyhouse.functions.columns import sums
 from tallyhouse.functions.frames import count_rows
 from tallyhouse.workspace import as_lookup, checkpoint
 
-# Up to this depth a page is cut by a top-k scan, which needs no shuffle of the table.
+# Up to this depth a page is found by a top-k scan, which needs no sort of the table.
 TOP_K_ROWS = 10_000
 
 
@@ -61,15 +61,20 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
 
 
 def page(rows: DataFrame, order: str, offset: int, length: int) -> DataFrame:
-    """``length`` rows from zero-based ``row_position`` ``offset`` on, by a unique ``order``."""
+    """``length`` rows from zero-based ``row_position`` ``offset`` on, by a unique ``order``.
+
+    The page's bounds are found from that one column. Handed to the scan as a filter, they let
+    it skip nearly all of the other columns' data.
+    """
     if offset < 0 or length < 0:
         raise ValueError("offset and length must not be negative")
-    end = offset + length
-    if end <= TOP_K_ROWS:
-        position = F.row_number().over(Window.orderBy(order)).cast("bigint") - 1
-        head = rows.orderBy(order).limit(end).withColumn("row_position", position)
-        return head.where(F.col("row_position") >= offset).select("row_position", *rows.columns)
-    numbered = running_totals(rows.select(order, F.lit(1).alias("rows")), [], [order], ["rows"])
-    positions = numbered.select(order, F.col("rows_before").alias("row_position"))
-    wanted = positions.where(F.col("row_position").between(offset, end - 1))
-    return rows.join(as_lookup(wanted), order).select("row_position", *rows.columns)
+    ids = rows.select(order)
+    if offset + length <= TOP_K_ROWS:
+        on_page = ids.orderBy(order).offset(offset).limit(length)
+    else:
+        numbered = running_totals(ids.withColumn("rows", F.lit(1)), [], [order], ["rows"])
+        on_page = numbered.where(F.col("rows_before").between(offset, offset + length - 1))
+    first, last = on_page.agg(F.min(order), F.max(order)).first()
+    position = F.row_number().over(Window.orderBy(order)).cast("bigint") + (offset - 1)
+    chosen = rows.where(F.col(order).between(first, last)).orderBy(order).limit(length)
+    return chosen.select(position.alias("row_position"), "*")

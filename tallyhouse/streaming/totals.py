@@ -11,7 +11,7 @@ from tallyhouse.operators.regions import repair_regions
 from tallyhouse.operators.reports import female_electors
 from tallyhouse.operators.validation import classify
 from tallyhouse.schema import COUNTS, PARTITION_KEYS
-from tallyhouse.streaming.consumer import SMALL_STATE, Consumer, keep_current
+from tallyhouse.streaming.consumer import LARGE_STATE, SMALL_STATE, Consumer, keep_current
 from tallyhouse.workspace import as_lookup, measure
 
 
@@ -73,4 +73,4 @@ def recovered_totals(raw: DataFrame, regions: DataFrame, folder: str) -> Consume
     def current_report(tallied: DataFrame) -> DataFrame:
         return report_with_recovery(repair_regions(settle(tallied), known))
 
-    return keep_current(tally(classify(raw)), current_report, folder, "report")
+    return keep_current(tally(classify(raw)), current_report, folder, "report", LARGE_STATE)

@@ -5,7 +5,12 @@ import logging
 import pytest
 
 from tallyhouse.functions.rounding import scaled_even
-from tallyhouse.jobs.batch import publish_reports_per_file, run_analyst_job, run_batch_job
+from tallyhouse.jobs.batch import (
+    publish_all_layouts,
+    publish_reports_per_file,
+    run_analyst_job,
+    run_batch_job,
+)
 from tallyhouse.jobs.strict import run_strict_job
 from tests import worked_example as example
 from tests.support import a_return, frame, returns_frame
@@ -52,6 +57,19 @@ def test_rerun_replaces_the_report_and_withdraws_one_not_due(spark, tmp_path, re
     assert not list(output.glob("_staging*"))
 
 
+def test_a_second_export_reads_back_the_new_lines(spark, output):
+    regions = frame(spark, "region string", [("NORD",)])
+    for electors in (1000, 2000):
+        raw = returns_frame(spark, [a_return(electors=electors)])
+        lines = publish_all_layouts(raw, regions, str(output), "night").where("line_no = 1")
+    ratios = "0.3500,0.4286,0.5429,0.0143,0.0114,0.0029"
+    assert dict(lines.drop("line_no").collect()) == {
+        "batch": f"NORD,480,1520,2000,{ratios}",
+        "strict": f"NORD,480,1520,2000,{ratios}",
+        "stream": f"NORD,2000,480,1520,{ratios}",
+    }
+
+
 def test_analyst_job_neither_repairs_regions_nor_rounds(spark, delivery, output):
     run_analyst_job(spark, delivery, str(output))
     files = published(output)
