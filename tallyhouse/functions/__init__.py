@@ -1 +1 @@
-"""Row-level column expressions. All compile to Spark's built-ins; there is no UDF."""
+"""Column expressions and small DataFrame idioms. All are Spark built-ins; there is no UDF."""

@@ -68,10 +68,8 @@ def publish_reports(
     verdict = gate(settled, statuses=FAULTS).first()
     for rule in FAULTS:
         log.info("rejected as %s: %d rows", rule, verdict[f"{rule}_rows"])
-    log.info(
-        "loss ratio %s of %d rows; %d recovered",
-        *(verdict.loss_ratio, verdict.total_rows, verdict.recovered_rows),
-    )
+    log.info("loss ratio %s of %d rows", verdict.loss_ratio, verdict.total_rows)
+    log.info("recovered %d of %d candidates", verdict.recovered_rows, verdict.candidate_rows)
 
     due = ["clean", "recovered"] if verdict.gate_open else ["clean"]
     reports = checkpoint(both_reports(settled, rounding=rounding).where(F.col("report").isin(due)))

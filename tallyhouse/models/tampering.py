@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import aliased
+from tallyhouse.functions.frames import compute_once
 from tallyhouse.functions.numbers import clamp, doubling_bucket, logistic, logit, to_count
 from tallyhouse.models.area_regression import AreaRegression, size_features
 from tallyhouse.operators.ordering import rank_descending
@@ -31,30 +32,21 @@ def score_returns(classified: DataFrame) -> DataFrame:
     ``favours`` names the side that stuffing would have helped, and ``stuffed_ballots`` how many
     ballots would explain the return best. A score is a reason to look, not proof.
     """
-    features = size_features("electors")
+    kept = ("return_id", *NAMES, "electors", "voters")
     balanced = classified.where(has_status("clean", "zero")).where("electors > 0 AND voters > 0")
-    rows = checkpoint(
-        balanced.selectExpr(
-            *("return_id", *NAMES, "electors", "voters"),
-            "voters / electors AS turnout",
-            "votes_yes / voters AS share_yes",
-            "status = 'clean' AND voters <= electors AS is_plausible",
-        )
-    ).withColumns(features)
-
-    compared = rows
-    for ratio in _RATIOS:
-        normal = rows.where("is_plausible").withColumn("target", logit(F.col(ratio), margin=0.05))
-        model = AreaRegression.fit(normal, "target", list(features))
-        compared = model.predict(compared, "log_odds")
-        compared = compared.withColumn(f"expected_{ratio}", logistic(F.col("log_odds")))
-        compared = compared.drop("log_odds")
+    rows = balanced.selectExpr(
+        *kept,
+        "voters / electors AS turnout",
+        "votes_yes / voters AS share_yes",
+        "status = 'clean' AND voters <= electors AS is_plausible",
+    )
+    compared = _with_scatter(_with_expectations(checkpoint(rows)))
 
     best = F.greatest(_stuffing("yes", 1.0), _stuffing("no", 0.0))
     stuffed = to_count(clamp(F.col("best.fraction"), 0.0, 1.0) * F.col("voters"))
-    scored = _with_scatter(compared).withColumn("best", best).select(
-        *("return_id", *NAMES, "electors", "voters"),
-        *("turnout", "expected_turnout", "share_yes", "expected_share_yes"),
+    scored = compute_once(compared, best=best).select(
+        *kept,
+        *(name for ratio in _RATIOS for name in (ratio, f"expected_{ratio}")),
         "best.favours",
         stuffed.alias("stuffed_ballots"),
         F.round("best.score", 3).alias("score"),
@@ -62,6 +54,18 @@ def score_returns(classified: DataFrame) -> DataFrame:
     return rank_descending(checkpoint(scored), [], "score", "suspicion_rank")
 
 
+def _with_expectations(rows: DataFrame) -> DataFrame:
+    """Add ``expected_<ratio>``, as learned from the plausible returns."""
+    features = size_features("electors")
+    compared = sized = rows.withColumns(features)
+    for ratio in _RATIOS:
+        normal = sized.where("is_plausible").withColumn("target", logit(F.col(ratio), margin=0.05))
+        model = AreaRegression.fit(normal, "target", list(features))
+        expected = f"expected_{ratio}"
+        compared = model.predict(compared, expected).withColumn(expected, logistic(F.col(expected)))
+    return compared
+
+
 def _gap(ratio: str) -> Column:
     return F.col(ratio) - F.col(f"expected_{ratio}")
 

@@ -70,9 +70,9 @@ class VersionedTable:
         newest = {copy.partition("/")[2]: copy for copy in copies}
         return self._read(list(newest.values()))
 
-    def all_versions(self, before: int | None = None) -> DataFrame:
-        """The table whose versions add up: the rows of all, or of those below ``before``."""
-        versions = [version for version in self.versions() if before is None or version < before]
+    def all_versions(self, among: range | None = None) -> DataFrame:
+        """The table whose versions add up: the rows of all, or of those in a range."""
+        versions = [version for version in self.versions() if among is None or version in among]
         return self._read([f"version={version}" for version in versions])
 
     def _read(self, names: Sequence[str]) -> DataFrame:

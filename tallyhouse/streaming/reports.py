@@ -17,6 +17,8 @@ from tallyhouse.workspace import cached, checkpoint, measure
 
 # Nameless messages replace nothing, so their offset stands in for the town.
 _TOWN_KEYS = [*PARTITION_KEYS, "town", "nameless_offset"]
+_FIGURES = ["msg_offset", *COUNTS]
+_COMPACT_EVERY = 50
 _CURRENT_SCHEMA = (
     "topic string, partition_no int, town string, nameless_offset bigint, msg_offset bigint, "
     f"{COUNTS_SCHEMA}"
@@ -72,7 +74,8 @@ def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> C
     """Count only each town's message with the largest offset, withdrawing what it replaces.
 
     The table ``current_messages`` logs every message that became its town's current one, so a
-    micro-batch writes no more than it brings.
+    micro-batch writes no more than it brings. Now and then a version holds all current messages,
+    and the ones before it are not read again.
     """
     spark = messages.sparkSession
     report = RunningReport(spark, folder, ["counted_messages"])
@@ -81,8 +84,13 @@ def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> C
     accepted = accepted_messages(messages, assigned).withColumn("nameless_offset", nameless_offset)
 
     def replace_earlier(batch: DataFrame, batch_id: int) -> None:
-        with cached(_replacements(batch, current.all_versions(before=batch_id))) as newer:
-            current.commit(newer.drop("replaced"), batch_id)
+        last_full = max(batch_id - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
+        history = current.all_versions(range(last_full, batch_id))
+        with cached(_replacements(batch, history)) as newer:
+            logged = newer.drop("replaced")
+            if batch_id == last_full + _COMPACT_EVERY:
+                logged = _newest(history.union(logged))
+            current.commit(logged, batch_id)
             changes = newer.selectExpr(
                 "topic",
                 "int(replaced IS NULL) AS counted_messages",
@@ -90,18 +98,20 @@ def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> C
             )
             report.add(changes, batch_id)
 
-    needed = accepted.select(*_TOWN_KEYS, "msg_offset", *COUNTS)
+    needed = accepted.select(*_TOWN_KEYS, *_FIGURES)
     return Consumer(spark, needed.writeStream.foreachBatch(replace_earlier), folder, report.read)
 
 
+def _newest(messages: DataFrame) -> DataFrame:
+    return latest_per_key(messages, _TOWN_KEYS, "msg_offset", _FIGURES)
+
+
 def _replacements(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The messages that become current, each with the one it ``replaced``, if any."""
-    figures = ["msg_offset", *COUNTS]
-    arrivals = measure(latest_per_key(batch, _TOWN_KEYS, "msg_offset", figures))
+    arrivals = measure(_newest(batch))
     # A small batch is broadcast, so that only its own towns' history is shuffled.
     touched = history.join(arrivals.lookup, _TOWN_KEYS, "left_semi")
-    earlier = latest_per_key(touched, _TOWN_KEYS, "msg_offset", figures)
-    earlier = earlier.select(*_TOWN_KEYS, F.struct(*figures).alias("replaced"))
+    earlier = _newest(touched).select(*_TOWN_KEYS, F.struct(*_FIGURES).alias("replaced"))
     joined = arrivals.rows.join(earlier, _TOWN_KEYS, "left")
     return joined.where("replaced IS NULL OR replaced.msg_offset < msg_offset")
 

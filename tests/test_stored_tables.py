@@ -34,7 +34,7 @@ def test_a_version_is_written_only_once(spark, tmp_path):
     for version, rows in [(9, 1), (10, 2), (10, 50)]:
         table.commit(spark.range(rows), version)
     assert table.latest().count() == 2
-    assert (table.all_versions().count(), table.all_versions(before=10).count()) == (3, 1)
+    assert (table.all_versions().count(), table.all_versions(range(10)).count()) == (3, 1)
 
 
 def test_rerun_replaces_the_clean_table_and_a_region_reads_alone(spark, tmp_path, regions):

@@ -71,6 +71,17 @@ def test_each_breach_raises_one_alert_in_spite_of_a_replay(spark, tmp_path):
     assert sorted(alerts.collect()) == [(1, "unbalanced"), (2, "zero")]
 
 
+def test_recounts_find_their_towns_after_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.reports._COMPACT_EVERY", 2)
+    data_dir = write_dataset(tmp_path / "data", topic_partitions=[("NORD", 0)])
+    for offset, town in enumerate("ABCAB"):
+        message = a_message(offset, a_payload(town=town, electors=10**offset))
+        append_file(data_dir, "return_messages", [message])
+        report = streams.stream_corrected_report(spark, data_dir, str(tmp_path))
+    assert report.select("counted_messages", "electors").first() == (3, 11_100)
+    assert spark.read.parquet(str(tmp_path / "current_messages" / "version=2")).count() == 3
+
+
 def test_a_following_consumer_updates_its_table_and_leaves_the_session_alone(spark, tmp_path):
     data_dir = log_of(tmp_path / "data", a_payload())
     settings = spark.conf.getAll
