@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import compute_once
+from tallyhouse.functions.numbers import salvage_digits
 from tallyhouse.sources.datasets import TABLE_SCHEMAS, is_table
 
 # The keys of a registry record: its id, town, province and region.
@@ -18,11 +19,14 @@ _STRICT_JSON = {
 
 
 def read_registry_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages from a ``.parquet`` table of saved answers, or from JSON files of one page each."""
+    """Pages from a ``.parquet`` table of saved answers, or from JSON files of one page each.
+
+    The ``page_id`` of a file is the number in its name, or 0 without one.
+    """
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["registry_pages"]).parquet(path)
     files = spark.read.text(path, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_name) AS page_id", "value AS body")
+    return files.select(salvage_digits("_metadata.file_name"), "value").toDF("page_id", "body")
 
 
 def with_records(pages: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataFrame:

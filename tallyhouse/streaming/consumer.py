@@ -1,5 +1,6 @@
 """A prepared streaming query, and the ways in which one can store its result."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +21,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Consumer:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.trigger(**trigger)
         # A query takes its own copy of the session's settings as it starts.
-        with _changed_settings(self.spark, self.settings):
+        with _STARTING, _changed_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
 

@@ -1,8 +1,12 @@
-"""The command line."""
+"""The command line, and the guide to the queries that it offers."""
+
+import re
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.plans.catalog import QUERIES
 from tests import worked_example as example
 
 
@@ -38,3 +42,8 @@ def test_loaded_files_can_be_queried_and_merged(spark, tmp_path, capsys):
     assert "12a00" in capsys.readouterr().out
     main(["merge", f"{data}/town_returns.parquet", registry, data, "--save", saved], spark)
     assert spark.read.parquet(saved).count() == 7
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^- \*\*(\w+)\*\*", guide, re.MULTILINE) == list(QUERIES)

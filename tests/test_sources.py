@@ -5,6 +5,7 @@ import json
 import pytest
 
 from tallyhouse.sources.message_log import FolderLog, KafkaLog, open_log
+from tallyhouse.sources.registry import read_registry_pages
 from tallyhouse.sources.return_files import (
     input_stem,
     read_numbered_lines,
@@ -48,6 +49,12 @@ def test_reports_are_named_after_the_input(path):
     assert input_stem(path) == "night"
 
 
+def test_registry_files_are_whole_pages_numbered_by_their_names(spark, tmp_path):
+    (tmp_path / "page_0042.json").write_text("{\n}")
+    (tmp_path / "latest.json").write_text("<html>")
+    assert dict(read_registry_pages(spark, str(tmp_path)).collect()) == {42: "{\n}", 0: "<html>"}
+
+
 def outgoing(spark, *payloads):
     rows = [(number, "NORD", 3, payload) for number, payload in enumerate(payloads)]
     return frame(spark, "return_id bigint, topic string, partition_no int, payload binary", rows)
