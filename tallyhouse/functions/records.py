@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_of
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'{_QUOTED}|(?!")[^,\n]*+'
 
@@ -17,7 +19,7 @@ def quote_field(field: Column) -> Column:
     """The field, quoted only if it holds a comma, a double quote or a line break."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(field, quote, F.lit('""')), quote)
-    return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
+    return F.when(any_of(map(field.contains, ',"\r\n')), quoted).otherwise(field)
 
 
 def unquote_field(field: Column) -> Column:

@@ -1,8 +1,9 @@
 """The batch job: clean the returns, repair what can be repaired, and publish the reports."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rounding import Rounding, half_up, unrounded
@@ -30,6 +31,8 @@ from tallyhouse.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+REPORT_KINDS = ("clean", "recovered")
+
 
 def run_batch_job(
     spark: SparkSession,
@@ -57,28 +60,39 @@ def settle_returns(raw: DataFrame, *scope: str) -> DataFrame:
 
 
 def publish_reports(
-    raw: DataFrame, regions: DataFrame, output_dir: str, stem: str, rounding: Rounding = half_up
+    raw: DataFrame,
+    regions: DataFrame,
+    output_dir: str,
+    stem: str,
+    rounding: Rounding = half_up,
+    kinds: Sequence[str] = REPORT_KINDS,
 ) -> DataFrame:
-    """Write the clean report and, if the gate is open, the report with recovery.
+    """Write the clean report and, if the gate is open, the one with recovery; or just ``kinds``.
 
     A rerun replaces the files. If the gate has closed since, the earlier report with recovery
     is archived so that nobody takes it for current.
     """
     settled = checkpoint(repair_regions(settle_returns(raw), regions))
     verdict = gate(settled, statuses=FAULTS).first()
+    _log_losses(verdict)
+
+    due = [kind for kind in kinds if kind == "clean" or verdict.gate_open]
+    reports = checkpoint(both_reports(settled, rounding=rounding).where(F.col("report").isin(due)))
+    for kind in kinds:
+        name = report_file_name(kind, stem)
+        if kind in due:
+            write_report_file(pick_report(reports, kind), output_dir, name)
+        else:
+            Folder(raw.sparkSession, output_dir).archive(name)
+    return reports
+
+
+def _log_losses(verdict: Row) -> None:
     for rule in FAULTS:
         log.info("rejected as %s: %d rows", rule, verdict[f"{rule}_rows"])
     log.info("loss ratio %s of %d rows", verdict.loss_ratio, verdict.total_rows)
     log.info("recovered %d of %d candidates", verdict.recovered_rows, verdict.candidate_rows)
 
-    due = ["clean", "recovered"] if verdict.gate_open else ["clean"]
-    reports = checkpoint(both_reports(settled, rounding=rounding).where(F.col("report").isin(due)))
-    for kind in due:
-        write_report_file(pick_report(reports, kind), output_dir, report_file_name(kind, stem))
-    if not verdict.gate_open:
-        Folder(raw.sparkSession, output_dir).archive(report_file_name("recovered", stem))
-    return reports
-
 
 def pick_report(reports: DataFrame, kind: str) -> DataFrame:
     """The 'clean' or the 'recovered' report out of a table of both."""
@@ -97,7 +111,7 @@ def publish_clean_report(
 def publish_unrounded_reports(raw: DataFrame, output_dir: str, stem: str) -> DataFrame:
     """Write both reports without region repair, gate or rounding, so that nothing is hidden."""
     reports = checkpoint(both_reports(settle_returns(raw), rounding=unrounded))
-    for kind in ("clean", "recovered"):
+    for kind in REPORT_KINDS:
         name = report_file_name(kind, stem)
         write_report_file(pick_report(reports, kind), output_dir, name, UNROUNDED_LAYOUT)
     return reports

@@ -18,10 +18,14 @@ MISSING = "nan"
 
 def encode(returns: DataFrame, routes: DataFrame) -> DataFrame:
     """One routed message per return, from trimmed names and counts that are still raw text."""
-    counts = (F.when(F.col(count) != "", F.col(count)).otherwise(MISSING) for count in COUNTS)
-    payload = join_record([*map(F.col, NAMES), *counts]).cast("binary")
     routed = returns.join(as_lookup(routes.select(*ROUTE_KEYS, *PARTITION_KEYS)), list(ROUTE_KEYS))
-    return routed.select("return_id", *PARTITION_KEYS, payload.alias("payload"))
+    filled = routed.withColumns({c: F.expr(f"IF({c} <> '', {c}, '{MISSING}')") for c in COUNTS})
+    return filled.select("return_id", *PARTITION_KEYS, _payload())
+
+
+@reused
+def _payload() -> Column:
+    return join_record(map(F.col, FIELDS)).cast("binary").alias("payload")
 
 
 def decode(messages: DataFrame) -> DataFrame:

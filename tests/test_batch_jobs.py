@@ -12,8 +12,9 @@ from tallyhouse.jobs.batch import (
     run_batch_job,
 )
 from tallyhouse.jobs.strict import run_strict_job
+from tallyhouse.plans.reporting import clean_report, recovered_report
 from tests import worked_example as example
-from tests.support import a_return, frame, returns_frame
+from tests.support import a_return, frame, numbered, returns_frame, write_dataset
 
 
 @pytest.fixture
@@ -57,6 +58,21 @@ def test_rerun_replaces_the_report_and_withdraws_one_not_due(spark, tmp_path, re
     assert not list(output.glob("_staging*"))
 
 
+@pytest.mark.parametrize(
+    ("query", "electors", "files"),
+    [
+        (clean_report, "10x00", ["town_returns-aggregated.csv"]),
+        (recovered_report, "10x00", ["withRecovery_town_returns-aggregated.csv"]),
+        (recovered_report, "1000", []),
+    ],
+)
+def test_a_named_report_writes_only_its_own_file(spark, tmp_path, output, query, electors, files):
+    returns = numbered([a_return(), a_return(electors=electors)])
+    report = query(spark, write_dataset(tmp_path / "data", town_returns=returns), str(output))
+    assert list(published(output)) == files
+    assert report.count() == len(files)
+
+
 def test_a_second_export_reads_back_the_new_lines(spark, output):
     regions = frame(spark, "region string", [("NORD",)])
     for electors in (1000, 2000):
