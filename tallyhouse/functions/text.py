@@ -5,26 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-# The characters with the Unicode White_Space property: those of ASCII, then the others.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
-_OTHERS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-WHITE_SPACE = ASCII_WHITE_SPACE + "".join(map(chr, _OTHERS))
-SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def trim_name(name: ColumnOrName) -> Column:
     """The name without Unicode white space at either end; null becomes empty."""
-    # btrim() searches its whole set for each character it looks at. Most padding is therefore
-    # left to trim(), and most names get by with the short set.
-    is_ascii = F.length(name) == F.octet_length(name)
-    white_space = F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE)
-    return F.coalesce(F.btrim(F.trim(name), white_space), F.lit(""))
+    return F.coalesce(_trim(as_column(name), r"(?U:\s)"), F.lit(""))
 
 
 def trim_controls(text: ColumnOrName) -> Column:
     """The text without spaces or ASCII control characters at either end."""
-    return F.btrim(F.trim(text), F.lit(SPACE_AND_CONTROLS))
+    return _trim(as_column(text), r"[\x00-\x20]")
+
+
+def _trim(text: Column, padding: str) -> Column:
+    # Nearly all padding is trailing spaces. If they leave visible ASCII at both ends, that was
+    # all of it, and the far slower regular expression is not needed.
+    short = F.rtrim(text)
+    is_bare = text.between("!", "~") & F.substring(short, -1, 1).between("!", "~")
+    stripped = F.regexp_replace(text, rf"\A{padding}++|(?<!{padding}){padding}++\z", "")
+    return F.when(is_bare, short).otherwise(stripped)
 
 
 def is_blank(line: ColumnOrName) -> Column:

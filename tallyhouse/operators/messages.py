@@ -20,12 +20,12 @@ def encode(returns: DataFrame, routes: DataFrame) -> DataFrame:
     """One routed message per return, from trimmed names and counts that are still raw text."""
     routed = returns.join(as_lookup(routes.select(*ROUTE_KEYS, *PARTITION_KEYS)), list(ROUTE_KEYS))
     filled = routed.withColumns({c: F.expr(f"IF({c} <> '', {c}, '{MISSING}')") for c in COUNTS})
-    return filled.select("return_id", *PARTITION_KEYS, _payload())
+    return compute_once(filled, payload=_payload()).select("return_id", *PARTITION_KEYS, "payload")
 
 
 @reused
 def _payload() -> Column:
-    return join_record(map(F.col, FIELDS)).cast("binary").alias("payload")
+    return join_record(map(F.col, FIELDS)).cast("binary")
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import aliased, sums
 from tallyhouse.functions.frames import cells
 from tallyhouse.operators.statistics import QUARTILES
+from tallyhouse.operators.validation import keep_named
 from tallyhouse.schema import COUNTS, FIELDS
 
 # A KLL sketch of this size places a quantile within about 0.03% of its rank.
@@ -38,7 +39,7 @@ def sketch_towns(trimmed: DataFrame) -> DataFrame:
     neither the order of the rows nor their split into deliveries moves an estimate.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("province", "town"), _DISTINCT_SKETCH_LOG_SIZE)
-    regions = trimmed.where("town <> ''").groupBy("region")
+    regions = keep_named(trimmed).groupBy("region")
     return regions.agg(*aliased(row_count=F.count("*"), sketch=sketch))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.validation import fold_names
+from tallyhouse.operators.validation import fold_names, keep_named
 from tallyhouse.workspace import as_lookup, checkpoint, measure
 
 _FIRST_SPLIT = 3
@@ -25,7 +25,7 @@ _SLIP_KEY = ["province", "before", "after"]
 def propose_registered_names(trimmed: DataFrame, records: DataFrame) -> DataFrame:
     """For each unregistered town name, count the registered names a slip away and propose one."""
     town = ["province", "town"]
-    reported = fold_names(trimmed.where("town <> ''")).selectExpr(*town, "false AS registered")
+    reported = fold_names(keep_named(trimmed)).selectExpr(*town, "false AS registered")
     mentions = reported.union(records.selectExpr(*town, "true"))
     names = checkpoint(
         mentions.groupBy(*town).agg(
@@ -49,7 +49,7 @@ def propose_registered_names(trimmed: DataFrame, records: DataFrame) -> DataFram
 
 def group_spellings(trimmed: DataFrame) -> DataFrame:
     """The spellings that chains of slips connect, each with its group's most reported one."""
-    towns = fold_names(trimmed.where("town <> ''")).groupBy("province", "town")
+    towns = fold_names(keep_named(trimmed)).groupBy("province", "town")
     names = checkpoint(
         towns.agg(F.min("return_id").alias("vertex"), F.count("*").alias("row_count"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import add_up, aliased, first_match, sums
 from tallyhouse.functions.frames import latest_per_key
-from tallyhouse.operators.validation import fold_names, has_unreadable_count
+from tallyhouse.operators.validation import fold_names, has_unreadable_count, keep_named
 from tallyhouse.schema import COUNTS, NAMES
 
 
@@ -28,7 +28,7 @@ def registered_towns(records: DataFrame) -> DataFrame:
 
 def coverage(classified: DataFrame, records: DataFrame) -> DataFrame:
     """Per province, how many registered towns have reported and how many names are unknown."""
-    reported = fold_names(classified.where("town <> ''")).selectExpr(
+    reported = fold_names(keep_named(classified)).selectExpr(
         "province", "town", "false AS registered", "status = 'clean' AS clean"
     )
     mentions = reported.union(records.selectExpr("province", "town", "true", "false"))
@@ -48,7 +48,7 @@ def coverage(classified: DataFrame, records: DataFrame) -> DataFrame:
 
 def repeated_towns(trimmed: DataFrame) -> DataFrame:
     """The towns with several returns, and how many different sets of raw counts these hold."""
-    towns = trimmed.where("town <> ''").groupBy(*NAMES)
+    towns = keep_named(trimmed).groupBy(*NAMES)
     return towns.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*COUNTS)).alias("version_count"),
@@ -59,14 +59,14 @@ def repeated_towns(trimmed: DataFrame) -> DataFrame:
 
 def latest_returns(typed: DataFrame) -> DataFrame:
     """Each named town's return with the largest ``return_id``."""
-    return latest_per_key(typed.where("town <> ''"), NAMES, "return_id", ["return_id", *COUNTS])
+    return latest_per_key(keep_named(typed), NAMES, "return_id", ["return_id", *COUNTS])
 
 
 def superseded_votes(clean: DataFrame) -> DataFrame:
     """Per region, the votes in returns that a later one for the same town has made obsolete."""
     votes = ("voters", "votes_yes", "votes_no")
     earlier = ((F.sum(count) - F.max_by(count, "return_id")).alias(count) for count in votes)
-    towns = clean.where("town <> ''").groupBy(*NAMES)
+    towns = keep_named(clean).groupBy(*NAMES)
     repeated = towns.agg((F.count("*") - 1).alias("superseded_rows"), *earlier)
     regions = repeated.where("superseded_rows > 0").groupBy("region")
     return regions.agg(F.count("*").alias("repeated_towns"), *sums("superseded_rows", *votes))
@@ -76,7 +76,7 @@ def compare_feeds(typed: DataFrame, decoded_messages: DataFrame) -> DataFrame:
     """Set each town's latest readable return from the files against its latest message."""
     in_files = latest_returns(typed.where(~has_unreadable_count()))
     in_files = in_files.select(*NAMES, F.struct(*COUNTS).alias("file"))
-    messages = decoded_messages.where("town <> ''").withColumn("stream", F.struct(*COUNTS))
+    messages = keep_named(decoded_messages).withColumn("stream", F.struct(*COUNTS))
     sending_order = F.struct("sent_at", "msg_offset", "topic", "partition_no")
     in_stream = latest_per_key(messages, NAMES, sending_order, ["stream"])
 

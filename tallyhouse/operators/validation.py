@@ -53,6 +53,11 @@ def trim_names(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: _trimmed(name) for name in NAMES})
 
 
+def keep_named(trimmed: DataFrame) -> DataFrame:
+    """The returns that name their town."""
+    return compute_once(trimmed, is_named=F.col("town") != "").where("is_named").drop("is_named")
+
+
 def fold_names(rows: DataFrame) -> DataFrame:
     """Upper-case province and town, so that their case plays no role in comparisons."""
     return rows.withColumns({name: F.upper(name) for name in ("province", "town")})

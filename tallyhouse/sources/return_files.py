@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.schema import FIELDS, FILE_HEADER
 from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream, is_table
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.workspace import as_lookup
+from tallyhouse.workspace import as_lookup, checkpoint
 
 # Short lines get nulls and surplus fields are ignored, so a malformed line still gives a row.
 _CSV_OPTIONS = {
@@ -30,8 +30,6 @@ _CSV_OPTIONS = {
 # Fields are bound by position. Under their header labels, Spark warns of a file that differs.
 _FIELD_OF_LABEL = dict(zip(FILE_HEADER.split(";"), FIELDS))
 _FILE_SCHEMA = ", ".join(f"{label} string" for label in _FIELD_OF_LABEL)
-# monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
 
 
 def input_stem(path: str) -> str:
@@ -48,7 +46,7 @@ def read_returns(spark: SparkSession, path: str, line_end: str | None = None) ->
 
 
 def read_numbered_returns(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows with a ``return_id`` that rises by file path and then by line."""
+    """The same rows with a ``return_id`` that counts them by file path and then by line."""
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(path)
     numbered = _in_input_order(_scan_csv(spark, spark.read, path), "return_id")
@@ -99,12 +97,13 @@ def _with_source_file(scan: DataFrame) -> DataFrame:
 
 
 def _in_input_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan, with gaps, without moving them."""
+    """Number the rows of a file scan from 1, without sorting or shuffling them."""
     split = ["file_path", "file_block_start"]
     placed = scan.select("*", *(f"_metadata.{column}" for column in split))
+    # A second scan could cut the files differently, if executors have come or gone meanwhile.
+    rows = checkpoint(placed.withColumn("row_no", F.monotonically_increasing_id()))
     # One row per input split: no more than Spark has already listed to plan the scan.
-    splits = placed.select(*split).distinct()
-    splits = splits.withColumn("split_no", F.row_number().over(Window.orderBy(*split)))
-    rows = placed.withColumn("row_no", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    number = F.col("split_no") * _ROWS_PER_TASK + F.col("row_no")
-    return rows.join(as_lookup(splits), split).withColumn(name, number)
+    splits = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.max("row_no").alias("last_no"))
+    shift = F.sum("rows").over(Window.orderBy(*split)) - F.col("last_no")
+    shifts = as_lookup(splits.select(*split, shift.alias("shift")))
+    return rows.join(shifts, split).withColumn(name, F.col("row_no") + F.col("shift"))

@@ -1,20 +1,24 @@
 """Properties of the physical plans that matter on large inputs."""
 
+import re
+
 import pytest
 
+from tallyhouse.operators.messages import encode
 from tallyhouse.operators.recovery import tally
+from tallyhouse.operators.routing import ROUTE_SCHEMA
 from tallyhouse.operators.validation import classify
-from tallyhouse.plans import cleaning, plausibility, profiles, repairs, reporting
+from tallyhouse.plans import cleaning, inputs, places, plausibility, profiles, repairs, reporting
 from tallyhouse.workspace import as_lookup, new_folder, shared_folder
-from tests.support import a_return, returns_frame
+from tests.support import a_return, frame, returns_frame
 
 
 @pytest.fixture
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
 
-    def explain(df):
-        df.explain()
+    def explain(df, mode="simple"):
+        df.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -42,6 +46,21 @@ def test_small_lookups_spare_the_returns_a_shuffle(spark, tiny_data, plan_of, qu
     assert "Exchange hashpartitioning" not in plan_of(query(spark, tiny_data))
 
 
+def encoded_returns(spark, data_dir):
+    routes = frame(spark, ROUTE_SCHEMA, [("NORD", "ALTA", "NORD", 0, 1)])
+    return encode(inputs.trimmed(spark, data_dir), routes)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reporting.town_report, repairs.recover_returns, places.reconcile_feeds, encoded_returns],
+)
+def test_wide_stages_are_short_enough_for_the_jit(spark, tiny_data, plan_of, configure, query):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, tiny_data), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_lookup_is_broadcast_only_within_its_measured_limit(spark, plan_of, configure):
     configure({"spark.tallyhouse.broadcastBytes": "10000"})
     for width, join in {10: "BroadcastHashJoin", 2000: "SortMergeJoin"}.items():

@@ -61,6 +61,11 @@ def test_trimming_removes_exactly_unicode_white_space(spark):
     assert removed == {c for c in characters if c.isspace()} - set("\x1c\x1d\x1e\x1f")
 
 
+def test_trimming_copes_with_very_long_runs_of_white_space(spark):
+    gap = "\t " * 200_000
+    assert apply(spark, text.trim_name, [f"{gap}A{gap}B{gap}"]) == [f"A{gap}B"]
+
+
 def test_topic_names(spark):
     assert apply(spark, text.topic_name, ["VALLE D'AOSTA", "A-B C"]) == ["VALLE_DAOSTA", "A-B_C"]
 

@@ -35,8 +35,9 @@ def test_ids_follow_the_input_order_across_files_and_splits(spark, tmp_path, con
     for name, part in {"a": regions[:100], "b": regions[100:1400], "c": regions[1400:]}.items():
         write_delivery(tmp_path / f"{name}.csv", part)
 
-    returns = read_numbered_returns(spark, str(tmp_path)).select("return_id", "region").collect()
-    assert [region for _, region in sorted(dict(returns).items())] == regions
+    returns = read_numbered_returns(spark, str(tmp_path)).select("return_id", "region")
+    configure({"spark.sql.files.maxPartitionBytes": "1300"})
+    assert sorted(returns.collect()) == list(enumerate(regions, 1))
     lines = sorted(read_numbered_lines(spark, str(tmp_path)).collect())
     assert [line.line_text for line in lines if line.line_text.startswith("R")] == regions
 
