@@ -24,6 +24,8 @@ _CSV_OPTIONS = {
     "sep": ";",
     "header": True,
     "escape": '"',
+    # Left unset this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "maxColumns": 100_000,
 }

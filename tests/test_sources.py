@@ -1,5 +1,6 @@
 """Reading delivered files and the message log. The malformed lines are made up for the tests."""
 
+import itertools
 import json
 
 import pytest
@@ -29,6 +30,15 @@ def test_malformed_lines_still_give_rows(spark, tmp_path, line_end):
     ]
 
 
+def test_any_text_survives_quoting_and_none_fails_the_read(spark, tmp_path):
+    texts = ["".join(chars) for chars in itertools.product('a ";\\\x00\r', repeat=4)]
+    quoted = ['A;"' + text.replace('"', '""') + '"' for text in texts]
+    path = write_delivery(tmp_path / "night.csv", [*quoted, *(f"B;{text}" for text in texts)])
+    rows = read_returns(spark, path, line_end="\n").collect()
+    assert [row.province for row in rows if row.region == "A"] == texts
+    assert len(rows) == 2 * len(texts)
+
+
 def test_ids_follow_the_input_order_across_files_and_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     regions = [f"R{number}" for number in range(1500)]
