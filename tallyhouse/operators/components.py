@@ -6,26 +6,31 @@ from pyspark.sql import functions as F
 from tallyhouse.workspace import Measured, measure
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast: bool = True) -> DataFrame:
     """Label each ``vertex`` of the bigint edges ``(a, b)`` with its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into
     the neighbour that comes first in a hashed order, which shrinks the graph by a constant
-    factor per step, so that even a long chain takes only logarithmically many.
+    factor per step, so that even a long chain takes only logarithmically many. Without
+    ``broadcast``, not even a step's merges that are measured to fit leave the executors.
     """
+
+    def lookup(merge: Measured) -> DataFrame:
+        return merge.lookup if broadcast else merge.rows
+
     merges: list[Measured] = []
     while True:
         both_ways = edges.select(F.expr("stack(2, a, b, b, a) AS (vertex, neighbour)"))
         merge = measure(_choose_leaders(both_ways, seed=len(merges)))
         merges.append(merge)
-        remaining = measure(_contract(edges, merge.lookup))
+        remaining = measure(_contract(edges, lookup(merge)))
         if remaining.facts.row_count == 0:
             break
         edges = remaining.rows
 
     labels = merges[0].rows
     for merge in merges[1:]:
-        onward = merge.lookup.toDF("leader", "next_leader")
+        onward = lookup(merge).toDF("leader", "next_leader")
         labels = labels.join(onward, "leader", "left")
         labels = labels.selectExpr("vertex", "coalesce(next_leader, leader) AS leader")
     return labels.withColumnRenamed("leader", "component")
