@@ -51,7 +51,10 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that calls ``compute(texts, *other_columns)`` on chunk after chunk."""
+    """A column function that calls ``compute(texts, *other_columns)`` on chunk after chunk.
+
+    The texts must not be null. They are binary, or lists of tokens.
+    """
 
     def over_chunks(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(c[part] for c in columns)) for part in _chunk_slices(columns[0])]
@@ -69,7 +72,8 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    measure = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    sizes = measure(texts).to_numpy().astype(np.int64)
     starts = run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 

@@ -4,13 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import utf8
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.html_extraction import extract_main_text
 from tallyhouse.llm.language_id import fit_language_identifier, identify_languages
+from tallyhouse.llm.language_model import fit_language_model, score_texts
+from tallyhouse.llm.neighbours import nearest_neighbours
+from tallyhouse.llm.quality import fit_quality_classifier, score_quality
+from tallyhouse.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from tallyhouse.llm.sharding import ShardTree, assign_shards
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.sources.datasets import table_path
 
 SHARDS = 8
+QUERY_ID_STEP = 50
+QUALITY_THRESHOLD = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,6 +30,12 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(utf8("doc_id")) % folds == fold
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without the quarter that is marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(4, 2))
@@ -45,6 +59,20 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(manifest, tree).withColumn("grown_shard", grown.shard_of(F.col("doc_id")))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back (null as empty)."""
+    model = PieceModel.load()
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model)
+    round_trip = (utf8("decoded") == utf8("text")).alias("round_trip")
+    return decode_pieces(encoded, model).select("doc_id", "token_ids", "n_tokens", round_trip)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cleaned = remove_repeats(
@@ -55,6 +83,38 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, learned without the tenth that is marked ``held_out``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", _in_fold(10, 0).alias("held_out"))
+    model = fit_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.counts.total).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned without the labels of the ``held_out`` fifth."""
+    held_out = _in_fold(5, 0)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, fit_quality_classifier(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_passages", "top_passage"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items of ``benchmark``, which, and after how many edits."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    searched = find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    found = F.size("matches").cast("bigint")
+    return searched.select(
+        "doc_id", (found > 0).alias("contaminated"), found.alias("n_matches"), "matches"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
