@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import urlparse
@@ -45,6 +45,33 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, and have Spark free at once the shuffle data that led to it.
+
+    Otherwise that stays on the executors' disks until a garbage collection happens to find it.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with changed_settings(df.sparkSession, cleanup):
+        # A DataFrame takes this setting as it is created.
+        return checkpoint(df.select("*"))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows with their ``row_count``, ``byte_count`` and any other aggregates."""
