@@ -44,6 +44,12 @@ def split_record(text: Column) -> Column:
     )
 
 
+def split_semicolons(line: Column, count: int) -> Column:
+    """At least the first ``count`` fields of a line, as far as it has them, still quoted."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_QUOTED}|[^;]*+);"))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ";", count + 1))
+
+
 def semicolon_field_count(line: Column) -> Column:
     """How many fields a line has, going by the semicolons outside quoted fields."""
     without_quoted = F.regexp_replace(line, rf"(?<![^;]){_QUOTED}", "")

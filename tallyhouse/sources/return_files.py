@@ -4,34 +4,31 @@ A path may name a file, a folder of files or a glob. A delivery too large for on
 a subfolder ``source_file=<name>`` of parts that each start with the header. A path that ends in
 ``.parquet`` is read as a table whose rows were split into fields earlier.
 
+A file's first line is skipped whatever it holds, and so are lines of only ASCII white space. Every
+other line gives a row: absent and empty fields are null, and those past the twelfth are ignored.
 Lines end in LF, CRLF or CR, unless ``line_end`` names the only one that counts.
 """
 
 import re
+from collections.abc import Iterator
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.schema import FIELDS, FILE_HEADER
+from tallyhouse.functions.columns import reused
+from tallyhouse.functions.frames import compute_once
+from tallyhouse.functions.records import split_semicolons, unquote_field
+from tallyhouse.functions.text import is_blank
+from tallyhouse.schema import FIELDS
 from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream, is_table
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import as_lookup, checkpoint
 
-# Short lines get nulls and surplus fields are ignored, so a malformed line still gives a row.
-_CSV_OPTIONS = {
-    "sep": ";",
-    "header": True,
-    "escape": '"',
-    # Left unset this is NUL, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": 100_000,
-}
-# Fields are bound by position. Under their header labels, Spark warns of a file that differs.
-_FIELD_OF_LABEL = dict(zip(FILE_HEADER.split(";"), FIELDS))
-_FILE_SCHEMA = ", ".join(f"{label} string" for label in _FIELD_OF_LABEL)
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def input_stem(path: str) -> str:
@@ -44,68 +41,101 @@ def read_returns(spark: SparkSession, path: str, line_end: str | None = None) ->
     """``source_file`` and the twelve fields as untouched text."""
     if is_table(path):
         return read_numbered_returns(spark, path).drop("return_id")
-    return _scan_csv(spark, spark.read, path, line_end).select("source_file", *FIELDS)
+    return _scan_returns(spark, spark.read, path, line_end).select("source_file", *FIELDS)
 
 
 def read_numbered_returns(spark: SparkSession, path: str) -> DataFrame:
     """The same rows with a ``return_id`` that counts them by file path and then by line."""
     if is_table(path):
         return spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(path)
-    numbered = _in_input_order(_scan_csv(spark, spark.read, path), "return_id")
+    numbered = _in_input_order(_scan_returns(spark, spark.read, path), "return_id")
     return numbered.select("return_id", "source_file", *FIELDS)
 
 
 def stream_returns(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The rows of ``read_returns`` as a stream, picking up files as they land in a folder."""
-    return _scan_csv(spark, file_stream(spark), path, line_end).select("source_file", *FIELDS)
+    return _scan_returns(spark, file_stream(spark), path, line_end).select("source_file", *FIELDS)
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``source_file`` and ``line_text`` for every line, headers included."""
-    return _scan_text(spark, path, line_end).select("source_file", "line_text")
+    return _scan_text(spark, spark.read, path, line_end).select("source_file", "line_text")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The same lines with a ``line_id`` that orders the lines of each file."""
-    numbered = _in_input_order(_scan_text(spark, path), "line_id")
+    numbered = _in_input_order(_scan_text(spark, spark.read, path), "line_id")
     return numbered.select("line_id", "source_file", "line_text")
 
 
-def _scan_csv(
+def returns_of_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``read_returns``, each with its ``line_id``, from a table of numbered lines."""
+    firsts = as_lookup(lines.groupBy("source_file").agg(F.min("line_id").alias("line_id")))
+    body = lines.join(firsts, "line_id", "left_anti")
+    return _with_fields(body).select("line_id", "source_file", *FIELDS)
+
+
+def _scan_text(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    line_end: str | None = None,
+) -> DataFrame:
+    if Folder(spark, path).glob("source_file=*"):
+        schema, name = "line_text string, source_file string", "coalesce(source_file, '')"
+    else:
+        schema, name = "line_text string", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    scan = reader.schema(schema).text(path, lineSep=line_end)
+    return scan.selectExpr(f"{name} AS source_file", "line_text", *(f"_metadata.{c}" for c in _SPLIT))
+
+
+def _scan_returns(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
     path: str,
     line_end: str | None = None,
 ) -> DataFrame:
-    scan = reader.csv(path, _schema(spark, path, _FILE_SCHEMA), lineSep=line_end, **_CSV_OPTIONS)
-    return _with_source_file(scan).withColumnsRenamed(_FIELD_OF_LABEL)
+    lines = _scan_text(spark, reader, path, line_end)
+    marked = lines.withColumn("opens_split", _differs_from_row_before(F.xxhash64(*_SPLIT)))
+    return _with_fields(marked.where("NOT opens_split OR file_block_start > 0"))
+
+
+def _differs_from_row_before(key: Column) -> Column:
+    """Whether a row is the first of its task, or has another bigint key than the row before.
+
+    Spark's text source does not number lines, and a window would shuffle each file to one task.
+    Only the key leaves the JVM.
+    """
 
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            keys = batch.to_numpy()
+            yield pa.array(np.append(keys[:1] != last, keys[1:] != keys[:-1]))
+            last = keys[-1]
 
-def _scan_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    reader = spark.read.schema(_schema(spark, path, "line_text string"))
-    return _with_source_file(reader.text(path, lineSep=line_end))
+    # No filter may be moved below this, as the result depends on the rows around.
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(key)
 
 
-def _schema(spark: SparkSession, path: str, columns: str) -> str:
-    in_parts = Folder(spark, path).glob("source_file=*")
-    return f"{columns}, source_file string" if in_parts else columns
+def _with_fields(lines: DataFrame) -> DataFrame:
+    fields = split_semicolons(F.col("line_text"), len(FIELDS))
+    split = compute_once(lines.where(~is_blank("line_text")), fields=fields)
+    return compute_once(split, **_unquoted_fields()).drop("fields", "line_text")
 
 
-def _with_source_file(scan: DataFrame) -> DataFrame:
-    if "source_file" in scan.columns:
-        return scan.withColumn("source_file", F.expr("coalesce(source_file, '')"))
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return scan.withColumn("source_file", file_name)
+@reused
+def _unquoted_fields() -> dict[str, Column]:
+    texts = (unquote_field(F.get("fields", place)) for place in range(len(FIELDS)))
+    return {name: F.nullif(text, F.lit("")) for name, text in zip(FIELDS, texts)}
 
 
 def _in_input_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, without sorting or shuffling them."""
-    split = ["file_path", "file_block_start"]
-    placed = scan.select("*", *(f"_metadata.{column}" for column in split))
     # A second scan could cut the files differently, if executors have come or gone meanwhile.
-    rows = checkpoint(placed.withColumn("row_no", F.monotonically_increasing_id()))
+    rows = checkpoint(scan.withColumn("row_no", F.monotonically_increasing_id()))
     # One row per input split: no more than Spark has already listed to plan the scan.
-    splits = rows.groupBy(*split).agg(F.count("*").alias("rows"), F.max("row_no").alias("last_no"))
-    shift = F.sum("rows").over(Window.orderBy(*split)) - F.col("last_no")
-    shifts = as_lookup(splits.select(*split, shift.alias("shift")))
-    return rows.join(shifts, split).withColumn(name, F.col("row_no") + F.col("shift"))
+    splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("row_no").alias("last_no"))
+    shift = F.sum("rows").over(Window.orderBy(*_SPLIT)) - F.col("last_no")
+    shifts = as_lookup(splits.select(*_SPLIT, shift.alias("shift")))
+    return rows.join(shifts, _SPLIT).withColumn(name, F.col("row_no") + F.col("shift"))
