@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.rounding import ROUNDING_MODES
 from tallyhouse.jobs.batch import run_analyst_job, run_batch_job
 from tallyhouse.jobs.current_returns import run_merge_job
-from tallyhouse.jobs.stream import run_consumer, run_ingest_job, run_producer, run_stream_job
+from tallyhouse.jobs.stream import (
+    run_consumer,
+    run_ingest_job,
+    run_producer,
+    run_relay_job,
+    run_stream_job,
+)
 from tallyhouse.jobs.strict import run_strict_job
 from tallyhouse.jobs.tables import load_dataset
 from tallyhouse.plans.catalog import QUERIES
@@ -23,6 +29,7 @@ JOBS = {
     "stream": run_stream_job,
     "publish": run_producer,
     "consume": run_consumer,
+    "relay": run_relay_job,
     "ingest": run_ingest_job,
     "merge": run_merge_job,
     "load": load_dataset,
@@ -33,12 +40,18 @@ _HELP = {
     "table_path": "a Parquet table of returns whose return_id rises from load to load",
     "registry_path": "the registry: JSON files of one page each, or a Parquet table of pages",
     "log_location": "the message log: a folder, or kafka://host:port",
+    "log_folder": "the folder of the message log",
     "output_dir": "the folder to write to",
     "output_path": "the folder to create",
     "data_dir": "the folder of the dataset's Parquet tables",
     "line_end": "the only line end of the input; by default LF, CRLF and CR all count",
     "stem": "the name that the report file carries",
     "rounding": "how to break ties in the fourth decimal",
+    "fallback": "the region that unknown ones count for; with '' they keep their names",
+    "precedence": "the three feeds, separated by commas, the most trusted first",
+    "max_votes_no": "more no votes than this make an outlier",
+    "min_voters_m": "fewer male voters than this make an outlier",
+    "max_contested": "more contested ballots than this make an outlier",
 }
 
 
@@ -84,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = function(spark or session_builder().getOrCreate(), **arguments)
-    except (FileExistsError, FileNotFoundError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     if result is not None and save:
         result.write.parquet(save)

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import sums
 from tallyhouse.functions.rounding import Rounding, half_up, unrounded
 from tallyhouse.operators.recovery import settle, tally
 from tallyhouse.operators.recovery_reports import both_reports, gate, gated_reports
-from tallyhouse.operators.regions import official_regions, repair_regions
+from tallyhouse.operators.regions import FALLBACK_REGION, official_regions, repair_regions
 from tallyhouse.operators.reports import regional_report
 from tallyhouse.operators.validation import FAULTS, classify, keep_clean
+from tallyhouse.schema import COUNTS
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.registry import read_registry_pages
 from tallyhouse.sources.report_files import (
@@ -41,11 +43,13 @@ def run_batch_job(
     output_dir: str,
     rounding: Rounding = half_up,
     line_end: str | None = None,
+    fallback: str | None = FALLBACK_REGION,
 ) -> DataFrame:
     """Turn delivered files into the regional reports, and return those that were written."""
     regions = official_regions(read_registry_pages(spark, registry_path))
     raw = read_returns(spark, input_path, line_end)
-    return publish_reports(raw, regions, output_dir, input_stem(input_path), rounding)
+    stem = input_stem(input_path)
+    return publish_reports(raw, regions, output_dir, stem, rounding, fallback=fallback)
 
 
 def run_analyst_job(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
@@ -54,9 +58,9 @@ def run_analyst_job(spark: SparkSession, input_path: str, output_dir: str) -> Da
     return publish_unrounded_reports(raw, output_dir, input_stem(input_path))
 
 
-def settle_returns(raw: DataFrame, *scope: str) -> DataFrame:
+def settle_returns(raw: DataFrame, *scope: str, wide_sums: bool = False) -> DataFrame:
     """Validate and repair the returns in a single scan, giving sums per region and outcome."""
-    return settle(checkpoint(tally(classify(raw), scope)), scope)
+    return settle(checkpoint(tally(classify(raw), scope, wide_sums)), scope)
 
 
 def publish_reports(
@@ -66,18 +70,22 @@ def publish_reports(
     stem: str,
     rounding: Rounding = half_up,
     kinds: Sequence[str] = REPORT_KINDS,
+    fallback: str | None = FALLBACK_REGION,
 ) -> DataFrame:
     """Write the clean report and, if the gate is open, the one with recovery; or just ``kinds``.
 
     A rerun replaces the files. If the gate has closed since, the earlier report with recovery
     is archived so that nobody takes it for current.
     """
-    settled = checkpoint(repair_regions(settle_returns(raw), regions))
+    repaired = repair_regions(settle_returns(raw), regions, fallback)
+    totals = repaired.groupBy("region", "status", "outcome").agg(*sums("row_count", *COUNTS))
+    # These are a few rows per line of the report. In one task, gate and reports need no shuffle.
+    settled = checkpoint(totals).coalesce(1)
     verdict = gate(settled, statuses=FAULTS).first()
     _log_losses(verdict)
 
     due = [kind for kind in kinds if kind == "clean" or verdict.gate_open]
-    reports = checkpoint(both_reports(settled, rounding=rounding).where(F.col("report").isin(due)))
+    reports = both_reports(settled, rounding=rounding).where(F.col("report").isin(due))
     for kind in kinds:
         name = report_file_name(kind, stem)
         if kind in due:

@@ -4,69 +4,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import trim_name
-from tallyhouse.operators.regions import official_regions, repair_regions
+from tallyhouse.operators.deliveries import Delivery, merged_marks, with_marks
+from tallyhouse.operators.regions import FALLBACK_REGION, official_regions, repair_regions
 from tallyhouse.operators.towns import latest_returns
 from tallyhouse.operators.validation import classify, has_status, keep_clean, keep_rejected
 from tallyhouse.schema import COUNTS_SCHEMA, NAMES_SCHEMA
 from tallyhouse.sources.datasets import TABLE_SCHEMAS
 from tallyhouse.sources.registry import read_registry_pages
-from tallyhouse.sources.tables import VersionedTable
+from tallyhouse.sources.tables import VersionedTable, readable_path
 from tallyhouse.workspace import as_lookup, checkpoint
 
-# Regions are hashed to this many partitions, and a load rewrites only those that it touches.
-_BUCKETS = 16
-
 
 class CurrentReturns:
-    """The tables ``current`` and ``set_aside`` in one folder.
+    """The tables ``current``, ``set_aside`` and ``merged_ids`` in one folder.
 
     A town's current return is its clean one with the largest ``return_id``. That does not depend
     on the order of the loads or on loading one twice, so a stopped load is simply run again.
+
+    A load stores only its own winners, as a layer, and reading resolves the layers. A new layer
+    absorbs those before it that are less than twice its size. So there are logarithmically many,
+    and a row is rewritten logarithmically often.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, regions: DataFrame):
-        self._regions = as_lookup(regions)
-        self._current = VersionedTable(
-            spark,
-            f"{folder}/current",
-            f"{NAMES_SCHEMA}, return_id bigint, {COUNTS_SCHEMA}, bucket int",
-        )
-        self._set_aside = VersionedTable(
-            spark, f"{folder}/set_aside", f"{TABLE_SCHEMAS['town_returns']}, status string"
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        regions: DataFrame,
+        fallback: str | None = FALLBACK_REGION,
+    ):
+        def table(name: str, schema: str) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{name}", schema)
+
+        self._regions, self._fallback = as_lookup(regions), fallback
+        self._current = table("current", f"{NAMES_SCHEMA}, return_id bigint, {COUNTS_SCHEMA}")
+        self._set_aside = table("set_aside", f"{TABLE_SCHEMAS['town_returns']}, status string")
+        self._merged_ids = table("merged_ids", "return_id bigint, known_digest bigint")
 
     def merge(self, raw: DataFrame) -> None:
-        """Insert the load's new towns, update its known ones and set its other rows aside."""
-        classified = classify(raw, extra_rules={"nameless": trim_name("town") == ""})
+        """Insert the load's new towns, update its known ones and set its other rows aside.
+
+        A load that gives a known ``return_id`` to other content is refused, and changes nothing.
+        """
+        classified = classify(with_marks(raw), extra_rules={"nameless": trim_name("town") == ""})
+        repaired = repair_regions(classified, self._regions, self._fallback)
         is_clean = has_status("clean")
-        bucket = F.pmod(F.hash("region"), F.lit(_BUCKETS))
-        repaired = repair_regions(classified, self._regions)
         load = checkpoint(repaired.withColumn("raw", F.when(~is_clean, F.col("raw"))))
+        marks = (mark.alias(name) for name, mark in merged_marks().items())
+        facts = load.agg(F.count_if(is_clean).alias("clean_rows"), *marks).first()
+        delivery = Delivery.from_facts(facts)
+        if self._current.version_of(delivery.name) is not None:
+            return
 
+        # Parquet's statistics let these scans skip the loads whose ids lie elsewhere.
+        in_range = F.col("return_id").between(delivery.first_id, delivery.last_id)
+        self._claim_ids(load, self._merged_ids.all_versions().where(in_range), delivery)
         rejected = keep_rejected(load, ["return_id", "source_file"])
-        self._set_aside.commit(rejected.join(self.set_aside(), "return_id", "left_anti"))
-
-        clean = keep_clean(load)
-        (buckets,) = clean.agg(F.collect_set(bucket)).first()
-        stored = self._current.latest_partitions()
-        touched = stored.where(F.col("bucket").isin(buckets)).drop("bucket")
-        merged = latest_returns(touched.union(clean.select(*touched.columns)))
-        self._current.commit(merged.withColumn("bucket", bucket), partition_by="bucket")
+        new = rejected.join(self.set_aside().where(in_range), "return_id", "left_anti")
+        self._set_aside.commit(new, label=delivery.name)
+        self._add_layer(keep_clean(load), facts.clean_rows, delivery)
 
     def read(self) -> DataFrame:
         """The current return of every town."""
-        return self._current.latest_partitions().drop("bucket")
+        versions = [version for version, _ in self._layers()]
+        stored = self._current.all_versions(versions)
+        return latest_returns(stored) if len(versions) > 1 else stored
 
     def set_aside(self) -> DataFrame:
         """The faulty and the 'nameless' rows of all loads as they came, each once."""
         return self._set_aside.all_versions()
 
+    def _claim_ids(self, load: DataFrame, known: DataFrame, delivery: Delivery) -> None:
+        claims = load.selectExpr("return_id", "bigint(digest) AS digest")
+        clash = claims.join(known, "return_id").where("digest <> known_digest").first()
+        if clash:
+            raise ValueError(
+                f"return_id {clash.return_id} was merged before with other content; "
+                "load all deliveries into one dataset, so that their ids continue"
+            )
+        self._merged_ids.commit(claims.toDF("return_id", "known_digest"), label=delivery.name)
+
+    def _layers(self) -> list[list[int]]:
+        """The version and the row count of each layer in use, the oldest and largest first."""
+        return self._current.note(self._current.newest()).get("layers", [])
+
+    def _add_layer(self, clean: DataFrame, row_count: int, delivery: Delivery) -> None:
+        layers, absorbed = self._layers(), []
+        while layers and layers[-1][1] < max(2 * row_count, 1):
+            version, rows = layers.pop()
+            absorbed.append(version)
+            row_count += rows
+        earlier = self._current.all_versions(absorbed)
+        with self._current.draft(label=delivery.name) as draft:
+            latest_returns(earlier.union(clean.select(*earlier.columns))).write.parquet(draft.path)
+            written = clean.sparkSession.read.schema(earlier.schema).parquet(draft.path).count()
+            draft.note["layers"] = [*layers, [draft.number, written]]
+
 
 def run_merge_job(
-    spark: SparkSession, table_path: str, registry_path: str, output_dir: str
+    spark: SparkSession,
+    table_path: str,
+    registry_path: str,
+    output_dir: str,
+    fallback: str | None = FALLBACK_REGION,
 ) -> DataFrame:
     """Merge a load of returns into the table of each town's current return."""
     regions = official_regions(read_registry_pages(spark, registry_path))
-    table = CurrentReturns(spark, output_dir, regions)
-    table.merge(spark.read.schema(TABLE_SCHEMAS["town_returns"]).parquet(table_path))
+    table = CurrentReturns(spark, output_dir, regions, fallback)
+    reader = spark.read.schema(TABLE_SCHEMAS["town_returns"])
+    table.merge(reader.parquet(readable_path(spark, table_path)))
     return table.read()

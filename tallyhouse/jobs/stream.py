@@ -1,24 +1,27 @@
 """The streaming jobs: publishing returns, reporting on the messages, and ingesting files.
 
 Producer and consumer share nothing but the log and the stored routes, so either can run alone.
+A delivery is known by its content and published once, so any of these jobs can simply be rerun.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.rounding import Rounding, half_up
+from tallyhouse.operators.deliveries import Delivery, merged_marks, with_marks
 from tallyhouse.operators.messages import encode
-from tallyhouse.operators.regions import official_regions, repair_regions
+from tallyhouse.operators.regions import FALLBACK_REGION, official_regions, repair_regions
 from tallyhouse.operators.reports import RATIOS, report
 from tallyhouse.operators.routing import ROUTE_SCHEMA, extend_routes, first_appearances
 from tallyhouse.operators.validation import trim_names
-from tallyhouse.sources.message_log import MessageLog, open_log
+from tallyhouse.sources.message_log import FolderLog, MessageLog, open_log
 from tallyhouse.sources.registry import read_registry_pages
 from tallyhouse.sources.report_files import STREAM_LAYOUT, report_file_name, write_report_file
 from tallyhouse.sources.return_files import input_stem, read_numbered_returns, stream_returns
 from tallyhouse.sources.tables import VersionedTable
-from tallyhouse.streaming.ingest import validated_returns
-from tallyhouse.streaming.totals import partition_totals
-from tallyhouse.workspace import as_lookup, checkpoint
+from tallyhouse.streaming.consumer import Consumer
+from tallyhouse.streaming.ingest import received_messages, validated_returns
+from tallyhouse.streaming.totals import Assignment, partition_totals
+from tallyhouse.workspace import Measured, as_lookup, measure
 
 
 def run_stream_job(
@@ -28,19 +31,25 @@ def run_stream_job(
     log_location: str,
     output_dir: str,
     rounding: Rounding = half_up,
+    fallback: str | None = FALLBACK_REGION,
 ) -> DataFrame:
     """Publish every return of the input, then consume the log and return the report per topic."""
-    run_producer(spark, input_path, registry_path, log_location, output_dir)
+    run_producer(spark, input_path, registry_path, log_location, output_dir, fallback)
     return run_consumer(spark, log_location, output_dir, input_stem(input_path), rounding)
 
 
 def run_producer(
-    spark: SparkSession, input_path: str, registry_path: str, log_location: str, output_dir: str
+    spark: SparkSession,
+    input_path: str,
+    registry_path: str,
+    log_location: str,
+    output_dir: str,
+    fallback: str | None = FALLBACK_REGION,
 ) -> DataFrame:
     """Publish every return of the input, dirty or not, and return the routes now stored."""
     regions = official_regions(read_registry_pages(spark, registry_path))
     raw = read_numbered_returns(spark, input_path)
-    return publish(raw, regions, open_log(log_location), output_dir)
+    return publish(raw, regions, open_log(log_location, output_dir), output_dir, fallback)
 
 
 def run_consumer(
@@ -52,10 +61,30 @@ def run_consumer(
 ) -> DataFrame:
     """Consume the partitions of the routes that the producer stored in ``output_dir``."""
     routes = route_table(spark, output_dir)
-    if not routes.versions():
+    if routes.newest() is None:
         raise FileNotFoundError(f"no producer has stored its routes in {output_dir}")
-    assigned = routes.latest()
-    return consume(open_log(log_location).subscribe(assigned), assigned, output_dir, stem, rounding)
+    messages = open_log(log_location, output_dir).subscribe(routes.latest())
+    return consume(messages, routes.latest, output_dir, stem, rounding)
+
+
+def run_relay_job(
+    spark: SparkSession,
+    input_path: str,
+    registry_path: str,
+    log_folder: str,
+    output_dir: str,
+    fallback: str | None = FALLBACK_REGION,
+) -> DataFrame:
+    """Publish one more delivery under gapless offsets, and return every message received so far."""
+    regions = official_regions(read_registry_pages(spark, registry_path))
+    log = FolderLog(log_folder, gapless=True)
+    publish(read_numbered_returns(spark, input_path), regions, log, output_dir, fallback)
+    return relay_consumer(spark, log, output_dir).drain()
+
+
+def relay_consumer(spark: SparkSession, log: FolderLog, output_dir: str) -> Consumer:
+    """The consumer of ``run_relay_job``, which may follow the log from before its first delivery."""
+    return received_messages(log.subscribe(route_table(spark, output_dir).latest()), output_dir)
 
 
 def run_ingest_job(
@@ -70,24 +99,47 @@ def route_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{output_dir}/routes", ROUTE_SCHEMA)
 
 
-def store_routes(raw: DataFrame, regions: DataFrame, output_dir: str) -> DataFrame:
-    """Add the routes that a load needs to the stored ones, which keep their numbers."""
+def store_routes(
+    raw: DataFrame, regions: DataFrame, output_dir: str, fallback: str | None = FALLBACK_REGION
+) -> DataFrame:
+    """Add the routes that a delivery needs to the stored ones, which keep their numbers."""
     table = route_table(raw.sparkSession, output_dir)
-    table.commit(extend_routes(table.latest(), first_appearances(trim_names(raw), regions)))
+    _add_routes(table, raw, regions, fallback)
+    return table.latest()
+
+
+def publish(
+    raw: DataFrame,
+    regions: DataFrame,
+    log: MessageLog,
+    output_dir: str,
+    fallback: str | None = FALLBACK_REGION,
+) -> DataFrame:
+    """Send each return to its region's topic and its province's partition; return the routes.
+
+    Routes and messages are each committed once under the delivery's name, the routes first.
+    """
+    known, table = as_lookup(regions), route_table(raw.sparkSession, output_dir)
+    routes = _add_routes(table, raw, known, fallback)
+    messages = encode(repair_regions(trim_names(raw), known, fallback), routes.lookup)
+    log.append(messages, Delivery.from_facts(routes.facts))
     return table.latest()
 
 
-def publish(raw: DataFrame, regions: DataFrame, log: MessageLog, output_dir: str) -> DataFrame:
-    """Send each return to its region's topic and its province's partition; return the routes."""
-    known = as_lookup(regions)
-    routes = store_routes(raw, known, output_dir)
-    log.append(encode(repair_regions(trim_names(raw), known), routes))
+def _add_routes(
+    table: VersionedTable, raw: DataFrame, regions: DataFrame, fallback: str | None
+) -> Measured:
+    """Store the extended routes. The same pass over the delivery finds its name."""
+    marks = merged_marks()
+    appearances = first_appearances(trim_names(with_marks(raw)), regions, fallback, **marks)
+    routes = measure(extend_routes(table.latest(), appearances, **marks), **marks)
+    table.commit(routes.rows.drop(*marks), label=Delivery.from_facts(routes.facts).name)
     return routes
 
 
 def consume(
     messages: DataFrame,
-    assigned: DataFrame,
+    assigned: Assignment,
     output_dir: str,
     stem: str,
     rounding: Rounding = half_up,
@@ -97,7 +149,8 @@ def consume(
     The totals and the checkpoint stay in ``output_dir``, so the next run reads only new messages.
     """
     totals = partition_totals(messages, assigned, output_dir).drain()
-    topics = checkpoint(report(totals, ["topic"], rounding=rounding))
+    # There is a row per partition, so one task can add them up without a shuffle.
+    topics = report(totals.coalesce(1), ["topic"], rounding=rounding)
     name = report_file_name("stream", stem)
     write_report_file(topics.withColumnRenamed("topic", "region"), output_dir, name, STREAM_LAYOUT)
     return topics.select("topic", "electors", "electors_m", "electors_f", *RATIOS)

@@ -1,8 +1,12 @@
 """Jobs that store tables for further analysis or for review. Each returns what it stored."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.consolidation import FEEDS, final_results, rows_set_aside
+from tallyhouse.operators.deliveries import Delivery
 from tallyhouse.operators.regions import repair_regions
 from tallyhouse.operators.reports import female_electors
 from tallyhouse.operators.sketches import TOWN_SKETCH_SCHEMA, merge_town_sketches, sketch_towns
@@ -17,9 +21,15 @@ from tallyhouse.workspace import as_lookup, checkpoint
 
 
 def load_dataset(spark: SparkSession, input_path: str, registry_path: str, data_dir: str) -> None:
-    """Store delivered files and registry pages as a dataset that the named queries can read."""
+    """Store delivered files and registry pages as a dataset that the named queries can read.
+
+    A delivery takes the place of the one before it, and its ``return_id`` values follow on from
+    those of all earlier ones. One that is loaded again gets the ids it had.
+    """
+    returns = read_numbered_returns(spark, input_path)
+    shift = _reserve_ids(VersionedTable(spark, f"{data_dir}/_loads"), Delivery.of(returns))
     tables = {
-        "town_returns": read_numbered_returns(spark, input_path),
+        "town_returns": returns.withColumn("return_id", F.col("return_id") + shift),
         "return_lines": read_numbered_lines(spark, input_path),
         "registry_pages": read_registry_pages(spark, registry_path),
     }
@@ -27,6 +37,25 @@ def load_dataset(spark: SparkSession, input_path: str, registry_path: str, data_
         replace_table(rows, data_dir, f"{name}.parquet")
 
 
+def _reserve_ids(loads: VersionedTable, delivery: Delivery) -> int:
+    """How many ids were given out before a delivery whose rows are numbered from 1."""
+    if loads.version_of(delivery.name) is None:
+        taken = loads.note(loads.newest()).get("last_id", 0)
+        with loads.draft(label=delivery.name) as draft:
+            draft.note.update(ids_before=taken, last_id=taken + delivery.last_id)
+    return loads.note(loads.version_of(delivery.name))["ids_before"]
+
+
+def store_final_results(
+    judged: DataFrame, records: DataFrame, output_dir: str, precedence: Sequence[str] = FEEDS
+) -> DataFrame:
+    """The table ``final_results`` of the judged feeds. Their other rows go to ``feed_rejects``."""
+    judged = checkpoint(judged)
+    results = final_results(judged, records, precedence)
+    replace_table(rows_set_aside(judged), output_dir, "feed_rejects", partition_by=["feed"])
+    return replace_table(results, output_dir, "final_results")
+
+
 def store_clean_returns(raw: DataFrame, regions: DataFrame, output_dir: str) -> DataFrame:
     """The table ``clean_returns``: typed, with repaired regions and a folder for each."""
     clean = repair_regions(keep_clean(classify(raw)), as_lookup(regions))

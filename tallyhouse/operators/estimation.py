@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import quotient, to_count, wide
 from tallyhouse.operators.ordering import running_totals
-from tallyhouse.operators.recovery import has_outcome, ratios_by_province, salvage
-from tallyhouse.operators.validation import RECOVERY_CANDIDATES, has_status
+from tallyhouse.operators.recovery import has_outcome, rejects_and_ratios, salvage
+from tallyhouse.operators.validation import has_status
 from tallyhouse.workspace import as_lookup, checkpoint
 
 
@@ -17,10 +17,10 @@ def lacks_vote_split() -> Column:
 
 def voters_from_turnout(classified: DataFrame) -> DataFrame:
     """For returns with an electorate but no votes, the voters at their province's turnout."""
-    salvaged = salvage(classified.where(has_status(*RECOVERY_CANDIDATES)))
-    silent = salvaged.where(has_outcome("no_votes") & (F.col("electors") > 0))
+    rejected, ratios = rejects_and_ratios(classified)
+    silent = salvage(rejected).where(has_outcome("no_votes") & (F.col("electors") > 0))
     estimate = to_count(F.col("electors") * F.col("turnout")).alias("estimated_voters")
-    with_turnout = silent.join(as_lookup(ratios_by_province(classified)), "province", "left")
+    with_turnout = silent.join(ratios, "province", "left")
     return with_turnout.select("return_id", "province", "electors", "turnout", estimate)
 
 

@@ -17,8 +17,11 @@ MISSING = "nan"
 
 
 def encode(returns: DataFrame, routes: DataFrame) -> DataFrame:
-    """One routed message per return, from trimmed names and counts that are still raw text."""
-    routed = returns.join(as_lookup(routes.select(*ROUTE_KEYS, *PARTITION_KEYS)), list(ROUTE_KEYS))
+    """One routed message per return, from trimmed names and counts that are still raw text.
+
+    To spare the returns a shuffle, pass the routes through ``as_lookup``.
+    """
+    routed = returns.join(routes.select(*ROUTE_KEYS, *PARTITION_KEYS), list(ROUTE_KEYS))
     filled = routed.withColumns({c: F.expr(f"IF({c} <> '', {c}, '{MISSING}')") for c in COUNTS})
     return compute_once(filled, payload=_payload()).select("return_id", *PARTITION_KEYS, "payload")
 
@@ -71,8 +74,37 @@ def accepted_messages(messages: DataFrame, assigned: DataFrame) -> DataFrame:
     return decoded.where("fault IS NULL").select(*MESSAGE_KEYS, "sent_at", *FIELDS)
 
 
-def rejected_messages(messages: DataFrame, assigned: DataFrame) -> DataFrame:
-    """All other messages, unchanged, with the ``reason``: 'unassigned' or their fault."""
+def judge(messages: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Decode every message, and add the ``reason`` to reject it: 'unassigned', its fault or null."""
     reason = F.when(F.col("is_assigned"), F.col("fault")).otherwise("unassigned")
-    judged = decode(mark_assigned(messages, assigned)).withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").select(*MESSAGE_KEYS, "sent_at", "reason", "payload")
+    return decode(mark_assigned(messages, assigned)).withColumn("reason", reason)
+
+
+def rejected_messages(messages: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The messages that are not accepted, unchanged, with the ``reason``."""
+    rejected = judge(messages, assigned).where("reason IS NOT NULL")
+    return rejected.select(*MESSAGE_KEYS, "sent_at", "reason", "payload")
+
+
+def repair_payloads(messages: DataFrame) -> DataFrame:
+    """Undo in each ``payload`` what senders commonly do to it. No figure is estimated.
+
+    Bytes that are not UTF-8 are read as Latin-1. Surplus fields are a town with unquoted commas,
+    unless one holds a digit and may be a count. A count written like ``12.0`` loses that ending.
+    """
+    as_utf8 = F.col("payload").cast("string")
+    text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode("payload", "ISO-8859-1"))
+    split = split_record(F.regexp_replace("text", r"\r\n\z", "\n"))
+    rows = compute_once(compute_once(messages, text=text), parts=F.transform(split, unquote_field))
+
+    surplus = F.array_size("parts") - len(FIELDS)
+    town = F.array_join(F.slice("parts", len(NAMES), F.greatest(surplus, F.lit(0)) + 1), ",")
+    counts = F.transform(
+        F.slice("parts", -len(COUNTS), len(COUNTS)), lambda cell: F.regexp_replace(cell, r"\.0\z", "")
+    )
+    fields = F.concat(F.slice("parts", 1, len(NAMES) - 1), F.array(town), counts)
+    fits = (surplus == 0) | ((surplus > 0) & ~town.rlike("[0-9]"))
+    record = join_record(F.get("mended", place) for place in range(len(FIELDS)))
+    payload = F.when(F.isnotnull("mended"), record).otherwise(F.col("text")).cast("binary")
+    repaired = compute_once(compute_once(rows, mended=F.when(fits, fields)), repaired=payload)
+    return repaired.withColumn("payload", F.col("repaired")).select(*messages.columns)

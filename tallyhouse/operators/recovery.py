@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of, first_match, reused, sums
 from tallyhouse.functions.frames import compute_once
-from tallyhouse.functions.numbers import salvage_digits, to_count, wide_sum
+from tallyhouse.functions.numbers import salvage_digits, to_count, wide, wide_sum
 from tallyhouse.operators.reports import sum_returns
 from tallyhouse.operators.validation import RECOVERY_CANDIDATES, has_status, keep_clean
 from tallyhouse.schema import BALLOTS, COUNTS, GUARDED_COUNTS, NONZERO_COUNTS
-from tallyhouse.workspace import as_lookup
+from tallyhouse.workspace import as_lookup, checkpoint
 
 # Each province ratio's part and whole.
 PROVINCE_RATIOS = {
@@ -43,7 +43,10 @@ def has_outcome(*outcomes: str) -> Column:
 
 def ratios_from_sums(clean_sums: DataFrame, keys: Sequence[str] = ("province",)) -> DataFrame:
     """Turnout and male shares from one row of summed clean returns per group."""
-    ratios = (F.try_divide(*operands).alias(name) for name, operands in PROVINCE_RATIOS.items())
+    ratios = (
+        F.try_divide(F.col(part).cast("double"), whole).alias(name)
+        for name, (part, whole) in PROVINCE_RATIOS.items()
+    )
     return clean_sums.select(*keys, F.col("row_count").alias("clean_rows"), *ratios)
 
 
@@ -52,6 +55,24 @@ def ratios_by_province(classified: DataFrame) -> DataFrame:
     return ratios_from_sums(sum_returns(keep_clean(classified), "province"))
 
 
+def rejects_and_ratios(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rejected returns, and ``ratios_by_province`` as a lookup, from a single scan.
+
+    One aggregate adds up the clean returns by province and lets each rejected one through.
+    """
+    is_clean = has_status("clean")
+    # The row number keeps identical rejects apart.
+    whole_row = F.struct(*classified.columns, F.monotonically_increasing_id().alias("row_no"))
+    keyed = classified.select(
+        F.when(is_clean, F.col("province")).alias("province"),
+        F.when(~is_clean, whole_row).alias("rejected"),
+        *COUNTS,
+    )
+    groups = checkpoint(sum_returns(keyed, "province", "rejected"))
+    rejected = groups.where("rejected IS NOT NULL").select("rejected.*").drop("row_no")
+    return rejected, as_lookup(ratios_from_sums(groups.where("rejected IS NULL")))
+
+
 def salvage(classified: DataFrame, male_voter_basis: str = "voters") -> DataFrame:
     """Repair what needs no other row, and give every row a provisional ``outcome``.
 
@@ -141,8 +162,9 @@ def _estimates() -> tuple[dict[str, Column], dict[str, Column]]:
         "electors_m_estimate": to_count(electors * F.col("male_elector_share")),
     }
     unmet = any_of(F.expr(f"{c}_estimated AND {c}_estimate IS NULL") for c in ESTIMATED_COUNTS)
+    # An estimated count is zero so far. Adding it gives the product the type of the sums.
     final = {
-        count: F.expr(f"IF({count}_estimated, {count}_estimate * row_count, {count})")
+        count: F.expr(f"IF({count}_estimated, ({count} + {count}_estimate) * row_count, {count})")
         for count in ESTIMATED_COUNTS
     }
     final["outcome"] = F.when(unmet, "no_ratio").otherwise(F.col("outcome"))
@@ -151,9 +173,9 @@ def _estimates() -> tuple[dict[str, Column], dict[str, Column]]:
 
 def attempt_recovery(classified: DataFrame, male_voter_basis: str = "voters") -> DataFrame:
     """Every rejected return with its final ``outcome`` and its counts after all repairs."""
-    rejected = salvage(classified.where(~has_status("clean")), male_voter_basis)
-    ratios = as_lookup(ratios_by_province(classified))
-    return apply_ratios(rejected.withColumn("row_count", F.lit(1)), ratios).drop("row_count")
+    rejected, ratios = rejects_and_ratios(classified)
+    salvaged = salvage(rejected, male_voter_basis).withColumn("row_count", F.lit(1))
+    return apply_ratios(salvaged, ratios).drop("row_count")
 
 
 def recover(classified: DataFrame, male_voter_basis: str = "voters") -> DataFrame:
@@ -161,15 +183,17 @@ def recover(classified: DataFrame, male_voter_basis: str = "voters") -> DataFram
     return attempt_recovery(classified, male_voter_basis).where(has_outcome("recovered"))
 
 
-def tally(classified: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def tally(classified: DataFrame, scope: Sequence[str] = (), wide_sums: bool = False) -> DataFrame:
     """Add up the returns as far as is possible before the province ratios are known.
 
     This is a plain aggregate, so it works on a stream. ``scope`` names columns that divide the
-    returns into inputs which must not affect one another.
+    returns into inputs which must not affect one another. ``wide_sums`` are decimals, which are
+    slower but cannot overflow.
     """
     counted = has_outcome(*COUNTED_OUTCOMES)
     # A lost row may hold any absurdity, which must not overflow a sum that nobody reads.
-    rows = salvage(classified).withColumns({c: F.when(counted, F.col(c)) for c in COUNTS})
+    summand = wide if wide_sums else F.col
+    rows = salvage(classified).withColumns({c: F.when(counted, summand(c)) for c in COUNTS})
     return sum_returns(rows, *scope, "region", "province", "status", "outcome", *_BASES)
 
 

@@ -26,13 +26,15 @@ def official_regions(pages: DataFrame, unlisted: Sequence[str] = UNLISTED_REGION
 
 
 def repair_regions(
-    rows: DataFrame, regions: DataFrame, fallback: str = FALLBACK_REGION
+    rows: DataFrame, regions: DataFrame, fallback: str | None = FALLBACK_REGION
 ) -> DataFrame:
     """Give every row of an unknown region to ``fallback``, and flag it as ``region_repaired``.
 
-    Reports sum first and repair the few sums. To repair a large table row by row without
-    shuffling it, pass the regions through ``as_lookup``.
+    Without a fallback, every name stays. Reports sum first and repair the few sums. To repair a
+    large table row by row without shuffling it, pass the regions through ``as_lookup``.
     """
+    if not fallback:
+        return rows.withColumn("region_repaired", F.lit(False))
     known = regions.selectExpr("region AS official_region")
     joined = rows.join(known, F.col("region") == F.col("official_region"), "left")
     repaired = {
@@ -92,15 +94,20 @@ def nearest_regions(
     )
 
 
-def votes_by_home_region(clean: DataFrame, regions: DataFrame, records: DataFrame) -> DataFrame:
-    """The votes of unknown regions, by the ``home_region`` that the registry gives their province.
+def votes_by_home_region(
+    clean: DataFrame, regions: DataFrame, records: DataFrame, fallback: str = FALLBACK_REGION
+) -> DataFrame:
+    """The votes that ``fallback`` takes, by the ``home_region`` the registry gives their province.
 
-    It is null for a province that the registry lists under several regions or under none.
+    Votes whose home is the fallback itself are where they belong, and are left out. The home is
+    null for a province that the registry lists, in any case, under several regions or under none.
     """
     votes = ("voters", "votes_yes", "votes_no")
-    areas = clean.groupBy("region", "province").agg(F.count("*").alias("row_count"), *sums(*votes))
+    areas = clean.groupBy("region", F.upper("province").alias("province"))
+    areas = areas.agg(F.count("*").alias("row_count"), *sums(*votes))
     only_region = F.when(F.min("region") == F.max("region"), F.min("region")).alias("home_region")
     listed = records.where("region <> '' AND province <> ''").select("region", "province")
     homes = listed.distinct().groupBy("province").agg(only_region)
     strays = areas.join(regions, "region", "left_anti").join(homes, "province", "left")
-    return strays.groupBy("home_region").agg(*sums("row_count", *votes))
+    misplaced = strays.where(~F.col("home_region").eqNullSafe(fallback))
+    return misplaced.groupBy("home_region").agg(*sums("row_count", *votes))

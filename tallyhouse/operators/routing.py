@@ -1,24 +1,35 @@
 """Routes for the message log: a topic for each region, and in it a partition for each province."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import sums
+from tallyhouse.functions.columns import aliased, sums
 from tallyhouse.functions.text import topic_name
-from tallyhouse.operators.regions import repair_regions
+from tallyhouse.operators.regions import FALLBACK_REGION, repair_regions
 
 ROUTE_KEYS = ("region", "province")
 ROUTE_SCHEMA = "region string, province string, topic string, partition_no int, row_count bigint"
 PARTITIONS_PER_TOPIC = 15
 
 
-def first_appearances(trimmed: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each official region's provinces, with their ``first_return_id`` and ``row_count``."""
-    spellings = trimmed.groupBy(*ROUTE_KEYS).agg(
-        F.min("return_id").alias("first_return_id"), F.count("*").alias("row_count")
-    )
-    provinces = repair_regions(spellings, regions).groupBy(*ROUTE_KEYS)
-    return provinces.agg(F.min("first_return_id").alias("first_return_id"), *sums("row_count"))
+def first_appearances(
+    trimmed: DataFrame,
+    regions: DataFrame,
+    fallback: str | None = FALLBACK_REGION,
+    **carried: Column,
+) -> DataFrame:
+    """Each repaired region's provinces, with their ``first_return_id`` and ``row_count``.
+
+    ``carried`` are further aggregates, each of which merges the column of its own name.
+    """
+    merged = _merged_columns(carried)
+    rows = trimmed.withColumns({"first_return_id": F.col("return_id"), "row_count": F.lit(1)})
+    spellings = rows.groupBy(*ROUTE_KEYS).agg(*merged)
+    return repair_regions(spellings, regions, fallback).groupBy(*ROUTE_KEYS).agg(*merged)
+
+
+def _merged_columns(carried: dict[str, Column]) -> list[Column]:
+    return [*aliased(**{"first_return_id": F.min("first_return_id"), **carried}), *sums("row_count")]
 
 
 def list_provinces(appearances: DataFrame, partitions: int = PARTITIONS_PER_TOPIC) -> DataFrame:
@@ -31,16 +42,12 @@ def list_provinces(appearances: DataFrame, partitions: int = PARTITIONS_PER_TOPI
     )
 
 
-def extend_routes(routes: DataFrame, appearances: DataFrame) -> DataFrame:
+def extend_routes(routes: DataFrame, appearances: DataFrame, **carried: Column) -> DataFrame:
     """Add a load to the routes. Known provinces keep their number and new ones get the next."""
     merged = (
         routes.unionByName(appearances, allowMissingColumns=True)
         .groupBy(*ROUTE_KEYS)
-        .agg(
-            F.max("partition_no").alias("known_no"),
-            F.min("first_return_id").alias("first_return_id"),
-            *sums("row_count"),
-        )
+        .agg(F.max("partition_no").alias("known_no"), *_merged_columns(carried))
     )
     # The window sees a row per province, not per return.
     order = Window.partitionBy("region").orderBy(F.asc_nulls_last("known_no"), "first_return_id")
@@ -49,4 +56,5 @@ def extend_routes(routes: DataFrame, appearances: DataFrame) -> DataFrame:
         topic_name("region").alias("topic"),
         (F.row_number().over(order) - 1).alias("partition_no"),
         "row_count",
+        *carried,
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import tables
-from tallyhouse.operators import regions, spelling, towns
+from tallyhouse.operators import consolidation, regions, spelling, towns
 from tallyhouse.operators.messages import accepted_messages
 from tallyhouse.plans import inputs
 from tallyhouse.sources.datasets import read_table
@@ -32,10 +32,13 @@ def nearest_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.nearest_regions(inputs.trimmed(spark, data_dir), inputs.regions(spark, data_dir))
 
 
-def misplaced_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def misplaced_votes(
+    spark: SparkSession, data_dir: str, fallback: str = regions.FALLBACK_REGION
+) -> DataFrame:
     """Show how many votes the fallback region takes from each region, going by the province."""
     clean, official = inputs.clean(spark, data_dir), inputs.regions(spark, data_dir)
-    return regions.votes_by_home_region(clean, official, inputs.registry_records(spark, data_dir))
+    records = inputs.registry_records(spark, data_dir)
+    return regions.votes_by_home_region(clean, official, records, fallback)
 
 
 def registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "return_messages")
     decoded = accepted_messages(messages, read_table(spark, data_dir, "topic_partitions"))
     return towns.compare_feeds(inputs.typed(spark, data_dir), decoded)
+
+
+def consolidate_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    precedence: str = ",".join(consolidation.FEEDS),
+) -> DataFrame:
+    """Store one final result per town out of all feeds, and show the towns that still lack one."""
+    feeds = ("town_returns", "return_lines", "return_messages", "topic_partitions")
+    judged = consolidation.judge_feeds(*(read_table(spark, data_dir, table) for table in feeds))
+    records, folder = inputs.registry_records(spark, data_dir), output_dir or new_folder(spark)
+    return tables.store_final_results(judged, records, folder, precedence.split(","))

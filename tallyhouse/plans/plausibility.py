@@ -2,14 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import anomalies, outliers
+from tallyhouse.operators import anomalies, margins, outliers
+from tallyhouse.operators.anomalies import LOWER_BOUNDS, UPPER_BOUNDS
+from tallyhouse.operators.regions import FALLBACK_REGION
 from tallyhouse.plans import inputs
 from tallyhouse.schema import NAMES
 
 
-def threshold_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_outliers(
+    spark: SparkSession,
+    data_dir: str,
+    max_votes_no: int = UPPER_BOUNDS["votes_no"],
+    min_voters_m: int = LOWER_BOUNDS["voters_m"],
+    max_contested: int = UPPER_BOUNDS["votes_contested"],
+) -> DataFrame:
     """Find huge no votes, hardly any male voters and many contested ballots."""
-    return anomalies.beyond_bounds(inputs.trimmed(spark, data_dir))
+    upper = {"votes_no": max_votes_no, "votes_contested": max_contested}
+    return anomalies.beyond_bounds(inputs.trimmed(spark, data_dir), upper, {"voters_m": min_voters_m})
+
+
+def outcome_margins(
+    spark: SparkSession,
+    data_dir: str,
+    max_votes_no: int = UPPER_BOUNDS["votes_no"],
+    min_voters_m: int = LOWER_BOUNDS["voters_m"],
+    max_contested: int = UPPER_BOUNDS["votes_contested"],
+    fallback: str | None = FALLBACK_REGION,
+) -> DataFrame:
+    """Say which side leads where, and whether rejected returns and outliers could overturn that."""
+    classified, regions = inputs.classified(spark, data_dir), inputs.regions(spark, data_dir)
+    upper = {"votes_no": max_votes_no, "votes_contested": max_contested}
+    lower = {"voters_m": min_voters_m}
+    return margins.margins_and_stakes(classified, regions, upper, lower, fallback)
 
 
 def impossible_clean_returns(spark: SparkSession, data_dir: str) -> DataFrame:

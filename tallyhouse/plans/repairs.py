@@ -31,7 +31,7 @@ def unrecoverable_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what cleaning loses, and decide whether a report with recovery is due."""
-    return recovery_reports.gate(settle_returns(inputs.raw(spark, data_dir)))
+    return recovery_reports.gate(settle_returns(inputs.raw(spark, data_dir), wide_sums=True))
 
 
 def recovery_impact(spark: SparkSession, data_dir: str) -> DataFrame:

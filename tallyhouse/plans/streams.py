@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import stream
 from tallyhouse.operators import routing
+from tallyhouse.operators.regions import FALLBACK_REGION
 from tallyhouse.plans import inputs
 from tallyhouse.schema import MESSAGE_KEYS, PARTITION_KEYS
 from tallyhouse.sources.datasets import stream_table, table_path
 from tallyhouse.sources.message_log import FolderLog
-from tallyhouse.streaming import ingest, reports, totals
+from tallyhouse.streaming import ingest, replay, reports, totals
 from tallyhouse.workspace import new_folder
 
 
@@ -84,6 +85,18 @@ def stream_dead_letters(
     return letters.selectExpr(*MESSAGE_KEYS, "reason", "hex(payload) AS payload_hex")
 
 
+def replay_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fallback: str | None = FALLBACK_REGION,
+) -> DataFrame:
+    """Repair the messages that were lost to faults of transport, and publish them again."""
+    messages, assigned = inputs.subscription(spark, data_dir)
+    folder = output_dir or new_folder(spark)
+    return replay.replayed_letters(messages, assigned, folder, fallback).drain()
+
+
 def stream_deduplicated_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

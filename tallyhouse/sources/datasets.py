@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schema import RAW_SCHEMA
+from tallyhouse.sources.tables import readable_path
 
 TABLE_SCHEMAS = {
     "town_returns": f"return_id bigint, source_file string, {RAW_SCHEMA}",
@@ -31,7 +32,8 @@ def is_table(path: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the dataset under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    path = readable_path(spark, table_path(data_dir, table))
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 ARCHIVE = "_superseded"
+_INCOMING = "_incoming-"
 
 
 class Folder:
@@ -31,6 +32,24 @@ class Folder:
         """Whether the entry exists."""
         return self._fs.exists(self._locate(name))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._locate(""))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or ``None`` without one."""
+        if not self.has(name):
+            return None
+        with closing(self._fs.open(self._locate(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file in place in one step."""
+        with self.staging() as staged:
+            with closing(self._fs.create(self._locate(staged))) as stream:
+                stream.write(bytearray(text.encode()))
+            self.replace_file(staged, name)
+
     def glob(self, pattern: str) -> list[str]:
         """The entries that match a glob, which may span several levels."""
         levels = pattern.count("/") + 1
@@ -54,10 +73,24 @@ class Folder:
             log.info("kept the earlier %s as %s", name, self.child(archived))
 
     def replace_folder(self, source: str, target: str) -> None:
-        """Rename a folder, archiving any earlier folder of that name."""
-        self.archive(target)
+        """Rename a folder, archiving any earlier folder of that name.
+
+        Folders cannot be swapped in one step. So the new one first takes a name under which
+        ``stand_in`` finds it, and the next replacement completes what a crash has left.
+        """
+        if interrupted := self.stand_in(target):
+            self.move(interrupted, target)
+        if self.has(target):
+            self.archive(_INCOMING + target)
+            self.move(source, _INCOMING + target)
+            self.archive(target)
+            source = _INCOMING + target
         self.move(source, target)
 
+    def stand_in(self, name: str) -> str | None:
+        """The folder that was about to take a name which is now vacant, if there is one."""
+        return _INCOMING + name if not self.has(name) and self.has(_INCOMING + name) else None
+
     def replace_file(self, source: str, target: str) -> None:
         """Rename a file, taking the place of any earlier file of that name in one step."""
         if not self.has(target):

@@ -1,69 +1,117 @@
 """The message log between producer and consumer: a folder of Parquet files, or Kafka.
 
 Both take rows of ``return_id``, ``topic``, ``partition_no`` and ``payload``, and give them back
-with a ``msg_offset`` and a ``sent_at``.
+with a ``sent_at`` and a ``msg_offset``. Offsets follow the order of the deliveries, and within one
+the ``return_id``. A delivery that the log has already taken is not appended again.
 """
 
 import json
 from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.deliveries import Delivery
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.schema import PARTITION_KEYS
-from tallyhouse.sources.datasets import TABLE_SCHEMAS, file_stream
+from tallyhouse.sources.datasets import file_stream
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.tables import VersionedTable, empty_table
+from tallyhouse.workspace import as_lookup
 
 KAFKA_PREFIX = "kafka://"
-_SCHEMA = f"return_id bigint, {TABLE_SCHEMAS['return_messages']}"
+KAFKA_BATCH_MESSAGES = 2_000_000_000
+# The folders' columns come last and in order, which a stream that starts on no files relies on.
+_SCHEMA = (
+    "return_id bigint, msg_offset bigint, sent_at timestamp, payload binary, "
+    "version int, topic string, partition_no int"
+)
+_ENDS_SCHEMA = "topic string, partition_no int, next_offset bigint"
 
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log laid out as ``topic=<name>/partition_no=<n>/`` on shared storage."""
+    """A log laid out as ``version=<delivery>/topic=<name>/partition_no=<n>/`` on shared storage.
 
-    path: str
+    A delivery appears whole, by one rename. With ``gapless``, each partition's offsets count from
+    0 without gaps, which costs a sort of the delivery. One log must keep to one of the two ways.
+    """
 
-    def append(self, messages: DataFrame) -> None:
-        """Add messages behind the earlier ones, with offsets in ``return_id`` order."""
-        offset = F.col("return_id") + self._offset_shift(messages)
-        stamped = messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()})
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        writer = stamped.hint("rebalance", *PARTITION_KEYS).write
-        writer.mode("append").partitionBy(*PARTITION_KEYS).parquet(self.path)
+    path: str
+    gapless: bool = False
+
+    def append(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
+        """Add a delivery behind the earlier ones. By default it is named after its content."""
+        delivery = delivery or Delivery.of(messages)
+        if self.gapless:
+            self.append_numbered(messages, delivery.name, ["return_id"])
+        else:
+            _append_shifted(self._table(messages.sparkSession), messages, delivery, self._write)
+
+    def append_numbered(self, messages: DataFrame, name: str, order: Sequence[str]) -> None:
+        """Add the delivery ``name``, continuing each partition's offsets in a unique ``order``."""
+        spark, keys = messages.sparkSession, list(PARTITION_KEYS)
+        table = self._table(spark)
+        if table.version_of(name) is not None:
+            return
+        ends = empty_table(spark, _ENDS_SCHEMA)
+        if (newest := table.newest()) is not None:
+            ends = as_lookup(spark.read.schema(_ENDS_SCHEMA).parquet(f"{table.path_of(newest)}/_ends"))
+        counted = running_totals(messages.withColumn("one", F.lit(1)), keys, order, ["one"])
+        numbered = counted.join(ends, keys, "left").fillna(0, ["next_offset"])
+        offset = F.expr("next_offset + one_before AS msg_offset")
+        new_ends = numbered.select(*keys, F.expr("next_offset + one_total"))
+        with table.draft(label=name) as draft:
+            self._write(numbered.select(*messages.columns, offset), draft.path)
+            all_ends = ends.union(new_ends).groupBy(keys).agg(F.max("next_offset").alias("next_offset"))
+            all_ends.write.parquet(f"{draft.path}/_ends")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return spark.read.schema(_SCHEMA).parquet(self.path).fillna("", ["topic"])
+        return self._table(spark).all_versions().drop("version").fillna("", ["topic"])
 
     def subscribe(self, assigned: DataFrame) -> DataFrame:
-        """A stream from the first message on. It covers unassigned partitions as well."""
+        """A stream of every partition from its first message on, later ones included."""
+        Folder(assigned.sparkSession, self.path).create()
         reader = file_stream(assigned.sparkSession).schema(_SCHEMA)
-        return reader.parquet(self.path).fillna("", ["topic"])
+        return reader.parquet(self.path).drop("version").fillna("", ["topic"])
 
-    def _offset_shift(self, messages: DataFrame) -> int:
-        spark = messages.sparkSession
-        if not Folder(spark, self.path).glob("topic=*"):
-            return 0
-        (last_offset,) = self.read(spark).agg(F.max("msg_offset")).first()
-        (first_id,) = messages.agg(F.min("return_id")).first()
-        return last_offset + 1 - (first_id or 0)
+    def _table(self, spark: SparkSession) -> VersionedTable:
+        return VersionedTable(spark, self.path, _SCHEMA)
+
+    @staticmethod
+    def _write(numbered: DataFrame, path: str) -> None:
+        stamped = numbered.withColumn("sent_at", F.current_timestamp())
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        stamped.hint("rebalance", *PARTITION_KEYS).write.partitionBy(*PARTITION_KEYS).parquet(path)
 
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """A log on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path."""
+    """A log on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path.
+
+    Many tasks write to one partition, so the brokers' offsets do not follow the input. Each record
+    therefore carries its ``msg_offset`` as its key. The folder ``ledger`` remembers the deliveries.
+    One that is cut short is sent again in full, under the same keys.
+    """
 
     servers: str
+    ledger: str
+
+    def append(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
+        """Send a delivery to its partitions. By default it is named after its content."""
+        ledger = VersionedTable(messages.sparkSession, self.ledger)
+        delivery = delivery or Delivery.of(messages)
+        _append_shifted(ledger, messages, delivery, lambda rows, _: self.send(self.to_records(rows)))
 
-    def append(self, messages: DataFrame) -> None:
-        """Send messages to their partitions; the brokers assign offsets and timestamps."""
-        writer = self.to_records(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+    def send(self, records: DataFrame) -> None:
+        """Hand records to the connector."""
+        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
     def subscribe(self, assigned: DataFrame) -> DataFrame:
-        """A stream of the assigned partitions from their first message on."""
+        """A stream of the assigned partitions. A restart reads new ones from their first message."""
         reader = assigned.sparkSession.readStream.format("kafka")
         return self.from_records(reader.options(**self.consumer_options(assigned)).load())
 
@@ -76,30 +124,51 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "assign": json.dumps(partitions),
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(KAFKA_BATCH_MESSAGES),
         }
 
     @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
+    def to_records(numbered: DataFrame) -> DataFrame:
         """Messages under the connector's column names."""
-        return messages.selectExpr("topic", "partition_no AS partition", "payload AS value")
+        return numbered.selectExpr(
+            "topic",
+            "partition_no AS partition",
+            "binary(string(msg_offset)) AS key",
+            "payload AS value",
+        )
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
-        """The connector's records under the log's column names."""
+        """The connector's records as messages. One without our key keeps the brokers' offset."""
         return records.selectExpr(
             "topic",
             "partition AS partition_no",
-            "offset AS msg_offset",
+            "coalesce(try_cast(string(key) AS BIGINT), offset) AS msg_offset",
             "timestamp AS sent_at",
             "value AS payload",
         )
 
 
+def _append_shifted(
+    table: VersionedTable,
+    messages: DataFrame,
+    delivery: Delivery,
+    write: Callable[[DataFrame, str], None],
+) -> None:
+    """Write a new delivery with its ids, moved behind the last offset so far, as its offsets."""
+    if table.version_of(delivery.name) is None:
+        newest = table.newest()
+        shift = 0 if newest is None else table.note(newest)["last_offset"] + 1 - delivery.first_id
+        with table.draft(label=delivery.name) as draft:
+            write(messages.withColumn("msg_offset", F.col("return_id") + shift), draft.path)
+            draft.note["last_offset"] = delivery.last_id + shift
+
+
 MessageLog = FolderLog | KafkaLog
 
 
-def open_log(location: str) -> MessageLog:
-    """The log at a folder path, or at ``kafka://host:port[,host:port...]``."""
+def open_log(location: str, output_dir: str) -> MessageLog:
+    """The log at a folder path, or at ``kafka://host:port[,...]`` with a ledger in ``output_dir``."""
     if location.startswith(KAFKA_PREFIX):
-        return KafkaLog(location.removeprefix(KAFKA_PREFIX))
+        return KafkaLog(location.removeprefix(KAFKA_PREFIX), f"{output_dir}/sent")
     return FolderLog(location)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.frames import compute_once
@@ -32,15 +32,25 @@ def read_registry_pages(spark: SparkSession, path: str) -> DataFrame:
 def with_records(pages: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataFrame:
     """Add each page's ``records``, narrowed to ``keys``.
 
-    They are null for a page that is cut off, is not JSON or is an error without a result.
+    They are null for a page that is cut off, is not JSON or is an error without a result. An
+    element of the list that is no object becomes a null record, and the others stay.
     """
-    record = ", ".join(f"{key}: string" for key in keys)
-    page = f"struct<result: struct<records: array<struct<{record}>>>>"
+    record = f"struct<{', '.join(f'{key}: string' for key in keys)}>"
+    # One element of another type fails the typed reading. Only such pages are read a second time.
+    loosely = _records_as("variant").try_cast(f"array<{record}>")
+    return compute_once(pages, records=F.coalesce(_records_as(record), loosely))
+
+
+def _records_as(element: str) -> Column:
+    page = f"struct<result: struct<records: array<{element}>>>"
     # from_json stops after the first value and would miss trailing junk. Inside an envelope,
     # the parser has to get through the whole body to reach the closing flag.
     envelope = F.concat(F.lit('{"pages": ['), "body", F.lit('], "closed": true}'))
     schema = f"pages array<{page}>, closed boolean, corrupt string"
-    parsed = compute_once(pages, parsed=F.from_json(envelope, schema, _STRICT_JSON))
-    intact = F.expr("parsed.closed AND parsed.corrupt IS NULL AND size(parsed.pages) = 1")
-    records = F.when(intact, F.expr("parsed.pages[0].result.records"))
-    return parsed.withColumn("records", records).drop("parsed")
+
+    def if_intact(parsed: Column) -> Column:
+        intact = parsed["closed"] & F.isnull(parsed["corrupt"]) & (F.size(parsed["pages"]) == 1)
+        return F.when(intact, parsed["pages"][0]["result"]["records"])
+
+    # As the argument of a function, the body is parsed once for all four uses.
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), if_intact)[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rounding import DECIMALS
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.tables import VersionedTable, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,7 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_INDEX_SCHEMA = "source_file string, report string, version int"
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,22 @@ class Layout:
         types = dict(report.dtypes)
 
         def printed(name: str) -> Column:
-            fixed = self.fixed_decimals and types[name] == "double"
-            return F.col(name).cast(f"decimal(38, {DECIMALS})") if fixed else F.col(name)
+            if types[name] != "double":
+                return F.col(name)
+            fixed = F.col(name).cast(f"decimal(38, {DECIMALS})")
+            return fixed if self.fixed_decimals else _all_digits(F.col(name))
 
         return [printed(name).cast("string").alias(label) for name, label in self.labels.items()]
 
 
+def _all_digits(ratio: Column) -> Column:
+    """The shortest text that identifies a ratio of two counts, without an exponent."""
+    small, large = (ratio.cast(f"decimal(38, {scale})") for scale in (37, 18))
+    # Under ANSI rules, which try_cast always follows, a decimal is never written with an exponent.
+    padded = F.when(F.abs(ratio) < 1, small.try_cast("string")).otherwise(large.try_cast("string"))
+    return F.regexp_replace(padded, r"(?<=[0-9])0+\z", "")
+
+
 # The column labels that readers of the published files expect.
 BATCH_LAYOUT = Layout(
     {
@@ -106,11 +118,11 @@ def write_report_folder(report: DataFrame, path: str, layout: Layout = STRICT_LA
 
 
 def write_reports_per_file(reports: DataFrame, inputs: DataFrame, output_dir: str) -> None:
-    """Write each report as one CSV file in ``reports/source_file=<name>/report=<kind>/``.
+    """Write each report as one CSV file in ``reports/version=N/source_file=<name>/report=<kind>/``.
 
-    ``inputs`` holds the ``source_file`` values of this run. Each gets a clean report, if only a
-    header, and its whole folder is replaced, so a report that is no longer due disappears. The
-    folders of other files stay as they are.
+    ``inputs`` holds the ``source_file`` values of this run, and each gets a clean report, if only a
+    header. One rename commits the run, however many files it has, together with the table that
+    ``current_reports`` reads.
     """
     spark, keys = reports.sparkSession, ["source_file", "report"]
     due = reports.select(*keys).union(inputs.select("source_file", F.lit("clean"))).distinct()
@@ -120,13 +132,22 @@ def write_reports_per_file(reports: DataFrame, inputs: DataFrame, output_dir: st
     grouped = body.union(headers).repartition(spark.sparkContext.defaultParallelism, *keys)
     lines = grouped.sortWithinPartitions(*keys, "is_body", BATCH_LAYOUT.labels["region"])
 
-    folder = Folder(spark, output_dir)
-    with folder.staging() as staged:
-        lines.drop("is_body").write.partitionBy(*keys).csv(folder.child(staged), **_CSV_OPTIONS)
-        if not folder.has("reports"):
-            folder.move(staged, "reports")
-        for written in folder.glob(f"{staged}/source_file=*"):
-            folder.replace_folder(written, f"reports/{written.partition('/')[2]}")
+    others = current_reports(spark, output_dir).join(due, "source_file", "left_anti")
+    with VersionedTable(spark, f"{output_dir}/reports").draft() as draft:
+        lines.drop("is_body").write.partitionBy(*keys).csv(draft.path, **_CSV_OPTIONS)
+        index = others.union(due.withColumn("version", F.lit(draft.number)))
+        index.write.parquet(f"{draft.path}/_current")
+
+
+def current_reports(spark: SparkSession, output_dir: str) -> DataFrame:
+    """For each ``source_file`` and ``report`` that is due, the ``version`` that holds it.
+
+    A file's reports are those of the last run that covered it, so one that is no longer due is gone.
+    """
+    runs = VersionedTable(spark, f"{output_dir}/reports")
+    if (newest := runs.newest()) is None:
+        return empty_table(spark, _INDEX_SCHEMA)
+    return spark.read.schema(_INDEX_SCHEMA).parquet(f"{runs.path_of(newest)}/_current")
 
 
 def read_report_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

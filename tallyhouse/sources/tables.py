@@ -1,12 +1,19 @@
 """Parquet tables that are written aside and renamed into place, so no reader sees half a write."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import Folder
 
+_NEWEST = "_newest"
+_NOTE = "_note.json"
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows. The limit lets Catalyst see that, and drop the joins and unions it is part of."""
@@ -30,57 +37,99 @@ def replace_table(
     return stored.fillna("", list(partition_by)).select(*rows.columns)
 
 
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where to read a table of ``replace_table``, even if a crash interrupted its replacement."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    folder = Folder(spark, parent or ".")
+    standing_in = folder.stand_in(name)
+    return folder.child(standing_in) if standing_in else path
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A version in the making: where to write its files, and a small ``note`` to keep with them."""
+
+    number: int
+    path: str
+    note: dict
+
+
 class VersionedTable:
     """A folder of ``version=N`` subfolders, each committed by one rename.
 
-    It has one writer at a time. Superseded versions are left to the storage's retention policy.
+    It has one writer at a time. Small pointer files, written just before the rename, lead to the
+    newest version and to labelled ones, so that no operation lists the history. Superseded versions
+    are left to the storage's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str = ""):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def versions(self) -> list[int]:
-        """The committed version numbers, oldest first."""
-        return sorted(map(_version_of, self._folder.glob("version=*")))
-
-    def commit(
-        self, rows: DataFrame, version: int | None = None, partition_by: str | None = None
-    ) -> None:
+    def newest(self) -> int | None:
+        """The highest committed version, if there is one."""
+        try:
+            candidates = json.loads(self._folder.read_text(_NEWEST) or "[]")
+        except Py4JJavaError:
+            # On some storage a reader can catch the pointer while it is being replaced.
+            candidates = []
+        if not candidates:
+            candidates = [int(name.partition("=")[2]) for name in self._folder.glob("version=*")]
+        return max(filter(self._has, candidates), default=None)
+
+    def version_of(self, label: str) -> int | None:
+        """The version that was committed under a label, if any."""
+        version = json.loads(self._folder.read_text(f"_labels/{label}") or "null")
+        return version if self.note(version).get("label") == label else None
+
+    def note(self, version: int | None) -> dict:
+        """What was noted with a version; nothing if there is no such version."""
+        return json.loads(self._folder.read_text(f"version={version}/{_NOTE}") or "{}")
+
+    def path_of(self, version: int) -> str:
+        """The folder of a version."""
+        return self._folder.child(f"version={version}")
+
+    @contextmanager
+    def draft(self, version: int | None = None, label: str | None = None) -> Iterator[Draft]:
+        """Commit what the block writes as the given or the next version, unless the block fails."""
+        newest = self.newest()
+        if version is None:
+            version = 0 if newest is None else newest + 1
+        with self._folder.staging() as staged:
+            draft = Draft(version, self._folder.child(staged), {"label": label} if label else {})
+            yield draft
+            if draft.note:
+                self._folder.write_text(f"{staged}/{_NOTE}", json.dumps(draft.note))
+            if label:
+                self._folder.write_text(f"_labels/{label}", json.dumps(version))
+            self._folder.write_text(_NEWEST, json.dumps([version, newest]))
+            self._folder.move(staged, f"version={version}")
+
+    def commit(self, rows: DataFrame, version: int | None = None, label: str | None = None) -> None:
         """Store ``rows`` as the next version.
 
-        A given ``version`` is written only once, which makes a replayed micro-batch harmless.
+        A given ``version`` or ``label`` is written only once, which makes a replay harmless.
         """
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        name = f"version={version}"
-        if not self._folder.has(name):
-            with self._folder.staging() as staged:
-                rows.write.parquet(self._folder.child(staged), partitionBy=partition_by)
-                self._folder.move(staged, name)
+        if not self._has(self.version_of(label) if label else version):
+            with self.draft(version, label) as draft:
+                rows.write.parquet(draft.path)
 
     def latest(self) -> DataFrame:
         """The table whose versions replace one another: the rows of the newest."""
-        return self._read([f"version={version}" for version in self.versions()[-1:]])
-
-    def latest_partitions(self) -> DataFrame:
-        """The table whose versions replace the partitions they hold: the newest copy of each."""
-        copies = sorted(self._folder.glob("version=*/*=*"), key=_version_of)
-        newest = {copy.partition("/")[2]: copy for copy in copies}
-        return self._read(list(newest.values()))
-
-    def all_versions(self, among: range | None = None) -> DataFrame:
-        """The table whose versions add up: the rows of all, or of those in a range."""
-        versions = [version for version in self.versions() if among is None or version in among]
-        return self._read([f"version={version}" for version in versions])
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+        return self.all_versions([self.newest()])
+
+    def all_versions(self, among: Iterable[int | None] | None = None) -> DataFrame:
+        """The table whose versions add up: the rows of all, or of some of them."""
+        if among is None:
+            paths = [] if self.newest() is None else [self._folder.path]
+        else:
+            paths = [self.path_of(version) for version in among if self._has(version)]
+        if not paths:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._folder.child, names)).drop("version")
-
+        return reader.parquet(*paths).drop("version")
 
-def _version_of(name: str) -> int:
-    return int(name.partition("/")[0].removeprefix("version="))
+    def _has(self, version: int | None) -> bool:
+        return version is not None and self._folder.has(f"version={version}")

@@ -1,15 +1,14 @@
 """A prepared streaming query, and the ways in which one can store its result."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.sources.tables import VersionedTable, empty_table
-from tallyhouse.workspace import checkpoint
+from tallyhouse.workspace import changed_settings, checkpoint
 
 # Every state store writes files in every micro-batch, and a few thousand sums need few stores.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -24,11 +23,29 @@ LARGE_STATE = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Following:
+    """The running queries of a consumer, each feeding the next."""
+
+    queries: tuple[StreamingQuery, ...]
+
+    def catch_up(self) -> None:
+        """Wait until all that has arrived is consumed. Raises the error of a query that failed."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop consuming."""
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A streaming query that is ready to start, with the Spark ``settings`` that it alone needs.
 
-    ``result()`` reads what it has stored so far.
+    ``result()`` reads what it has stored so far. A ``feeder`` writes the files that this one reads,
+    and runs along with it.
     """
 
     spark: SparkSession
@@ -36,36 +53,30 @@ class Consumer:
     folder: str
     result: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
+    feeder: "Consumer | None" = None
 
     def drain(self) -> DataFrame:
         """Consume all that has arrived, stop, and return the result."""
+        if self.feeder:
+            self.feeder.drain()
         self._start(availableNow=True).awaitTermination()
         return self.result()
 
-    def follow(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep consuming in the background until the returned query is stopped."""
-        return self._start(processingTime=interval)
+    def follow(self, interval: str = "1 minute") -> Following:
+        """Keep consuming in the background until stopped."""
+        feeding = self.feeder.follow(interval).queries if self.feeder else ()
+        return Following((*feeding, self._start(processingTime=interval)))
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         writer = self.writer.trigger(**trigger)
         # A query takes its own copy of the session's settings as it starts.
-        with _STARTING, _changed_settings(self.spark, self.settings):
+        with _STARTING, changed_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/_checkpoint")
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def in_batch_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Move a micro-batch out of the stream's own session, which has no adaptive execution."""
+    return empty_table(spark, batch.schema).union(batch)
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> Consumer:
@@ -84,17 +95,15 @@ def keep_current(
 ) -> Consumer:
     """After each micro-batch, store ``finish`` of a running aggregate as a version of a table."""
     spark = aggregate.sparkSession
-    nothing = empty_table(spark, aggregate.schema)
-    before_any_input = finish(nothing)
+    before_any_input = finish(empty_table(spark, aggregate.schema))
     table = VersionedTable(spark, f"{folder}/{name}", before_any_input.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # Spark saves the state only as it is read, so even a replayed batch is read in full.
-        # The union moves it out of the stream's session, which has no adaptive execution.
-        table.commit(finish(checkpoint(nothing.union(batch))), batch_id)
+        table.commit(finish(checkpoint(in_batch_session(spark, batch))), batch_id)
 
     def result() -> DataFrame:
-        return table.latest() if table.versions() else before_any_input
+        return before_any_input if table.newest() is None else table.latest()
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(store)
     return Consumer(spark, writer, folder, result, settings or {})

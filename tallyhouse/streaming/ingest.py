@@ -1,12 +1,16 @@
 """Turning arriving files and messages into tables, with the rejects kept beside them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import sums
 from tallyhouse.functions.numbers import parse_integer
-from tallyhouse.operators.messages import accepted_messages, rejected_messages
+from tallyhouse.operators.messages import accepted_messages, decode, rejected_messages
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.validation import classify, has_status, keep_clean, keep_rejected
+from tallyhouse.schema import MESSAGE_KEYS, PARTITION_KEYS
 from tallyhouse.sources.tables import VersionedTable
 from tallyhouse.streaming.consumer import Consumer, append_rows
 from tallyhouse.workspace import cached
@@ -22,6 +26,25 @@ def dead_letters(messages: DataFrame, assigned: DataFrame, folder: str) -> Consu
     return append_rows(rejected_messages(messages, assigned), folder, "dead_letters")
 
 
+def received_messages(messages: DataFrame, folder: str) -> Consumer:
+    """Append a receipt for every message, accepted or not, to the table ``received``.
+
+    The result adds the partition's ``running_voters``. They are summed on reading, since a large
+    delivery may arrive over several micro-batches in any order.
+    """
+    receipt = ["return_id", *MESSAGE_KEYS]
+    receipts = decode(messages).selectExpr(
+        *receipt, "fault IS NULL AS accepted", "IF(fault IS NULL, voters, 0) AS voters"
+    )
+    consumer = append_rows(receipts, folder, "received")
+
+    def with_running_voters() -> DataFrame:
+        summed = running_totals(consumer.result(), PARTITION_KEYS, ["msg_offset"], ["voters"])
+        return summed.selectExpr(*receipt, "accepted", "voters_before + voters AS running_voters")
+
+    return replace(consumer, result=with_running_voters)
+
+
 def validated_returns(raw: DataFrame, folder: str) -> Consumer:
     """Append clean returns, typed, to the table ``clean`` and the others, raw, to ``quarantine``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, sums
@@ -10,19 +10,16 @@ from tallyhouse.functions.frames import latest_per_key
 from tallyhouse.operators.messages import accepted_messages, decode, keep_assigned
 from tallyhouse.operators.reports import MEASURES, RATIOS, sum_returns, with_measures
 from tallyhouse.operators.validation import RULE_FAULTS, business_rules
-from tallyhouse.schema import COUNTS, COUNTS_SCHEMA, PARTITION_KEYS
+from tallyhouse.schema import COUNTS, PARTITION_KEYS
+from tallyhouse.sources.datasets import file_stream
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.tables import VersionedTable
-from tallyhouse.streaming.consumer import LARGE_STATE, Consumer
-from tallyhouse.workspace import cached, checkpoint, measure
+from tallyhouse.streaming.consumer import LARGE_STATE, Consumer, in_batch_session
+from tallyhouse.workspace import cached, checkpoint
 
 # Nameless messages replace nothing, so their offset stands in for the town.
 _TOWN_KEYS = [*PARTITION_KEYS, "town", "nameless_offset"]
 _FIGURES = ["msg_offset", *COUNTS]
-_COMPACT_EVERY = 50
-_CURRENT_SCHEMA = (
-    "topic string, partition_no int, town string, nameless_offset bigint, msg_offset bigint, "
-    f"{COUNTS_SCHEMA}"
-)
 
 
 class RunningReport:
@@ -50,11 +47,13 @@ def deduplicated_report(messages: DataFrame, assigned: DataFrame, folder: str) -
 
     ``dropDuplicates`` would send all copies of a payload to one task. An aggregate merges them
     before the shuffle; a payload is new if this micro-batch is the only one that has seen it.
+    Rejected payloads are not remembered.
     """
     spark = messages.sparkSession
     report = RunningReport(spark, folder, ["counted_messages"])
     sightings = (
-        keep_assigned(messages, assigned)
+        decode(keep_assigned(messages, assigned))
+        .where("fault IS NULL")
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("topic", "payload")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -73,47 +72,54 @@ def deduplicated_report(messages: DataFrame, assigned: DataFrame, folder: str) -
 def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> Consumer:
     """Count only each town's message with the largest offset, withdrawing what it replaces.
 
-    The table ``current_messages`` logs every message that became its town's current one, so a
-    micro-batch writes no more than it brings. Now and then a version holds all current messages,
-    and the ones before it are not read again.
+    A first query reduces each micro-batch to one message per town, in the table ``arrivals``. A
+    second keeps each town's arrivals as keyed state, and emits for the towns of its micro-batch
+    the newest message now and the newest before. Neither reads anything about any other town, and
+    a much-reported town adds one entry per micro-batch to its state, however many messages it has.
     """
     spark = messages.sparkSession
     report = RunningReport(spark, folder, ["counted_messages"])
-    current = VersionedTable(spark, f"{folder}/current_messages", _CURRENT_SCHEMA)
-    nameless_offset = F.when(F.col("town") == "", F.col("msg_offset")).otherwise(0)
-    accepted = accepted_messages(messages, assigned).withColumn("nameless_offset", nameless_offset)
-
-    def replace_earlier(batch: DataFrame, batch_id: int) -> None:
-        last_full = max(batch_id - 1, 0) // _COMPACT_EVERY * _COMPACT_EVERY
-        history = current.all_versions(range(last_full, batch_id))
-        with cached(_replacements(batch, history)) as newer:
-            logged = newer.drop("replaced")
-            if batch_id == last_full + _COMPACT_EVERY:
-                logged = _newest(history.union(logged))
-            current.commit(logged, batch_id)
-            changes = newer.selectExpr(
-                "topic",
-                "int(replaced IS NULL) AS counted_messages",
-                *(f"{count} - coalesce(replaced.{count}, 0) AS {count}" for count in COUNTS),
-            )
-            report.add(changes, batch_id)
+    feeder, arrivals = _newest_per_batch(accepted_messages(messages, assigned), f"{folder}/arrivals")
+    now = F.current_timestamp()
+    entries = F.collect_list(F.struct(*_FIGURES, "batch_time")).alias("entries")
+    towns = arrivals.withColumn("batch_time", now).groupBy(*_TOWN_KEYS).agg(entries)
+
+    def is_earlier(entry: Column) -> Column:
+        return entry["batch_time"] != now
+
+    changes = towns.select(
+        "topic",
+        F.array_max("entries").alias("newest"),
+        F.array_max(F.filter("entries", is_earlier)).alias("replaced"),
+    ).selectExpr(
+        "topic",
+        "int(replaced IS NULL) AS counted_messages",
+        *(f"newest.{count} - coalesce(replaced.{count}, 0) AS {count}" for count in COUNTS),
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves the state only as it is read, so even a replayed batch is read in full.
+        by_topic = batch.groupBy("topic").agg(*sums("counted_messages", *COUNTS))
+        report.add(checkpoint(by_topic), batch_id)
 
-    needed = accepted.select(*_TOWN_KEYS, *_FIGURES)
-    return Consumer(spark, needed.writeStream.foreachBatch(replace_earlier), folder, report.read)
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
+    return Consumer(spark, writer, folder, report.read, LARGE_STATE, feeder)
 
 
-def _newest(messages: DataFrame) -> DataFrame:
-    return latest_per_key(messages, _TOWN_KEYS, "msg_offset", _FIGURES)
+def _newest_per_batch(accepted: DataFrame, folder: str) -> tuple[Consumer, DataFrame]:
+    """A consumer that stores each town's newest message of every micro-batch, and their stream."""
+    spark = accepted.sparkSession
+    nameless_offset = F.when(F.col("town") == "", F.col("msg_offset")).otherwise(0)
+    needed = accepted.withColumn("nameless_offset", nameless_offset).select(*_TOWN_KEYS, *_FIGURES)
+    table = VersionedTable(spark, folder, needed.schema)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = in_batch_session(spark, batch)
+        table.commit(latest_per_key(rows, _TOWN_KEYS, "msg_offset", _FIGURES), batch_id)
 
-def _replacements(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The messages that become current, each with the one it ``replaced``, if any."""
-    arrivals = measure(_newest(batch))
-    # A small batch is broadcast, so that only its own towns' history is shuffled.
-    touched = history.join(arrivals.lookup, _TOWN_KEYS, "left_semi")
-    earlier = _newest(touched).select(*_TOWN_KEYS, F.struct(*_FIGURES).alias("replaced"))
-    joined = arrivals.rows.join(earlier, _TOWN_KEYS, "left")
-    return joined.where("replaced IS NULL OR replaced.msg_offset < msg_offset")
+    Folder(spark, folder).create()
+    stored = file_stream(spark).schema(f"{needed.schema.toDDL()}, version int").parquet(folder)
+    return Consumer(spark, needed.writeStream.foreachBatch(store), folder, table.latest), stored
 
 
 def validated_report(messages: DataFrame, assigned: DataFrame, folder: str) -> Consumer:

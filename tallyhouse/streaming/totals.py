@@ -1,5 +1,8 @@
 """Running sums, kept as the state of streaming aggregations."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,16 +15,22 @@ from tallyhouse.operators.reports import female_electors
 from tallyhouse.operators.validation import classify
 from tallyhouse.schema import COUNTS, PARTITION_KEYS
 from tallyhouse.streaming.consumer import LARGE_STATE, SMALL_STATE, Consumer, keep_current
-from tallyhouse.workspace import as_lookup, measure
+from tallyhouse.workspace import as_lookup
+
+# The consumer's partitions, or a function that reads them as they are now.
+Assignment = DataFrame | Callable[[], DataFrame]
+
 
+def partition_totals(messages: DataFrame, assigned: Assignment, folder: str) -> Consumer:
+    """Keep the table ``totals``: ten sums and the reading position of each partition.
 
-def partition_totals(messages: DataFrame, assigned: DataFrame, folder: str) -> Consumer:
-    """Keep the table ``totals``: ten sums and the reading position of each assigned partition."""
+    Every partition in the stream is counted, and the assignment applies only to the result. So
+    one that is assigned later has all its messages, from the first on.
+    """
     keys = list(PARTITION_KEYS)
-    partitions = measure(assigned.select(*keys).distinct())
     is_accepted = F.isnull("fault")
     running = (
-        decode(messages.join(partitions.lookup, keys, "left_semi"))
+        decode(messages)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("message_count"),
@@ -31,12 +40,19 @@ def partition_totals(messages: DataFrame, assigned: DataFrame, folder: str) -> C
         )
     )
 
-    def with_silent_partitions(totals: DataFrame) -> DataFrame:
-        listed = partitions.rows.join(totals, keys, "left")
-        filled = listed.fillna(0, ["message_count", "accepted_count", *COUNTS])
-        return filled.withColumn("electors_f", female_electors())
+    def with_female_electors(totals: DataFrame) -> DataFrame:
+        return totals.withColumn("electors_f", female_electors())
+
+    consumer = keep_current(running, with_female_electors, folder, "totals", SMALL_STATE)
+
+    def of_assigned_partitions() -> DataFrame:
+        # Both sides have a row per partition, so one task can join them without a shuffle.
+        totals = consumer.result().coalesce(1)
+        partitions = (assigned() if callable(assigned) else assigned).select(*keys).coalesce(1)
+        listed = partitions.distinct().join(totals.hint("merge"), keys, "left")
+        return listed.fillna(0, ["message_count", "accepted_count", *COUNTS, "electors_f"])
 
-    return keep_current(running, with_silent_partitions, folder, "totals", SMALL_STATE)
+    return replace(consumer, result=of_assigned_partitions)
 
 
 def count_progress(

@@ -1,11 +1,13 @@
 """Plain, slow versions of the queries whose results DuckDB cannot state."""
 
+import re
 import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
 
-from tests.support import expected_rows
+from tallyhouse.schema import BALLOTS, COUNTS, FIELDS, GUARDED_COUNTS, NONZERO_COUNTS
+from tests.support import expected_rows, table_rows
 
 
 def edit_distance(a, b):
@@ -129,3 +131,98 @@ def no_spoilt_size_model(data_dir):
             "intercept": float(weights[0]),
             "slope": float(weights[1]),
         }
+
+
+def _fields(text, separator):
+    """The fields of one record, unquoted; None if the text is no such record."""
+    field = rf'"(?:[^"]|"")*"|(?!")[^{separator}\n]*'
+    if not re.fullmatch(f"(?:(?:{field}){separator})+", text + separator):
+        return None
+    found = re.findall(f"({field}){separator}", text + separator)
+    return [f[1:-1].replace('""', '"') if f.startswith('"') else f for f in found]
+
+
+def _integer(cell):
+    is_integer = re.fullmatch(r"[\t-\r ]*[+-]?[0-9]+[\t-\r ]*", cell)
+    return int(cell) if is_integer and -(2**63) <= int(cell) < 2**63 else None
+
+
+def _typed(fields):
+    names = [re.sub(r"\A[^\S\x1c-\x1f]+|[^\S\x1c-\x1f]+\Z", "", name) for name in fields[:3]]
+    return dict(zip(FIELDS, [*names, *map(_integer, fields[3:])]))
+
+
+def _mended(payload):
+    try:
+        text = payload.decode()
+    except UnicodeDecodeError:
+        text = payload.decode("latin-1")
+    fields = _fields(re.sub(r"\r?\n\Z", "", text), ",") or []
+    if len(fields) > 12 and not re.search("[0-9]", "".join(fields[2:-9])):
+        fields[2:-9] = [",".join(fields[2:-9])]
+    if len(fields) != 12:
+        return "field_count", {}
+    row = _typed([*fields[:3], *(count.removesuffix(".0") for count in fields[3:])])
+    if None in row.values():
+        return "not_integer", {}
+    return "replayed", {name: "" if value == "nan" else value for name, value in row.items()}
+
+
+def replay_dead_letters(data_dir):
+    assigned = {tuple(row.values()) for row in table_rows(data_dir, "topic_partitions")}
+    for letter in expected_rows("stream_dead_letters", data_dir):
+        payload = bytes.fromhex(letter.pop("payload_hex") or "")
+        topic = letter["topic"] if letter["topic"] in dict(assigned) else "SICILIA"
+        outcome, row = _mended(payload) if payload else ("empty", {})
+        if (topic, letter["partition_no"]) not in assigned:
+            outcome, row = "unassigned", {}
+        yield {**letter, "replay_topic": topic, "outcome": outcome, **dict.fromkeys(FIELDS), **row}
+
+
+def _clean_rows_of_feeds(data_dir):
+    """Each clean row of the three feeds, with what decides between the rows of a town."""
+
+    def passes(row):
+        return (
+            None not in (row[count] for count in COUNTS)
+            and all(row[count] >= 0 for count in GUARDED_COUNTS)
+            and sum(row[ballot] for ballot in BALLOTS) == row["voters"]
+            and all(row[count] for count in NONZERO_COUNTS)
+        )
+
+    for row in expected_rows("clean_returns", data_dir):
+        yield (3, row["return_id"]), {**row, "feed": "returns"}
+    started = set()
+    for line in sorted(table_rows(data_dir, "return_lines"), key=lambda line: line["line_id"]):
+        fields = ((_fields(line["line_text"], ";") or []) + [""] * 12)[:12]
+        if line["source_file"] in started and all(map(str.isdigit, fields[3:6])):
+            if passes(row := _typed(fields)):
+                yield (2, line["line_id"]), {**row, "feed": "lines"}
+        started.add(line["source_file"])
+    for row in filter(passes, expected_rows("stream_decode_messages", data_dir)):
+        yield (1, row["msg_offset"], row["topic"], row["partition_no"]), {**row, "feed": "messages"}
+
+
+def consolidate_feeds(data_dir):
+    registered, candidates = defaultdict(dict), defaultdict(list)
+    for row in expected_rows("registry_towns", data_dir):
+        registered[row["province"]].setdefault(row["town"], set()).add(row["region"])
+        candidates[row["province"], row["town"]] = []
+    for standing, row in _clean_rows_of_feeds(data_dir):
+        province, town = row["province"].upper(), row["town"].upper()
+        if town and town not in registered[province]:
+            near = [name for name in registered[province] if one_slip_apart(town, name)]
+            town = near[0] if len(near) == 1 else town
+        if town:
+            candidates[province, town].append((standing, row))
+    for (province, town), rows in candidates.items():
+        _, winner = max(rows, key=lambda pair: pair[0], default=(None, {}))
+        regions = registered[province].get(town, set()) - {""}
+        yield {
+            "province": province,
+            "town": town,
+            "region": min(regions, default=winner.get("region", "")),
+            "registered": town in registered[province],
+            "candidate_count": len(rows),
+            **{name: winner.get(name) for name in ("feed", *COUNTS)},
+        }

@@ -1,11 +1,13 @@
 """One local Spark session, and the datasets that tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.session import session_builder
+from tallyhouse.sources.filesystem import ARCHIVE, Folder
 from tests import awkward
 from tests.support import write_dataset
 
@@ -58,6 +60,25 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def crash_before_rename(monkeypatch):
+    """A block that must break off where something is about to get a path with a given ending."""
+    move = Folder.move
+
+    @contextmanager
+    def crashing(ending):
+        def move_or_stop(folder, source, target):
+            if folder.child(target).endswith(ending) and not target.startswith(ARCHIVE):
+                raise InterruptedError
+            move(folder, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "move", move_or_stop)
+            yield
+
+    return crashing
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -13,6 +13,8 @@ from tallyhouse.jobs.batch import (
 )
 from tallyhouse.jobs.strict import run_strict_job
 from tallyhouse.plans.reporting import clean_report, recovered_report
+from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.report_files import current_reports
 from tests import worked_example as example
 from tests.support import a_return, frame, numbered, returns_frame, write_dataset
 
@@ -95,6 +97,35 @@ def test_analyst_job_neither_repairs_regions_nor_rounds(spark, delivery, output)
         assert (lines[0], lines[3]) == (example.BATCH_HEADER, misspelt)
 
 
+def test_unrounded_ratios_are_written_without_an_exponent(spark, tmp_path, output):
+    line = "A;B;C;3;1;30000000;1;15000000;14999999;1;0;0"
+    run_analyst_job(spark, example.write_delivery(tmp_path / "night.csv", [line]), str(output))
+    ratios = published(output)["night-aggregated.csv"][1].split(",")[4:]
+    tiny = "0.000000033333333333333334"
+    assert ratios == ["10000000.0", "0.5", str(14999999 / 30000000), tiny, "0.0", "0.0"]
+    assert float(tiny) == 1 / 30000000
+
+
+def test_without_a_fallback_unknown_regions_keep_their_names(spark, delivery, registry, output):
+    reports = run_batch_job(spark, delivery, registry, str(output), fallback=None)
+    assert reports.where("report = 'clean' AND region = 'SICLIA'").first().electors == 1000
+
+
+def test_a_rerun_renames_no_more_for_many_files_than_for_one(spark, output, monkeypatch):
+    regions, renames, move = frame(spark, "region string", [("NORD",)]), [], Folder.move
+
+    def counted_move(folder, source, target):
+        renames[-1] += 1
+        move(folder, source, target)
+
+    monkeypatch.setattr(Folder, "move", counted_move)
+    for files in (1, 1, 20):
+        renames.append(0)
+        raw = returns_frame(spark, [a_return(source_file=number) for number in range(files)])
+        publish_reports_per_file(raw, regions, str(output))
+    assert renames[1:] == [1, 1]
+
+
 def test_strict_job_writes_headerless_parts_only_once(spark, delivery, output):
     run_strict_job(spark, delivery, str(output))
     with pytest.raises(FileExistsError):
@@ -107,11 +138,12 @@ def test_rerun_for_some_files_leaves_the_reports_of_the_others(spark, output):
     def run(*returns):
         regions = frame(spark, "region string", [("NORD",)])
         publish_reports_per_file(returns_frame(spark, returns), regions, str(output))
-        paths = output.glob("reports/*/*/*.csv")
-        return {file_and_kind(path): path.read_text().splitlines() for path in paths}
+        due = current_reports(spark, str(output)).collect()
+        return {(file, kind): lines_of(file, kind, version) for file, kind, version in due}
 
-    def file_and_kind(path):
-        return tuple(part.partition("=")[2] for part in path.parts[-3:-1])
+    def lines_of(file, kind, version):
+        (path,) = output.glob(f"reports/version={version}/source_file={file}/report={kind}/*.csv")
+        return path.read_text().splitlines()
 
     files = ("a.csv", "b b.csv", "c.csv")
     cells = (1000, "10x00")

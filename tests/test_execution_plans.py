@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.messages import encode
-from tallyhouse.operators.recovery import tally
+from tallyhouse.operators.recovery import recover, tally
 from tallyhouse.operators.routing import ROUTE_SCHEMA
 from tallyhouse.operators.validation import classify
 from tallyhouse.plans import cleaning, inputs, places, plausibility, profiles, repairs, reporting
@@ -48,7 +49,7 @@ def test_small_lookups_spare_the_returns_a_shuffle(spark, tiny_data, plan_of, qu
 
 def encoded_returns(spark, data_dir):
     routes = frame(spark, ROUTE_SCHEMA, [("NORD", "ALTA", "NORD", 0, 1)])
-    return encode(inputs.trimmed(spark, data_dir), routes)
+    return encode(inputs.trimmed(spark, data_dir), as_lookup(routes))
 
 
 @pytest.mark.parametrize(
@@ -92,6 +93,19 @@ def test_the_recovery_tally_does_not_grow_with_rows_that_need_the_same_estimates
     assert tally(classify(returns_frame(spark, returns))).count() == 3
 
 
+def test_recovery_reads_each_return_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(cell):
+        reads.add(1)
+        return cell
+
+    raw = returns_frame(spark, [a_return(), *[a_return(electors=None)] * 2]).drop("return_id")
+    watched = raw.withColumn("voters", F.udf(counted).asNondeterministic()("voters"))
+    assert [row.electors for row in recover(classify(watched)).collect()] == [1000, 1000]
+    assert reads.value == 3
+
+
 def test_new_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark), new_folder(spark)
     assert first != second

@@ -12,7 +12,9 @@ from tallyhouse.sources.return_files import (
     read_numbered_lines,
     read_numbered_returns,
     read_returns,
+    stream_returns,
 )
+from tallyhouse.streaming.consumer import append_rows
 from tests.support import frame
 from tests.worked_example import write_delivery
 
@@ -30,6 +32,27 @@ def test_malformed_lines_still_give_rows(spark, tmp_path, line_end):
     ]
 
 
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_only_first_and_blank_lines_are_skipped(spark, tmp_path, configure, as_stream):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "a.csv").write_text("\nT1\nT2\n")
+    (landing / "b.csv").write_text(f'T3\nT3\n\x1a\n \t\n{"W;" * 200_000}\n"Q";{"w;" * 200_000}')
+    (landing / "c.csv").write_text("")
+    rows = read_returns(spark, str(landing))
+    if as_stream:
+        rows = append_rows(stream_returns(spark, str(landing)), str(tmp_path), "rows").drain()
+    assert sorted(rows.select("source_file", "region", "votes_contested").collect()) == [
+        ("a.csv", "T1", None),
+        ("a.csv", "T2", None),
+        ("b.csv", "\x1a", None),
+        ("b.csv", "Q", "w"),
+        ("b.csv", "T3", None),
+        ("b.csv", "W", "W"),
+    ]
+
+
 def test_any_text_survives_quoting_and_none_fails_the_read(spark, tmp_path):
     texts = ["".join(chars) for chars in itertools.product('a ";\\\x00\r', repeat=4)]
     quoted = ['A;"' + text.replace('"', '""') + '"' for text in texts]
@@ -72,26 +95,37 @@ def outgoing(spark, *payloads):
 
 
 def test_folder_log_puts_a_later_load_behind_the_earlier_one(spark, tmp_path):
-    log = open_log(str(tmp_path))
+    log = open_log(str(tmp_path), "unused")
     assert isinstance(log, FolderLog)
     log.append(outgoing(spark, b"a", b"b"))
     log.append(outgoing(spark, b"c", b"d"))
+    log.append(outgoing(spark, b"a", b"b"))
     assert dict(log.read(spark).select("msg_offset", "payload").collect()) == dict(
         enumerate([b"a", b"b", b"c", b"d"])
     )
-    assert (tmp_path / "topic=NORD" / "partition_no=3").is_dir()
+    assert (tmp_path / "version=1" / "topic=NORD" / "partition_no=3").is_dir()
 
 
-def test_kafka_log_maps_partitions_and_columns_for_the_connector(spark):
+def test_kafka_log_maps_partitions_and_columns_for_the_connector(spark, tmp_path, monkeypatch):
     # The address is made up, and nothing connects to it.
-    log = open_log("kafka://broker.invalid:9092")
+    log = open_log("kafka://broker.invalid:9092", str(tmp_path))
     messages = outgoing(spark, b"a", b"b")
     options = log.consumer_options(messages)
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
     assert json.loads(options["assign"]) == {"NORD": [3]}
     assert options["startingOffsets"] == "earliest"
 
-    records = KafkaLog.to_records(messages)
-    assert records.columns == ["topic", "partition", "value"]
-    received = KafkaLog.from_records(records.selectExpr("*", "7L AS offset", "NULL AS timestamp"))
-    assert tuple(received.first()) == ("NORD", 3, 7, None, b"a")
+    sent = []
+    monkeypatch.setattr(KafkaLog, "send", lambda _, records: sent.append(records))
+    for delivery in (messages, outgoing(spark, b"c", b"d"), messages):
+        log.append(delivery)
+    first, second = sent
+    assert first.columns == ["topic", "partition", "key", "value"]
+
+    # The brokers took the records in reverse, and another producer sent one without a key.
+    foreign = spark.sql("SELECT 'NORD', 3, binary(NULL), binary('z')")
+    stored = first.union(second).union(foreign)
+    stored = stored.selectExpr("*", "200L - ascii(string(value)) AS offset", "NULL AS timestamp")
+    assert sorted(KafkaLog.from_records(stored).drop("sent_at").collect()) == [
+        ("NORD", 3, *message) for message in [*enumerate([b"a", b"b", b"c", b"d"]), (78, b"z")]
+    ]

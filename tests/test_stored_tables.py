@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.jobs import tables
-from tallyhouse.jobs.current_returns import CurrentReturns
+from tallyhouse.jobs.current_returns import CurrentReturns, run_merge_job
 from tallyhouse.jobs.stream import store_routes
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.tables import VersionedTable, replace_table
+from tallyhouse.sources.tables import VersionedTable, readable_path, replace_table
+from tests import worked_example as example
 from tests.support import a_page, a_return, as_line, frame, returns_frame
 
 
@@ -28,6 +29,31 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert subfolders(tmp_path) == {"numbers"}
 
 
+def test_a_crash_between_two_renames_leaves_a_readable_table(spark, tmp_path, crash_before_rename):
+    path = str(tmp_path / "numbers")
+    replace_table(spark.range(3), str(tmp_path), "numbers")
+    with crash_before_rename("/numbers"):
+        replace_table(spark.range(4), str(tmp_path), "numbers")
+    assert spark.read.parquet(readable_path(spark, path)).count() == 4
+    replace_table(spark.range(5), str(tmp_path), "numbers")
+    assert spark.read.parquet(path).count() == 5
+    assert subfolders(tmp_path) == {"numbers", "_superseded"}
+
+
+def test_the_newest_version_is_found_without_a_listing(
+    spark, tmp_path, monkeypatch, crash_before_rename
+):
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    table.commit(spark.range(1), label="first")
+    monkeypatch.delattr(Folder, "glob")
+    with crash_before_rename("version=1"):
+        table.commit(spark.range(2), label="lost")
+    assert table.latest().count() == 1
+    table.commit(spark.range(3), label="second")
+    assert list(map(table.version_of, ["first", "lost", "second"])) == [0, None, 1]
+    assert (table.latest().count(), table.all_versions().count()) == (3, 4)
+
+
 def test_a_version_is_written_only_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     assert table.latest().count() == 0
@@ -91,21 +117,44 @@ def test_merging_ignores_the_order_and_repeats_of_loads(spark, tmp_path, regions
     assert current(table) == {"A": (4, 2000), "B": (2, 1000), "C": (3, 1000)}
     set_aside = table.set_aside().select("return_id", "town", "status").collect()
     assert sorted(set_aside) == [(5, "B", "unbalanced"), (6, " ", "nameless")]
-    assert len(subfolders(tmp_path / "current" / f"version={len(order) - 1}")) == 1
+    assert len(list(tmp_path.glob("current/version=*"))) == 2
+
+
+def test_a_small_load_writes_only_its_own_rows(spark, tmp_path, regions):
+    table = CurrentReturns(spark, str(tmp_path), regions)
+    for number, towns in enumerate([1000, 10, 10, 700], 1):
+        load = [a_return(town=f"T{town}", electors=1000 * number) for town in range(towns)]
+        table.merge(returns_frame(spark, load, first=10_000 * number))
+        stored = current(table)
+        assert (len(stored), stored["T0"][1], stored["T999"][1]) == (1000, 1000 * number, 1000)
+    written = spark.read.parquet(str(tmp_path / "current")).groupBy("version").count()
+    assert dict(written.collect()) == {0: 1000, 1: 10, 2: 10, 3: 1000}
 
 
-def test_a_load_stopped_midway_can_be_rerun(spark, tmp_path, regions, loads, monkeypatch):
+def test_a_known_id_with_other_content_is_refused(spark, tmp_path, regions, loads):
     table = CurrentReturns(spark, str(tmp_path), regions)
     table.merge(loads[0])
-    move = Folder.move
+    with pytest.raises(ValueError, match="return_id 1 was merged before"):
+        table.merge(returns_frame(spark, [a_return(town="A", electors=2000)]))
+    assert current(table)["A"] == (1, 1000)
+
 
-    def stop_before_commit(folder, source, target):
-        if folder.path.endswith("current"):
-            raise InterruptedError
-        move(folder, source, target)
+def test_loaded_deliveries_continue_their_ids_so_a_recount_wins(spark, tmp_path):
+    registry, data = example.write_registry(tmp_path / "registry.json"), str(tmp_path / "data")
+    for name, electors in [("night", 1000), ("dawn", 2000), ("night", 1000)]:
+        lines = [as_line(a_return(electors=electors)), as_line(a_return(town=name, voters=1))]
+        delivery = example.write_delivery(tmp_path / f"{name}.csv", lines)
+        tables.load_dataset(spark, delivery, registry, data)
+        merged = run_merge_job(spark, f"{data}/town_returns.parquet", registry, data)
+    assert merged.select("return_id", "electors").collect() == [(3, 2000)]
+    set_aside = spark.read.parquet(f"{data}/set_aside").select("return_id", "town")
+    assert sorted(set_aside.collect()) == [(2, "night"), (4, "dawn")]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move", stop_before_commit)
+
+def test_a_load_stopped_midway_can_be_rerun(spark, tmp_path, regions, loads, crash_before_rename):
+    table = CurrentReturns(spark, str(tmp_path), regions)
+    table.merge(loads[0])
+    with crash_before_rename("current/version=1"):
         table.merge(loads[1])
     assert current(table)["A"] == (1, 1000)
     table.merge(loads[1])

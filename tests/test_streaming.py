@@ -5,8 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.jobs.stream import run_consumer, run_ingest_job, run_producer, run_stream_job
+from tallyhouse.jobs.stream import (
+    route_table,
+    run_consumer,
+    run_ingest_job,
+    run_producer,
+    run_relay_job,
+    run_stream_job,
+)
+from tallyhouse.operators.messages import decode
 from tallyhouse.plans import inputs, streams
+from tallyhouse.sources.message_log import FolderLog
+from tallyhouse.streaming.reports import corrected_report
 from tallyhouse.streaming.totals import partition_totals
 from tests import awkward
 from tests import worked_example as example
@@ -71,30 +81,117 @@ def test_each_breach_raises_one_alert_in_spite_of_a_replay(spark, tmp_path):
     assert sorted(alerts.collect()) == [(1, "unbalanced"), (2, "zero")]
 
 
-def test_recounts_find_their_towns_after_a_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.reports._COMPACT_EVERY", 2)
+def test_recounts_find_their_towns_after_restarts(spark, tmp_path):
     data_dir = write_dataset(tmp_path / "data", topic_partitions=[("NORD", 0)])
     for offset, town in enumerate("ABCAB"):
         message = a_message(offset, a_payload(town=town, electors=10**offset))
         append_file(data_dir, "return_messages", [message])
         report = streams.stream_corrected_report(spark, data_dir, str(tmp_path))
     assert report.select("counted_messages", "electors").first() == (3, 11_100)
-    assert spark.read.parquet(str(tmp_path / "current_messages" / "version=2")).count() == 3
+
+
+def test_a_batch_of_recounts_touches_only_its_own_town_and_only_once(spark, tmp_path):
+    data_dir = log_of(tmp_path / "data", *(a_payload(town=f"T{town}") for town in range(300)))
+    consumer = corrected_report(*inputs.subscription(spark, data_dir), str(tmp_path / "out"))
+    following = consumer.follow("100 milliseconds")
+    try:
+        following.catch_up()
+        recounts = [a_message(n, a_payload(town="T7", electors=n)) for n in range(1001, 1501)]
+        append_file(data_dir, "return_messages", recounts)
+        following.catch_up()
+        batches = [batch for batch in following.queries[-1].recentProgress if batch.numInputRows]
+    finally:
+        following.stop()
+    assert consumer.result().select("counted_messages", "electors").first() == (300, 300_500)
+    assert (batches[-1].numInputRows, batches[-1].stateOperators[0].numRowsUpdated) == (1, 1)
+
+
+def test_rejected_payloads_stay_out_of_the_deduplication_state(spark, tmp_path):
+    data_dir = log_of(tmp_path / "data", a_payload(), b"junk", a_payload(voters="x"), a_payload())
+    streams.stream_deduplicated_report(spark, data_dir, str(tmp_path))
+    assert spark.read.format("statestore").load(str(tmp_path / "_checkpoint")).count() == 1
+
+
+def test_repaired_messages_are_published_once_in_a_form_that_is_accepted(spark, tmp_path):
+    latin = a_payload(town="FORLÌ").decode().encode("latin-1")
+    damaged = [a_payload(town="A, B"), a_payload(town="C", voters="700.0"), latin, b"\xffjunk"]
+    data_dir = log_of(tmp_path / "data", *damaged, a_payload())
+    streams.replay_dead_letters(spark, data_dir, str(tmp_path), fallback="NORD")
+    forget_last_commit(tmp_path)
+    append_file(data_dir, "return_messages", [a_message(0, a_payload(town="D"), topic="NRD")])
+    streams.replay_dead_letters(spark, data_dir, str(tmp_path), fallback="NORD")
+
+    replayed = decode(FolderLog(str(tmp_path / "replay_log")).read(spark))
+    assert sorted(replayed.select("topic", "msg_offset", "town", "voters", "fault").collect()) == [
+        ("NORD", offset, town, 700, None) for offset, town in enumerate(["A, B", "C", "FORLÌ", "D"])
+    ]
+    dead = spark.read.parquet(str(tmp_path / "dead_letters")).select("reason", "outcome", "payload")
+    assert dead.collect() == [("encoding", "field_count", b"\xffjunk")]
+
+
+def delivery_of(path, *provinces):
+    lines = [f"MOLISE;{province};{path.stem};1000;5;8;4;4;4;0;0;0" for province in provinces]
+    return example.write_delivery(path, lines)
+
+
+def test_reruns_and_crashes_publish_a_delivery_once(spark, tmp_path, crash_before_rename):
+    registry = example.write_registry(tmp_path / "registry.json")
+    places = registry, str(tmp_path / "log"), str(tmp_path)
+    night, dawn = delivery_of(tmp_path / "night.csv", "A"), delivery_of(tmp_path / "dawn.csv", "A")
+    for unfinished in ("routes/version=0", "log/version=0", "aggregated.csv"):
+        with crash_before_rename(unfinished):
+            run_stream_job(spark, night, *places)
+    for delivery, rows in [(night, 1), (dawn, 2), (night, 2)]:
+        assert run_stream_job(spark, delivery, *places).first().electors == 1000 * rows
+        assert route_table(spark, str(tmp_path)).latest().first().row_count == rows
+
+
+def test_a_province_that_first_reports_while_the_consumer_follows_is_counted(spark, tmp_path):
+    registry = example.write_registry(tmp_path / "registry.json")
+    log, output = str(tmp_path / "log"), str(tmp_path)
+    run_producer(spark, delivery_of(tmp_path / "night.csv", "A"), registry, log, output)
+    routes = route_table(spark, output)
+    consumer = partition_totals(FolderLog(log).subscribe(routes.latest()), routes.latest, output)
+    following = consumer.follow("100 milliseconds")
+    try:
+        run_producer(spark, delivery_of(tmp_path / "dawn.csv", "B"), registry, log, output)
+        following.catch_up()
+    finally:
+        following.stop()
+    totals = consumer.result().select("partition_no", "electors")
+    assert dict(totals.collect()) == {0: 1000, 1: 1000}
+    assert run_consumer(spark, log, output).first().electors == 2000
+
+
+def test_relayed_deliveries_continue_each_partition_without_gaps(spark, tmp_path):
+    registry = example.write_registry(tmp_path / "registry.json")
+    night = delivery_of(tmp_path / "night.csv", "A", "A")
+    lines = ["MOLISE;A;x", "MOLSE;B;y;9;5;7;4;3;4;0;0;0", "MOLISE;A;z;9;5;7;4;3;4;0;0;0"]
+    for delivery in (night, example.write_delivery(tmp_path / "dawn.csv", lines), night):
+        received = run_relay_job(spark, delivery, registry, f"{tmp_path}/log", str(tmp_path), None)
+        forget_last_commit(tmp_path)
+    assert sorted(received.drop("return_id").collect()) == [
+        ("MOLISE", 0, 0, True, 8),
+        ("MOLISE", 0, 1, True, 16),
+        ("MOLISE", 0, 2, False, 16),
+        ("MOLISE", 0, 3, True, 23),
+        ("MOLSE", 0, 0, True, 7),
+    ]
 
 
 def test_a_following_consumer_updates_its_table_and_leaves_the_session_alone(spark, tmp_path):
     data_dir = log_of(tmp_path / "data", a_payload())
     settings = spark.conf.getAll
     consumer = partition_totals(*inputs.subscription(spark, data_dir), str(tmp_path / "out"))
-    query = consumer.follow("100 milliseconds")
+    following = consumer.follow("100 milliseconds")
     try:
-        query.processAllAvailable()
+        following.catch_up()
         assert consumer.result().first().voters == 700
         append_file(data_dir, "return_messages", [a_message(9, a_payload())])
-        query.processAllAvailable()
+        following.catch_up()
         assert consumer.result().select("voters", "last_offset").first() == (1400, 9)
     finally:
-        query.stop()
+        following.stop()
     assert spark.conf.getAll == settings
 
 
