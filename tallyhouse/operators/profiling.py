@@ -18,6 +18,7 @@ from tallyhouse.functions.numbers import (
 )
 from tallyhouse.functions.records import semicolon_field_count
 from tallyhouse.functions.text import BYTE_ORDER_MARK, is_blank, trim_name
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.statistics import describe, frequencies
 from tallyhouse.operators.validation import has_status, type_counts
 from tallyhouse.schema import COUNTS, FIELDS, FILE_HEADER, GUARDED_COUNTS, NAMES
@@ -157,14 +158,16 @@ def histograms(raw: DataFrame) -> DataFrame:
 
 
 def traces(raw: DataFrame, stretches: int = 200) -> DataFrame:
-    """Each count along the input, reduced to at most ``stretches`` equal ranges of ids.
+    """Each count along the input, reduced to at most ``stretches`` of equally many rows.
 
-    Plotted, the extremes show every spike that a line through all the rows would show.
+    Plotted, the extremes show every spike that a line through all the rows would show. Only the
+    ids are sorted, to find where each stretch begins.
     """
-    first, last = raw.agg(F.min("return_id"), F.max("return_id")).fillna(0).first()
-    width = (last - first) // stretches + 1
-    stretch = quotient(F.col("return_id") - first, F.lit(width).cast("bigint"))
-    placed = type_counts(raw).withColumn("from_return_id", first + stretch * width)
+    ids = raw.select("return_id", F.lit(1).alias("rows"))
+    stretch = quotient(F.col("rows_before") * stretches, F.col("rows_total"))
+    firsts = running_totals(ids, [], ["return_id"], ["rows"]).groupBy(stretch).agg(F.min("return_id"))
+    starts = sorted(first for _, first in firsts.collect()) or [0]
+    placed = type_counts(raw).withColumn("from_return_id", F.expr(_last_start_reached(starts)))
     values = cells(placed, COUNTS, ["from_return_id"]).dropna()
     return values.groupBy("column_name", "from_return_id").agg(
         F.count("*").alias("value_count"),
@@ -172,6 +175,14 @@ def traces(raw: DataFrame, stretches: int = 200) -> DataFrame:
     )
 
 
+def _last_start_reached(starts: Sequence[int]) -> str:
+    """A binary search for the largest of the sorted ids that is not above ``return_id``, in SQL."""
+    if len(starts) == 1:
+        return f"{starts[0]}L"
+    below, above = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    return f"IF(return_id < {above[0]}L, {_last_start_reached(below)}, {_last_start_reached(above)})"
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, whether it starts with the standard header and what shapes its later lines have.
 
