@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import add_up, stacked, sums
 from tallyhouse.functions.frames import literal_rows
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.tables import readable_path, replace_table
 from tallyhouse.workspace import Measured, checkpoint, measure
 
 AREA = ("region", "province")
@@ -92,7 +92,7 @@ class AreaRegression:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AreaRegression":
         """The model that ``save`` stored at ``path``."""
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(readable_path(spark, path))
         terms = dict(stored.where("term IS NOT NULL").select("term", "value").collect())
         effects = measure(stored.where("term IS NULL").drop("term"))
         return cls(terms.pop("intercept"), terms, effects)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import add_up
 from tallyhouse.functions.frames import count_rows, literal_rows
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.tables import readable_path, replace_table
 from tallyhouse.workspace import checkpoint
 
 FEATURES = ("log_electors", "turnout", "share_yes")
@@ -19,6 +19,9 @@ _SCALES = tuple(f"{feature}_scale" for feature in FEATURES)
 _MIN_TASKS = 8
 _POINTS_PER_TASK = 2_000_000
 _ATTEMPTS = 10
+# The fit has converged once no mean moves by more than this many standard deviations.
+TOLERANCE = 0.005
+_ITERATION_LIMIT = 1000
 
 
 def town_features(clean: DataFrame) -> DataFrame:
@@ -40,7 +43,10 @@ class TownClusters:
 
     @classmethod
     def fit(cls, features: DataFrame, k: int = 8) -> "TownClusters":
-        """Find ``k`` clusters, or one for each distinct point if there are fewer."""
+        """Find ``k`` clusters, or one for each distinct point if there are fewer.
+
+        The means are moved until they settle within ``TOLERANCE``; if they never do, this fails.
+        """
         # A constant feature adds nothing to any distance, whatever it is divided by.
         deviations = (F.expr(f"IF(min({f}) < max({f}), stddev_samp({f}), 1D)") for f in FEATURES)
         row_count, *scales = features.agg(F.count("*"), *deviations).first()
@@ -80,7 +86,7 @@ class TownClusters:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TownClusters":
         """The clusters that ``save`` stored at ``path``."""
-        rows = sorted(spark.read.parquet(path).collect(), key=lambda row: row.cluster_id)
+        rows = spark.read.parquet(readable_path(spark, path)).orderBy("cluster_id").collect()
         return cls([[row[f] for f in FEATURES] for row in rows], [rows[0][s] for s in _SCALES])
 
 
@@ -92,7 +98,10 @@ def _centres(points: DataFrame, k: int) -> list[np.ndarray]:
     for seed in range(_ATTEMPTS):
         # The default seeding can come up short when points are few; a random one cannot.
         seeding = "k-means||" if seed == 0 else "random"
-        model = KMeans(k=k, seed=seed, initMode=seeding, weightCol="weight").fit(points)
+        solver = KMeans(k=k, seed=seed, initMode=seeding, weightCol="weight", tol=TOLERANCE)
+        model = solver.setMaxIter(_ITERATION_LIMIT).fit(points)
+        if model.summary.numIter >= _ITERATION_LIMIT:
+            raise RuntimeError(f"k-means did not converge in {_ITERATION_LIMIT} iterations")
         if np.count_nonzero(model.summary.clusterSizes) == k:
             return model.clusterCenters()
     raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

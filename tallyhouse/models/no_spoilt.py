@@ -10,6 +10,8 @@ from tallyhouse.functions.numbers import logistic
 from tallyhouse.operators.anomalies import has_no_spoilt_ballot
 from tallyhouse.workspace import checkpoint, measure
 
+_ITERATION_LIMIT = 100
+
 
 def expected_suspects(clean: DataFrame) -> DataFrame:
     """Per province, its returns without spoilt ballots against the number its sizes predict.
@@ -49,5 +51,7 @@ def _fit(counted: DataFrame) -> tuple[float, float] | tuple[None, None]:
         (F.col("weight") / sizes.facts.heaviest).alias("weight"),
     )
     solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", tol=1e-8)
-    model = solver.setMaxIter(100).fit(examples)
+    model = solver.setMaxIter(_ITERATION_LIMIT).fit(examples)
+    if model.summary.numIterations >= _ITERATION_LIMIT:
+        raise RuntimeError(f"the logistic fit did not converge in {_ITERATION_LIMIT} iterations")
     return model.intercept, float(model.coefficients[0])

@@ -3,7 +3,9 @@
 Ballots added for one side keep a return balanced, but they raise its turnout and that side's
 share together (Klimek, Yegorov, Hanel and Thurner, 2012). Two regressions learn the turnout and
 yes share to expect from a return's place and size, and how widely returns of that size scatter.
-A return's score is the evidence, in standard errors, that it has moved in that joint direction.
+The stuffed fraction is estimated from the turnout and from the share separately, and only what both
+support is scored, in standard errors. A mistyped electorate moves the turnout alone, and scores
+nothing for it.
 """
 
 import math
@@ -11,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import aliased
+from tallyhouse.functions.columns import aliased, all_of
 from tallyhouse.functions.frames import compute_once
 from tallyhouse.functions.numbers import clamp, doubling_bucket, logistic, logit, to_count
 from tallyhouse.models.area_regression import AreaRegression, size_features
@@ -24,23 +26,30 @@ _RATIOS = ("turnout", "share_yes")
 # The scatter of all returns counts for this many rows in each size class.
 _PRIOR_ROWS = 20
 _MIN_SCATTER = 0.001
+# A return further than this many scatters from one fit takes no part in the next.
+_OUTLYING = 2.5
+# Even normal returns lie that far out now and then, so a fit with no more outliers is final.
+_USUAL_OUTLIERS = 0.04
+# Two estimates of one fraction rarely differ by more standard errors than this.
+_AGREEMENT = 2
 
 
 def score_returns(classified: DataFrame) -> DataFrame:
-    """Score every balanced return that has electors and voters; ``suspicion_rank`` 1 is the worst.
+    """Score every balanced return that has voters; ``suspicion_rank`` 1 is the worst.
 
     ``favours`` names the side that stuffing would have helped, and ``stuffed_ballots`` how many
-    ballots would explain the return best. A score is a reason to look, not proof.
+    ballots the evidence supports. A return with fewer electors than voters is flagged as
+    ``electorate_in_doubt`` and judged by its share alone. A score is a reason to look, not proof.
     """
-    kept = ("return_id", *NAMES, "electors", "voters")
-    balanced = classified.where(has_status("clean", "zero")).where("electors > 0 AND voters > 0")
-    rows = balanced.selectExpr(
+    kept = ("return_id", *NAMES, "electors", "voters", "electorate_in_doubt")
+    balanced = classified.where(has_status("clean", "zero")).where("voters > 0")
+    rows = balanced.withColumn("electorate_in_doubt", F.expr("electors < voters")).selectExpr(
         *kept,
-        "voters / electors AS turnout",
+        "try_divide(voters, electors) AS turnout",
         "votes_yes / voters AS share_yes",
-        "status = 'clean' AND voters <= electors AS is_plausible",
+        "status = 'clean' AND NOT electorate_in_doubt AS is_plausible",
     )
-    compared = _with_scatter(_with_expectations(checkpoint(rows)))
+    compared = _compare_with_typical(checkpoint(rows))
 
     best = F.greatest(_stuffing("yes", 1.0), _stuffing("no", 0.0))
     stuffed = to_count(clamp(F.col("best.fraction"), 0.0, 1.0) * F.col("voters"))
@@ -54,9 +63,24 @@ def score_returns(classified: DataFrame) -> DataFrame:
     return rank_descending(checkpoint(scored), [], "score", "suspicion_rank")
 
 
+def _compare_with_typical(rows: DataFrame) -> DataFrame:
+    """Fit, and fit again without the outliers for as long as they are unusually many."""
+    while True:
+        compared = _with_scatter(_with_expectations(rows))
+        typical = all_of(F.abs(_gap(r)) <= _OUTLYING * F.col(f"{r}_scatter") for r in _RATIOS)
+        (outliers,) = compared.where("is_plausible").agg(F.avg((~typical).cast("int"))).first()
+        if (outliers or 0) <= _USUAL_OUTLIERS:
+            return compared
+        screened = compared.withColumn("is_plausible", F.col("is_plausible") & typical)
+        rows = checkpoint(screened.select(*rows.columns))
+
+
 def _with_expectations(rows: DataFrame) -> DataFrame:
-    """Add ``expected_<ratio>``, as learned from the plausible returns."""
-    features = size_features("electors")
+    """Add ``expected_<ratio>``, as learned from the plausible returns.
+
+    Size goes by the voters, whom the balance rule vouches for, and not by the electors.
+    """
+    features = size_features("voters")
     compared = sized = rows.withColumns(features)
     for ratio in _RATIOS:
         normal = sized.where("is_plausible").withColumn("target", logit(F.col(ratio), margin=0.05))
@@ -72,7 +96,7 @@ def _gap(ratio: str) -> Column:
 
 def _with_scatter(compared: DataFrame) -> DataFrame:
     """Add ``<ratio>_scatter``: the typical gap among plausible returns of about the same size."""
-    classed = compared.withColumn("size_class", doubling_bucket("electors"))
+    classed = compared.withColumn("size_class", doubling_bucket("voters"))
     # Absolute gaps, as the tampered returns themselves would inflate squared ones.
     gaps = {f"{ratio}_gaps": F.sum(F.least(F.abs(_gap(ratio)), F.lit(1.0))) for ratio in _RATIOS}
     classes = measure(
@@ -91,20 +115,27 @@ def _with_scatter(compared: DataFrame) -> DataFrame:
 
 
 def _stuffing(side: str, yes_share_of_added: float) -> Column:
-    """The least-squares ``fraction`` of ballots added for one side, and its ``score``.
+    """The ``fraction`` of ballots added for one side that both ratios support, and its ``score``.
 
     If a fraction s of the counted ballots was added, turnout is too high by s * turnout, and the
-    yes share has moved by s of the way toward that of the added ballots.
+    yes share has moved by s of the way toward that of the added ballots. A turnout far beyond what
+    the share accounts for points to a wrong electorate, and adds no weight.
     """
-    directions = {
-        "turnout": F.col("turnout"),
-        "share_yes": yes_share_of_added - F.col("expected_share_yes"),
-    }
-    along, length = F.lit(0.0), F.lit(0.0)
-    for ratio, direction in directions.items():
-        scatter = F.col(f"{ratio}_scatter")
-        along += direction * _gap(ratio) / (scatter * scatter)
-        length += direction * direction / (scatter * scatter)
+    way = yes_share_of_added - F.col("expected_share_yes")
+    has_turnout = ~F.col("electorate_in_doubt")
+    by_share = F.try_divide(_gap("share_yes"), way)
+    by_turnout = F.when(has_turnout, _gap("turnout") / F.col("turnout"))
+    share_error = F.try_divide("share_yes_scatter", way)
+    turnout_error = F.col("turnout_scatter") / F.col("expected_turnout")
+    agrees = by_turnout - by_share <= _AGREEMENT * F.hypot(share_error, turnout_error)
+    fraction = F.least(by_share, by_turnout)
+    precision = F.hypot(1 / share_error, F.when(agrees, 1 / turnout_error).otherwise(0.0))
     return F.struct(
-        *aliased(score=along / F.sqrt(length), fraction=along / length, favours=F.lit(side))
+        *aliased(
+            score=fraction * precision,
+            # Decides between the sides where a low turnout limits both alike.
+            lean=_gap("share_yes") * F.signum(way),
+            fraction=fraction,
+            favours=F.lit(side),
+        )
     )

@@ -170,7 +170,17 @@ def test_few_distinct_points_each_get_a_cluster(spark, tmp_path, distinct_points
     assert len({(row.log_electors, row.cluster_id) for row in rows}) == distinct_points
 
 
-def test_stuffed_boxes_rank_first(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [("clusters", learning.similar_town_clusters), ("no_spoilt", learning.no_spoilt_size_model)],
+)
+def test_a_fit_that_does_not_converge_fails(spark, tiny_data, monkeypatch, module, query):
+    monkeypatch.setattr(f"tallyhouse.models.{module}._ITERATION_LIMIT", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        query(spark, tiny_data)
+
+
+def test_stuffed_boxes_rank_before_mistyped_electorates(spark, tmp_path):
     # The returns, and the ballots stuffed into some of them, are made up for the test.
     rng = random.Random(5)
     stuffed = {number: rng.choice(["yes", "no"]) for number in rng.sample(range(1, 3001), 30)}
@@ -182,6 +192,8 @@ def test_stuffed_boxes_rank_first(spark, tmp_path):
         votes = Counter(yes=yes, no=voters - yes)
         if number in stuffed:
             votes[stuffed[number]] += voters // 3
+        elif number % 10 < 3:
+            electors = (0, electors // 10, voters + 1)[number % 10]
         counts = (electors, 1, votes.total(), 1, votes["yes"], votes["no"], 0, 0, 0)
         returns.append(a_return(counts, province=f"P{province}"))
 
@@ -194,7 +206,8 @@ def test_stuffed_boxes_rank_first(spark, tmp_path):
 
 def test_every_balanced_return_with_voters_gets_a_score(spark, any_data):
     rows = expected_rows("classify_returns", any_data)
-    wanted = [r for r in rows if r["status"] in ("clean", "zero") and r["electors"] and r["voters"]]
+    wanted = [r for r in rows if r["status"] in ("clean", "zero") and r["voters"]]
     scored = learning.suspicious_return_scores(spark, any_data).collect()
     assert sorted(row.return_id for row in scored) == sorted(row["return_id"] for row in wanted)
     assert all(math.isfinite(row.score) and row.suspicion_rank >= 1 for row in scored)
+    assert all(row.electorate_in_doubt == (row.electors < row.voters) for row in scored)
