@@ -60,7 +60,8 @@ class GatedAttention:
             batch = instances[ranges(offsets[bags], sizes[bags])]
             rate = _LEARNING_RATE * (1 - (step - 1) / steps)
             rate *= (1 - _SQUARE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-            for name, slope in model.gradients(batch, offsets_of(sizes[bags]), labels[bags]).items():
+            slopes = model.gradients(batch, offsets_of(sizes[bags]), labels[bags])
+            for name, slope in slopes.items():
                 if not name.endswith("bias"):
                     slope += _WEIGHT_DECAY * model.parameters[name]
                 means[name] += (1 - _MOMENTUM) * (slope - means[name])
@@ -93,7 +94,8 @@ class GatedAttention:
         d_gated = np.outer(d_relevance, p["relevance"])
         d_content = d_gated * a.gate * (1 - a.content**2)
         d_gate = d_gated * a.content * a.gate * (1 - a.gate)
-        d_encoded = a.attention[:, None] * d_pooled + d_content @ p["content"].T + d_gate @ p["gate"].T
+        d_encoded = a.attention[:, None] * d_pooled
+        d_encoded += d_content @ p["content"].T + d_gate @ p["gate"].T
         d_encoded *= 1 - a.encoded**2
         return {
             "encoder": a.inputs.T @ d_encoded,

@@ -43,7 +43,9 @@ def best_matches(
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def top_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+def top_per_query(
+    queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int
+) -> np.ndarray:
     """The positions of each query's best ``count`` different ids, ties going to the smaller."""
     order = np.lexsort((-scores, ids, queries))
     order = order[run_starts(queries[order], ids[order])]

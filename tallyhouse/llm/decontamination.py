@@ -6,7 +6,6 @@ look, and Myers' bit-parallel algorithm (1999) measures the edit distance there.
 tasks, so the corpus is never shuffled.
 """
 
-import math
 import re
 import string
 import unicodedata
@@ -122,7 +121,7 @@ class PieceIndex:
             for item, starts in self._alignments(hits).items():
                 distance = self._verify(item, text, starts)
                 if distance <= self.budgets[item]:
-                    found[row].append({"item_id": self.item_ids[item].as_py(), "distance": distance})
+                    found[row].append((self.item_ids[item].as_py(), distance))
         match = pa.struct({"item_id": pa.int64(), "distance": pa.int64()})
         return pa.array(found, pa.list_(match))
 
@@ -131,7 +130,8 @@ class PieceIndex:
         hits = defaultdict(list)
         for _, phrases in _phrase_keys(symbols, self.key_lengths):
             places = np.flatnonzero(self.sieve[phrases.view(np.int64) & (len(self.sieve) - 1)])
-            low, high = (self.piece_keys.searchsorted(phrases[places], s) for s in ("left", "right"))
+            low = np.searchsorted(self.piece_keys, phrases[places])
+            high = np.searchsorted(self.piece_keys, phrases[places], side="right")
             rows = np.searchsorted(words.first, places, side="right") - 1
             table = np.column_stack([rows, places - words.first[rows], low, high])
             for row, position, begin, end in table[high > low].tolist():

@@ -12,7 +12,7 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class DoubleArrayTrie:
-    """From node ``s``, byte ``b`` leads to ``t = base[s] + b`` if ``check[t] == s``. The root is 0."""
+    """Byte ``b`` leads from ``s`` to ``t = base[s] + b`` if ``check[t] == s``. The root is 0."""
 
     base: np.ndarray
     check: np.ndarray

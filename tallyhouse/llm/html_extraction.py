@@ -110,7 +110,8 @@ def _home(page: Page, dense_chars: np.ndarray, eligible: np.ndarray) -> Element:
     """The element that the main region of dense lines lies in."""
     holder = {}
     for element in page.elements:
-        groups_lines = element.end - element.first > 1 and (element.box is element or element.tag == "td")
+        divides = element.box is element or element.tag == "td"
+        groups_lines = divides and element.end - element.first > 1
         stands_alone = groups_lines or element.landmark is element or not element.parent
         holder[element] = element if stands_alone else holder[element.parent]
 

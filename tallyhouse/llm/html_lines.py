@@ -16,7 +16,8 @@ _BLOCKS = _BOXES.union(
 _BREAKS = frozenset("br hr".split())
 _VOID = _BREAKS.union("area base col embed img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript script select style svg template textarea title
+    video""".split()
 )
 _ENDED_BY_SIBLING = {
     "li": {"li"},
@@ -35,10 +36,10 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_NAMES = frozenset(
     """ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    commentlist comments consent cookie cookies copyright disqus foot footer gdpr login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    commentlist comments consent cookie cookies copyright disqus foot footer gdpr login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 # Class names that describe an element's state or subject, as in has-sidebar or category-social.
 _QUALIFIERS = frozenset("category has no tag with without".split())

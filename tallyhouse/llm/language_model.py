@@ -84,14 +84,17 @@ def fit_language_model(
     return LanguageModel(counts, model)
 
 
-def _learn(batches: Iterable[pa.RecordBatch], start: MaxEnt, rate: float) -> Iterator[pa.RecordBatch]:
+def _learn(
+    batches: Iterable[pa.RecordBatch], start: MaxEnt, rate: float
+) -> Iterator[pa.RecordBatch]:
     model, seen = MaxEnt(start.classes, start.weights.copy(), start.visits.copy()), 0
     for chunk in chunks(batches):
         tokens = Tokens.of(chunk["text"])
         model.learn(tokens, rate)
         seen += len(tokens.codes)
     if seen:
-        for block, values in enumerate(np.array_split(np.append(model.weights, model.visits), _BLOCKS)):
+        parameters = np.append(model.weights, model.visits)
+        for block, values in enumerate(np.array_split(parameters, _BLOCKS)):
             yield _parameter_row(block, 0, seen, values)
 
 

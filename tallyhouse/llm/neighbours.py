@@ -12,7 +12,7 @@ segment at a time while the queries stream past it.
 import itertools
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -77,7 +77,11 @@ class VectorIndex:
     measured_recall: float
 
     def search(
-        self, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding"
+        self,
+        queries: DataFrame,
+        k: int,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
     ) -> DataFrame:
         """The result of ``nearest_neighbours`` for one more set of queries."""
         dimensions = self.selector.graph.centroids.shape[1]
@@ -185,7 +189,7 @@ def _ranked(matches: DataFrame, k: int, *keys: str) -> DataFrame:
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _with_lists(rows: DataFrame, choose) -> DataFrame:
+def _with_lists(rows: DataFrame, choose: Callable[[np.ndarray], tuple]) -> DataFrame:
     def lists(vectors: pa.Array) -> pa.Array:
         numbers, counts = choose(unit(matrix(vectors)))
         return pa.ListArray.from_arrays(offsets_of(counts), numbers.astype(np.int32))

@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, model: GatedAttention, text_column: str = "te
     as one empty passage. A model that saw no label scores every text 0.5.
     """
     returns = "score double, n_passages bigint, top_passage bigint"
-    return with_fields(docs, text_function(partial(_score, model=model), returns)(utf8(text_column)))
+    score = text_function(partial(_score, model=model), returns)
+    return with_fields(docs, score(utf8(text_column)))
 
 
 def _score(texts: pa.Array, model: GatedAttention) -> pa.Array:

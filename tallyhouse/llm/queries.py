@@ -122,3 +122,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+QUERIES = (
+    html_main_text,
+    language_id,
+    hash_tree_shards,
+    embedding_neighbours,
+    sentence_pieces,
+    substring_dedup,
+    language_model_scores,
+    quality_scores,
+    benchmark_contamination,
+    simhash_groups,
+)

@@ -16,13 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import (
-    binary_array,
-    flat_bytes,
-    offsets_of,
-    text_function,
-    utf8,
-)
+from tallyhouse.llm.batches import binary_array, flat_bytes, offsets_of, text_function, utf8
 from tallyhouse.llm.double_array import DoubleArrayTrie
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -51,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
-        """Read a model file with byte pieces; by default the one in the folder ``TOKENIZER_DIR``."""
+        """Read a model file with byte pieces; by default the one in ``$TOKENIZER_DIR``."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
         listing = sentencepiece.SentencePieceProcessor(model_file=path)
         surfaces, pieces, byte_ids = [], {}, {}
@@ -96,7 +90,8 @@ class PieceModel:
         """
         data, offsets = flat_bytes(texts)
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
+        data = np.insert(data, offsets[:-1][filled], ord(" "))
+        offsets = offsets + offsets_of(filled)
         cut = np.ones(len(data) + 1, bool)
         cut[1:-1] = ~self.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[offsets] = True

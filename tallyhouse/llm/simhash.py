@@ -71,9 +71,8 @@ def near_duplicate_groups(
     id links like any other, and its ``component_id`` is null only if no row of its group has one.
     """
     grouped = _grouped(docs, shingle_words, radius, id_column, text_column)
-    return grouped.select(
-        F.col("document.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
-    )
+    component = F.col("first.id").alias("component_id")
+    return grouped.select(F.col("document.id").alias(id_column), "fingerprint", component)
 
 
 def drop_near_duplicates(

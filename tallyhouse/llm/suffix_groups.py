@@ -32,7 +32,7 @@ _PREFIXES_PER_GROUP = 8
 
 @dataclass(frozen=True)
 class Windows:
-    """Every run of ``width`` words in a chunk: its ``text``, ``start`` word and ``anchor`` offset."""
+    """Each run of ``width`` words, with its ``text``, ``start`` word and ``anchor`` offset."""
 
     width: int
     words: Words

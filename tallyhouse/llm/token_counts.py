@@ -93,7 +93,9 @@ class TokenCounts:
         """
         key = document_key(id_column, text_column)
         texts = docs.select(
-            key["id"].alias("id"), key["checksum"].alias("checksum"), utf8(text_column).alias("text")
+            key["id"].alias("id"),
+            key["checksum"].alias("checksum"),
+            utf8(text_column).alias("text"),
         )
         rare = texts.mapInArrow(
             partial(_rare_tokens, head=self.head.tokens),

@@ -41,6 +41,9 @@ def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary):
     def words(count):
         return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 
+    def margin():
+        return rng.randint(0, 4)
+
     def edited(item):
         for _ in range(rng.randint(0, len(item) // 2)):
             at = rng.randrange(len(item))
@@ -48,7 +51,7 @@ def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary):
         return item
 
     items = [words(rng.randint(6, 24)) for _ in range(8)]
-    texts = [words(rng.randint(0, 4)) + edited(item) + words(rng.randint(0, 4)) for item in items * 20]
+    texts = [words(margin()) + edited(item) + words(margin()) for item in items * 20]
     table = pa.table({"item_id": range(8), "text": [" ".join(item).encode() for item in items]})
     index = PieceIndex.build(table, error_rate, min_words=6)
     found = index.matches(pa.array([" ".join(text).encode() for text in texts])).to_pylist()

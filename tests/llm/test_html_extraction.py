@@ -26,7 +26,8 @@ BLURB, COMMENT = prose(4, 14), prose(5, 300)
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{BLURB}</header><nav>{MENU}</nav><main><article>
-        <header><h1>Title</h1></header><aside>{BLURB}</aside>{BODY}<footer>{BLURB}</footer></article>
+        <header><h1>Title</h1></header><aside>{BLURB}</aside>{BODY}
+        <footer>{BLURB}</footer></article>
         <section id="comments"><article><p>{COMMENT}</p></article></section></main>
         <form><label>{BLURB}</label><textarea>x</textarea></form>""",
     "named divisions": f"""<div class="page has-sidebar"><div class="cookieNotice">{BLURB}</div>
@@ -69,7 +70,8 @@ def test_small_and_broken_pages(page, text):
 
 
 TAGS = "p div td tr li a nav main article h1 form svg br script table section".split()
-TOKENS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["x", BLURB, "<", "&", "<b hidden>"]
+TOKENS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+TOKENS += ["x", BLURB, "<", "&", "<b hidden>"]
 
 
 @given(st.lists(st.sampled_from(TOKENS), max_size=30))

@@ -47,8 +47,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
     late_turn = prose(1, 300) + " " + prose(1, 3000, "cc")
     docs = frame(spark, DOCS, [*odd_rows(), (20, "12 + 3"), (21, late_turn)])
     rows = rows_of(identify_languages(with_clashing_columns(docs, "score", "result"), model))
-    undetermined = [row for row in rows if row["lang_pred"] == "und"]
-    assert [(r["doc_id"], r["score"]) for r in undetermined] == [(n, 0) for n in (1, 2, 3, None, 20)]
+    undetermined = [(row["doc_id"], row["score"]) for row in rows if row["lang_pred"] == "und"]
+    assert undetermined == [(doc_id, 0) for doc_id in (1, 2, 3, None, 20)]
     assert [row["lang_pred"] for row in rows[-3:]] == ["aa", "und", "cc"]
     assert all(0 <= row["score"] <= 1 for row in rows)
     assert_columns_kept(rows, "result")

@@ -73,8 +73,8 @@ def test_the_next_token_has_a_proper_distribution(model, history):
 def test_odd_rows_and_clashing_columns(spark, model):
     assert 0 < len(model.counts.head.tokens) < model.counts.distinct - 10
     names = ("document", "local", "rare", "tokens")
-    docs = with_clashing_columns(frame(spark, DOCS, [*odd_rows(), (9, TRAINING[0])]), "score", *names)
-    rows = rows_of(score_texts(docs, model))
+    docs = frame(spark, DOCS, [*odd_rows(), (9, TRAINING[0])])
+    rows = rows_of(score_texts(with_clashing_columns(docs, "score", *names), model))
     assert len(rows) == docs.count()
     assert_exact_counts(rows, TRAINING)
     assert_columns_kept(rows, *names)

@@ -15,7 +15,8 @@ from tests.support import table_rows
 
 def vectors_frame(spark, rows):
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
-    return spark.createDataFrame(pa.table([[r[0] for r in rows], [r[1] for r in rows]], schema=schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def recall(found, vectors, query_ids):

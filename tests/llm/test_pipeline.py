@@ -16,7 +16,8 @@ PASSAGE, ITEM = prose("passage", 60), prose("item", 24)
 
 def write_corpus(folder, texts):
     rows = [
-        (n, text, None if n == 9 else "aa", None, len(text or ""), *["mine"] * 3) for n, text in texts
+        (n, text, None if n == 9 else "aa", None, len(text or ""), *["mine"] * 3)
+        for n, text in texts
     ]
     pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
     items = arrow_table("item_id bigint, text string", [(1, ITEM), (2, None)])

@@ -78,8 +78,9 @@ def test_the_trie_finds_exactly_its_keys(keys, noise):
     entries, data = {key: n for n, key in enumerate(keys)}, noise.join(keys) + noise
     limits = np.full(len(data), len(data))
     matches = DoubleArrayTrie.build(entries).matches(np.frombuffer(data, np.uint8), limits)
-    found = {(start, value) for _, starts, values in matches for start, value in zip(starts, values)}
-    assert found == {(i, entries[k]) for k in keys for i in range(len(data)) if data.startswith(k, i)}
+    found = {match for _, starts, values in matches for match in zip(starts, values)}
+    places = range(len(data))
+    assert found == {(at, entries[k]) for k in keys for at in places if data.startswith(k, at)}
 
 
 def test_odd_rows_and_clashing_columns(spark, model):

@@ -34,7 +34,7 @@ def test_shares_follow_the_weights_of_an_uneven_tree(ids):
     assert counts == pytest.approx({n: ROWS * places[n][2] / 10 for n in range(4)}, rel=0.06)
 
 
-@pytest.mark.parametrize(("count", "region", "rack"), [(8, "region-1", "rack-3"), (5, "new", "new")])
+@pytest.mark.parametrize(("count", "region", "rack"), [(8, "region-1", "rack-3"), (5, "x", "y")])
 def test_one_more_shard_takes_its_share_and_only_into_itself(ids, count, region, rack):
     tree = ShardTree.regular(count)
     moves = moved_rows(ids, tree, tree.grown(region, rack)).groupBy("to_shard").count()
@@ -64,7 +64,8 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path, as_if_lar
     write_shards(ids, tree, str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     written = [number for file in files for number in pq.read_table(file)["doc_id"].to_pylist()]
-    assert written == [r.doc_id for r in assign_shards(ids, tree).orderBy("shard", "slot").collect()]
+    by_slot = assign_shards(ids, tree).orderBy("shard", "slot").collect()
+    assert written == [row.doc_id for row in by_slot]
 
 
 @pytest.mark.parametrize("shards", [(), (Shard(0, "a", "a", -1),), (Shard(0, "a", "a"),) * 2])

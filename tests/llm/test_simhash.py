@@ -54,7 +54,8 @@ def test_chains_and_crowds_are_linked_across_lanes_and_tiles(spark, radius, lane
 def test_odd_rows_are_grouped_like_any_others(spark):
     rows = [(doc_id, text and text[-200_000:]) for doc_id, text in odd_rows()] + [(None, "alone")]
     groups = near_duplicate_groups(frame(spark, DOCS, rows)).collect()
-    assert Counter((n, v % 2**64, first) for n, v, first in groups) == Counter(expected_groups(rows))
+    found = Counter((doc_id, value % 2**64, first) for doc_id, value, first in groups)
+    assert found == Counter(expected_groups(rows))
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -55,7 +55,9 @@ def test_words_are_split_at_ascii_white_space(texts):
     assert spelled == [text.lower().split() for text in texts]
 
 
-@given(st.lists(st.text("ab", max_size=40).map(" ".join), min_size=1, max_size=6), st.integers(1, 13))
+@given(
+    st.lists(st.text("ab", max_size=40).map(" ".join), min_size=1, max_size=6), st.integers(1, 13)
+)
 @settings(max_examples=300, deadline=None)
 def test_the_sparse_tree_finds_exactly_the_repeated_windows(texts, width):
     windows = Windows.of(pa.array([text.encode() for text in texts]), width)
@@ -83,7 +85,8 @@ def test_no_group_outgrows_its_size_however_hot_a_passage_is(spark):
 
 
 def test_spans_are_maximal_and_white_space_outside_them_stays(spark):
-    docs = docs_frame(spark, ["a b c d", " x\ta b c d\ny  z\n", "b  c d q\n\nr a b\nc\n", "p p p p"])
+    given_texts = ["a b c d", " x\ta b c d\ny  z\n", "b  c d q\n\nr a b\nc\n", "p p p p"]
+    docs = docs_frame(spark, given_texts)
     assert sorted(find_repeats(docs, 3).collect()) == [(1, 1, 5), (2, 0, 3), (2, 5, 8)]
     texts = [row.text for row in sorted(remove_repeats(docs, 3).collect())]
     assert texts == ["a b c d", " x\ty  z\n", "q\n\nr", "p p p p"]
