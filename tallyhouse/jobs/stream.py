@@ -83,7 +83,7 @@ def run_relay_job(
 
 
 def relay_consumer(spark: SparkSession, log: FolderLog, output_dir: str) -> Consumer:
-    """The consumer of ``run_relay_job``, which may follow the log from before its first delivery."""
+    """The consumer of ``run_relay_job``, which may start before the first delivery."""
     return received_messages(log.subscribe(route_table(spark, output_dir).latest()), output_dir)
 
 

@@ -40,7 +40,8 @@ def judge_feeds(
     rows = from_files.unionByName(from_log, allowMissingColumns=True)
     judged = classify(rows, extra_rules={"nameless": trim_name("town") == ""})
     judged = judged.withColumn("status", F.coalesce("reason", "status")).drop("reason")
-    return judged.withColumns({c: F.when(~has_status("clean"), F.col(c)) for c in ("raw", "payload")})
+    is_rejected = ~has_status("clean")
+    return judged.withColumns({c: F.when(is_rejected, F.col(c)) for c in ("raw", "payload")})
 
 
 def rows_set_aside(judged: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def final_results(
     if sorted(precedence) != sorted(FEEDS):
         raise ValueError(f"the precedence must name each of {', '.join(FEEDS)} once")
     standing = -F.array_position(F.array(*map(F.lit, precedence)), F.col("feed"))
-    entry = F.struct(standing.alias("standing"), "row_id", *PARTITION_KEYS, "feed", "region", *COUNTS)
+    entry = F.struct(
+        standing.alias("standing"), "row_id", *PARTITION_KEYS, "feed", "region", *COUNTS
+    )
     # Each spelling is reduced to its winner first, so a much-reported town is no hot key below.
     spellings = checkpoint(
         fold_names(judged.where(has_status("clean")))

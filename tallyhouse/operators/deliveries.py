@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import wide
 
 @dataclass(frozen=True)
 class Delivery:
-    """A ``name`` that follows from the rows alone, in whatever order, and the range of their ids."""
+    """A ``name`` that follows from the rows alone, in any order, and the range of their ids."""
 
     name: str
     first_id: int
@@ -25,7 +25,8 @@ class Delivery:
     @classmethod
     def from_facts(cls, facts: Row) -> "Delivery":
         """Describe a delivery by its marks, merged into one row."""
-        return cls(f"rows{facts.digest or 0}", facts.first_return_id or 0, facts.last_return_id or 0)
+        name = f"rows{facts.digest or 0}"
+        return cls(name, facts.first_return_id or 0, facts.last_return_id or 0)
 
 
 def with_marks(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def margins_and_stakes(
 ) -> DataFrame:
     """Per region and for the country, the lead among trusted returns against the votes in doubt.
 
-    A return is in doubt if it is not clean, or a count lies beyond its ``upper`` or ``lower`` bound.
+    A return is in doubt if it is not clean, or has a count beyond its ``upper`` or ``lower`` bound.
     At stake are its voters or, without any, its electors; without both the stake is unknown.
     """
     doubts = [F.col(count) > bound for count, bound in upper.items()]

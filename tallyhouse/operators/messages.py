@@ -75,7 +75,7 @@ def accepted_messages(messages: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def judge(messages: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Decode every message, and add the ``reason`` to reject it: 'unassigned', its fault or null."""
+    """Decode each message and add the ``reason`` to reject it: 'unassigned', a fault or null."""
     reason = F.when(F.col("is_assigned"), F.col("fault")).otherwise("unassigned")
     return decode(mark_assigned(messages, assigned)).withColumn("reason", reason)
 
@@ -99,9 +99,8 @@ def repair_payloads(messages: DataFrame) -> DataFrame:
 
     surplus = F.array_size("parts") - len(FIELDS)
     town = F.array_join(F.slice("parts", len(NAMES), F.greatest(surplus, F.lit(0)) + 1), ",")
-    counts = F.transform(
-        F.slice("parts", -len(COUNTS), len(COUNTS)), lambda cell: F.regexp_replace(cell, r"\.0\z", "")
-    )
+    counts = F.slice("parts", -len(COUNTS), len(COUNTS))
+    counts = F.transform(counts, lambda cell: F.regexp_replace(cell, r"\.0\z", ""))
     fields = F.concat(F.slice("parts", 1, len(NAMES) - 1), F.array(town), counts)
     fits = (surplus == 0) | ((surplus > 0) & ~town.rlike("[0-9]"))
     record = join_record(F.get("mended", place) for place in range(len(FIELDS)))

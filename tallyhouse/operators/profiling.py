@@ -165,7 +165,8 @@ def traces(raw: DataFrame, stretches: int = 200) -> DataFrame:
     """
     ids = raw.select("return_id", F.lit(1).alias("rows"))
     stretch = quotient(F.col("rows_before") * stretches, F.col("rows_total"))
-    firsts = running_totals(ids, [], ["return_id"], ["rows"]).groupBy(stretch).agg(F.min("return_id"))
+    numbered = running_totals(ids, [], ["return_id"], ["rows"])
+    firsts = numbered.groupBy(stretch).agg(F.min("return_id"))
     starts = sorted(first for _, first in firsts.collect()) or [0]
     placed = type_counts(raw).withColumn("from_return_id", F.expr(_last_start_reached(starts)))
     values = cells(placed, COUNTS, ["from_return_id"]).dropna()
@@ -179,8 +180,9 @@ def _last_start_reached(starts: Sequence[int]) -> str:
     """A binary search for the largest of the sorted ids that is not above ``return_id``, in SQL."""
     if len(starts) == 1:
         return f"{starts[0]}L"
-    below, above = starts[: len(starts) // 2], starts[len(starts) // 2 :]
-    return f"IF(return_id < {above[0]}L, {_last_start_reached(below)}, {_last_start_reached(above)})"
+    middle = len(starts) // 2
+    below, above = _last_start_reached(starts[:middle]), _last_start_reached(starts[middle:])
+    return f"IF(return_id < {starts[middle]}L, {below}, {above})"
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

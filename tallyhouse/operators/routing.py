@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import aliased, sums
+from tallyhouse.functions.columns import aliased
 from tallyhouse.functions.text import topic_name
 from tallyhouse.operators.regions import FALLBACK_REGION, repair_regions
 
@@ -29,7 +29,8 @@ def first_appearances(
 
 
 def _merged_columns(carried: dict[str, Column]) -> list[Column]:
-    return [*aliased(**{"first_return_id": F.min("first_return_id"), **carried}), *sums("row_count")]
+    own = {"first_return_id": F.min("first_return_id"), "row_count": F.sum("row_count")}
+    return aliased(**own | carried)
 
 
 def list_provinces(appearances: DataFrame, partitions: int = PARTITIONS_PER_TOPIC) -> DataFrame:

@@ -18,7 +18,8 @@ def threshold_outliers(
 ) -> DataFrame:
     """Find huge no votes, hardly any male voters and many contested ballots."""
     upper = {"votes_no": max_votes_no, "votes_contested": max_contested}
-    return anomalies.beyond_bounds(inputs.trimmed(spark, data_dir), upper, {"voters_m": min_voters_m})
+    lower = {"voters_m": min_voters_m}
+    return anomalies.beyond_bounds(inputs.trimmed(spark, data_dir), upper, lower)
 
 
 def outcome_margins(

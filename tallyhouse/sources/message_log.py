@@ -58,14 +58,15 @@ class FolderLog:
             return
         ends = empty_table(spark, _ENDS_SCHEMA)
         if (newest := table.newest()) is not None:
-            ends = as_lookup(spark.read.schema(_ENDS_SCHEMA).parquet(f"{table.path_of(newest)}/_ends"))
+            stored = spark.read.schema(_ENDS_SCHEMA).parquet(f"{table.path_of(newest)}/_ends")
+            ends = as_lookup(stored)
         counted = running_totals(messages.withColumn("one", F.lit(1)), keys, order, ["one"])
         numbered = counted.join(ends, keys, "left").fillna(0, ["next_offset"])
         offset = F.expr("next_offset + one_before AS msg_offset")
         new_ends = numbered.select(*keys, F.expr("next_offset + one_total"))
+        all_ends = ends.union(new_ends).groupBy(keys).agg(F.max("next_offset").alias("next_offset"))
         with table.draft(label=name) as draft:
             self._write(numbered.select(*messages.columns, offset), draft.path)
-            all_ends = ends.union(new_ends).groupBy(keys).agg(F.max("next_offset").alias("next_offset"))
             all_ends.write.parquet(f"{draft.path}/_ends")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -102,16 +103,19 @@ class KafkaLog:
 
     def append(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         """Send a delivery to its partitions. By default it is named after its content."""
-        ledger = VersionedTable(messages.sparkSession, self.ledger)
-        delivery = delivery or Delivery.of(messages)
-        _append_shifted(ledger, messages, delivery, lambda rows, _: self.send(self.to_records(rows)))
+        _append_shifted(
+            VersionedTable(messages.sparkSession, self.ledger),
+            messages,
+            delivery or Delivery.of(messages),
+            write=lambda numbered, _: self.send(self.to_records(numbered)),
+        )
 
     def send(self, records: DataFrame) -> None:
         """Hand records to the connector."""
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
 
     def subscribe(self, assigned: DataFrame) -> DataFrame:
-        """A stream of the assigned partitions. A restart reads new ones from their first message."""
+        """A stream of the assigned partitions. A restart reads new ones from their start."""
         reader = assigned.sparkSession.readStream.format("kafka")
         return self.from_records(reader.options(**self.consumer_options(assigned)).load())
 
@@ -168,7 +172,7 @@ MessageLog = FolderLog | KafkaLog
 
 
 def open_log(location: str, output_dir: str) -> MessageLog:
-    """The log at a folder path, or at ``kafka://host:port[,...]`` with a ledger in ``output_dir``."""
+    """The log in a folder, or at ``kafka://host:port[,...]`` with a ledger in ``output_dir``."""
     if location.startswith(KAFKA_PREFIX):
         return KafkaLog(location.removeprefix(KAFKA_PREFIX), f"{output_dir}/sent")
     return FolderLog(location)

@@ -142,7 +142,7 @@ def write_reports_per_file(reports: DataFrame, inputs: DataFrame, output_dir: st
 def current_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """For each ``source_file`` and ``report`` that is due, the ``version`` that holds it.
 
-    A file's reports are those of the last run that covered it, so one that is no longer due is gone.
+    A file's reports are those of the last run that covered it, so one no longer due is gone.
     """
     runs = VersionedTable(spark, f"{output_dir}/reports")
     if (newest := runs.newest()) is None:

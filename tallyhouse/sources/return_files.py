@@ -86,7 +86,8 @@ def _scan_text(
     else:
         schema, name = "line_text string", "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     scan = reader.schema(schema).text(path, lineSep=line_end)
-    return scan.selectExpr(f"{name} AS source_file", "line_text", *(f"_metadata.{c}" for c in _SPLIT))
+    split = (f"_metadata.{column}" for column in _SPLIT)
+    return scan.selectExpr(f"{name} AS source_file", "line_text", *split)
 
 
 def _scan_returns(

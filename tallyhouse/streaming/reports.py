@@ -79,7 +79,8 @@ def corrected_report(messages: DataFrame, assigned: DataFrame, folder: str) -> C
     """
     spark = messages.sparkSession
     report = RunningReport(spark, folder, ["counted_messages"])
-    feeder, arrivals = _newest_per_batch(accepted_messages(messages, assigned), f"{folder}/arrivals")
+    accepted = accepted_messages(messages, assigned)
+    feeder, arrivals = _newest_per_batch(accepted, f"{folder}/arrivals")
     now = F.current_timestamp()
     entries = F.collect_list(F.struct(*_FIGURES, "batch_time")).alias("entries")
     towns = arrivals.withColumn("batch_time", now).groupBy(*_TOWN_KEYS).agg(entries)

@@ -79,7 +79,8 @@ def test_the_foremost_feed_wins_a_town_and_a_rerun_replaces_the_tables(spark, tm
         return_messages=[a_message(*message) for message in enumerate(payloads)],
         topic_partitions=[("NORD", 0)],
     )
-    for precedence, electors in {"returns,lines,messages": 1000, "lines,messages,returns": 2000}.items():
+    winners = {"returns,lines,messages": 1000, "lines,messages,returns": 2000}
+    for precedence, electors in winners.items():
         results = places.consolidate_feeds(spark, data_dir, str(tmp_path), precedence)
         found = sorted(results.select("town", "candidate_count", "electors").collect())
         assert found == [("BORGO", 3, electors), ("PORTO", 0, None)]
