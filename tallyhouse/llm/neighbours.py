@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import offsets_of, run_starts
 from tallyhouse.llm.centroid_graph import CentroidGraph, unit
 from tallyhouse.llm.cosine_ranking import best_matches, matrix, top_per_query
+from tallyhouse.llm.sampling import draw_by_id
 from tallyhouse.workspace import checkpoint
 
 _MIN_SAMPLE_ROWS_PER_LIST = 8
@@ -150,14 +151,16 @@ def build_index(
     if settings.neighbours < 1 or not 0 < settings.target_recall <= 1:
         raise ValueError("ask for at least one neighbour, and a recall above 0 and up to 1")
     rows = _usable(corpus, id_column, vector_column)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
+    lengths = rows.groupBy(F.size("vector").alias("length"))
+    lengths = lengths.agg(F.count("*").alias("rows"), F.approx_count_distinct("id").alias("ids"))
+    usual = lengths.orderBy(F.desc("rows"), "length").first()
     if usual is None:
         return None
     rows = rows.where(F.size("vector") == usual["length"])
 
-    sample = np.unique(unit(_draw(rows, settings.sample_rows, "fit")[1]), axis=0)
-    lists = min(2 * math.isqrt(usual["count"]), math.ceil(len(sample) / _MIN_SAMPLE_ROWS_PER_LIST))
+    _, sample = _as_arrays(draw_by_id(rows, settings.sample_rows, usual["ids"], "fit"))
+    sample = np.unique(unit(sample), axis=0)
+    lists = min(2 * math.isqrt(usual["rows"]), math.ceil(len(sample) / _MIN_SAMPLE_ROWS_PER_LIST))
     graph = CentroidGraph.fit(sample, lists)
     posted = checkpoint(_with_lists(rows, partial(_post, graph=graph, settings=settings)))
 
@@ -165,7 +168,8 @@ def build_index(
     list_rows, home_rows = np.ones(lists, np.int64), np.zeros(lists, np.int64)
     for number, total, at_home in sizes.agg(F.count("*"), F.count_if(F.col("pos") == 0)).collect():
         list_rows[number], home_rows[number] = total, at_home
-    selector, recall = _calibrate(posted, ListSelector(graph, home_rows), settings)
+    probes = draw_by_id(posted, settings.calibration_queries, usual["ids"], "calibrate")
+    selector, recall = _calibrate(posted, probes, ListSelector(graph, home_rows), settings)
     return VectorIndex(posted, selector, -(-list_rows // settings.segment_rows), recall)
 
 
@@ -178,9 +182,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
-def _draw(rows: DataFrame, count: int, purpose: str) -> tuple[np.ndarray, np.ndarray]:
-    drawn = rows.select("id", "vector").orderBy(F.xxhash64(F.lit(purpose), "id")).limit(count)
-    table = drawn.toArrow()
+def _as_arrays(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = sample.select("id", "vector").toArrow()
     return table["id"].to_numpy(), matrix(table["vector"].combine_chunks())
 
 
@@ -212,11 +215,11 @@ def _select_lists(
 
 
 def _calibrate(
-    posted: DataFrame, selector: ListSelector, settings: IndexSettings
+    posted: DataFrame, probes: DataFrame, selector: ListSelector, settings: IndexSettings
 ) -> tuple[ListSelector, float]:
-    """Raise the ratio until the selected lists hold enough of some rows' true neighbours."""
+    """Raise the ratio until the selected lists hold enough of the probes' true neighbours."""
     k = settings.neighbours
-    ids, vectors = _draw(posted, settings.calibration_queries, "calibrate")
+    ids, vectors = _as_arrays(probes)
     _, different = np.unique(vectors, axis=0, return_index=True)
     ids, vectors = ids[different], vectors[different]
 

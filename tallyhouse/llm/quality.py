@@ -21,7 +21,7 @@ from tallyhouse.llm.batches import (
     with_fields,
 )
 from tallyhouse.llm.passages import FEATURE_COUNT, passage_features
-from tallyhouse.llm.sampling import bounded_sample
+from tallyhouse.llm.sampling import bounded_sample, draw_by_id
 from tallyhouse.workspace import checkpoint
 
 TRAINING_DOCUMENTS = 8_192
@@ -44,12 +44,10 @@ def fit_quality_classifier(
     The sample has at most ``training_documents`` labels and ``training_bytes`` of text. Other
     labels, null ids and labels without a document are ignored. An id with both labels teaches both.
     """
-    chosen = (
-        labels.select(F.col(id_column).cast("bigint").alias("id"), F.col(label_column).alias("label"))
-        .where(F.isnotnull("id") & F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("id"), "label")
-        .limit(training_documents)
-    )
+    usable = labels.select(F.col(id_column).cast("bigint"), label_column).toDF("id", "label")
+    usable = usable.where(F.isnotnull("id") & F.col("label").isin(0, 1))
+    (ids,) = usable.agg(F.approx_count_distinct("id")).first()
+    chosen = draw_by_id(usable, training_documents, ids, "quality")
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     labelled = checkpoint(texts.join(F.broadcast(chosen.distinct()), "id").select("text", "label"))
     encode = text_function(_packed_features, "binary")

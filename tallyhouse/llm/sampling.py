@@ -1,4 +1,4 @@
-"""A repeatable sample of labelled texts whose size does not depend on the corpus."""
+"""Repeatable samples for fitting models, whose size does not depend on the corpus."""
 
 from collections import Counter
 
@@ -11,6 +11,17 @@ _LEVELS_PER_HALVING = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
+def draw_by_id(rows: DataFrame, count: int, distinct_ids: int, purpose: str) -> DataFrame:
+    """At most ``count`` rows: those whose ``id`` has the least hash, which differs by ``purpose``.
+
+    ``distinct_ids`` may be an estimate. It gives a bar that only a few times ``count`` ids pass,
+    without which every partition would send ``count`` rows to the one task that keeps the least.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(purpose), "id"), 1)
+    bar = 2.0**63 * (2 * count + 64) / max(distinct_ids, 1)
+    return rows.where(draw <= bar).orderBy(draw, *rows.columns).limit(count)
+
+
 def bounded_sample(rows: DataFrame, max_bytes: int, stratum: Column | None = None) -> DataFrame:
     """Whole rows, chosen by a hash of their ``text``, of at most ``max_bytes`` per stratum.
 
