@@ -2,11 +2,12 @@
 
 Each line's characters are divided by its tags, the ratios are smoothed with a Gaussian, and two
 clusters of the smoothed values part content from the rest. Ratios alone would lose an article's
-short lines and keep a wordy advert, so the markup helps twice: what it declares to be furniture
-counts no characters, and the content region is widened to the edges of the element it lies in.
+short lines and keep a wordy advert, so the markup helps twice: furniture and comment threads
+count no characters, and the content region is widened to the edges of the element it lies in.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ SMOOTHING_LINES = 1.5
 _LANDMARK_WEIGHT = 4
 _TITLE_WEIGHT = 4
 _LINES_FROM_TITLE = 4
+_SIGNATURE_CHARS = 60
+_COMMENT_LINES = 6
 
 
 def extract_main_text(
@@ -48,7 +51,7 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     if not page.lines:
         return ""
     chars, linked, tags = np.array([(len(x.text), x.link_chars, x.tags) for x in page.lines]).T
-    eligible = ~_furniture_lines(page, chars)
+    eligible = ~_covered(page, [*_furniture(page, chars), *_comments(page)])
     prose = eligible & (2 * linked <= chars)
     if not prose.any():
         return ""
@@ -82,8 +85,17 @@ def cluster_threshold(values: np.ndarray) -> float:
     return border**2
 
 
-def _furniture_lines(page: Page, chars: np.ndarray) -> np.ndarray:
-    """Which lines lie in furniture. A form or the like that wraps the whole article is none."""
+def _covered(page: Page, elements: list[Element]) -> np.ndarray:
+    """Which lines lie in any of the elements."""
+    nesting = np.zeros(len(page.lines) + 1, int)
+    for element in elements:
+        nesting[element.first] += 1
+        nesting[element.end] -= 1
+    return np.cumsum(nesting[:-1]) > 0
+
+
+def _furniture(page: Page, chars: np.ndarray) -> Iterator[Element]:
+    """What the markup declares to be furniture, unless it wraps the article, as a form may."""
     chars_before = offsets_of(chars).tolist()
     titles_before = offsets_of([line.block.tag == "h1" for line in page.lines]).tolist()
     paragraphs_before = offsets_of([line.block.tag == "p" for line in page.lines]).tolist()
@@ -92,7 +104,6 @@ def _furniture_lines(page: Page, chars: np.ndarray) -> np.ndarray:
         if element.tag == "main" or element in around_main:
             around_main.update((element, element.parent))
 
-    nesting = np.zeros(len(chars) + 1, int)
     for element in page.elements:
         if element.is_furniture and element not in around_main:
             first, end = element.first, element.end
@@ -101,9 +112,30 @@ def _furniture_lines(page: Page, chars: np.ndarray) -> np.ndarray:
                 and paragraphs_before[end] > paragraphs_before[first]
                 and 2 * (chars_before[end] - chars_before[first]) > chars_before[-1]
             )
-            nesting[first] += not wraps_article
-            nesting[end] -= not wraps_article
-    return np.cumsum(nesting[:-1]) > 0
+            if not wraps_article:
+                yield element
+
+
+def _comments(page: Page) -> Iterator[Element]:
+    """Comments that no name gives away: like divisions side by side, each opened by a signature."""
+    titles_before = offsets_of([line.block.tag in ("h1", "h2") for line in page.lines])
+
+    def is_signed(element: Element) -> bool:
+        if not 2 <= element.end - element.first <= _COMMENT_LINES:
+            return False
+        opening = page.lines[element.first]
+        is_label = len(opening.text) <= _SIGNATURE_CHARS and opening.text[-1] not in ".?!"
+        has_title = titles_before[element.end] > titles_before[element.first]
+        return is_label and opening.block.tag not in (*HEADINGS, "li", "td", "th") and not has_title
+
+    # Comments follow an article, so a heading and some text must come before them.
+    headings = (number for number, line in enumerate(page.lines) if line.block.tag in HEADINGS)
+    earliest = next(headings, len(page.lines)) + 2
+    siblings = defaultdict(list)
+    for element in page.elements:
+        if element.box is element and element.first >= earliest and is_signed(element):
+            siblings[element.kind].append(element)
+    return (element for group in siblings.values() if len(group) > 1 for element in group)
 
 
 def _home(page: Page, dense_chars: np.ndarray, eligible: np.ndarray) -> Element:
@@ -131,28 +163,30 @@ def _home(page: Page, dense_chars: np.ndarray, eligible: np.ndarray) -> Element:
 
 def _widen(page: Page, home: Element, dense: np.ndarray, prose: np.ndarray) -> np.ndarray:
     """The article's lines: from its title to the last that stands where dense lines stand."""
-
-    def kind(element: Element) -> tuple:
-        return element.parent, element.tag, element.classes
-
-    scope = np.zeros(len(page.lines), bool)
+    # An article may come in several parts of one kind, with other things in between.
     in_parts = home.classes or home.tag == "section"
-    for element in page.elements:
-        if element is home or (in_parts and kind(element) == kind(home)):
-            scope[element.first : element.end] = True
-
-    dense_kinds = {kind(page.lines[number].block.box) for number in np.flatnonzero(dense & scope)}
-    dense_kinds.add(kind(home.box))
+    parts = [e for e in page.elements if e.kind == home.kind and dense[e.first : e.end].any()]
+    scope = _covered(page, [home, *parts] if in_parts else [home])
+
+    dense_kinds = {page.lines[number].block.box.kind for number in np.flatnonzero(dense & scope)}
+    if home.parent:
+        dense_kinds.add(home.box.kind)
+    elif home.kind in dense_kinds:
+        # The article lies directly in the body, so the divisions beside it are not its own.
+        dense_kinds = {home.kind}
     core = [
         number
         for number in np.flatnonzero(scope & prose)
-        if home.tag == "article" or kind(page.lines[number].block.box) in dense_kinds
+        if home.tag == "article" or page.lines[number].block.box.kind in dense_kinds
     ] or np.flatnonzero(scope & prose).tolist()
     first, last = core[0], core[-1]
 
-    if not any(page.lines[number].block.tag == "h1" for number in core):
+    if home.tag != "article" and all(page.lines[number].block.tag != "h1" for number in core):
         above = range(max(0, first - _LINES_FROM_TITLE), first)
         first = max((n for n in above if page.lines[n].block.tag == "h1"), default=first)
         scope[first : core[0]] |= prose[first]
     scope[:first] = scope[last + 1 :] = False
+    # Bare text with a link, in a division of its own among the paragraphs, is an advert.
+    if any(page.lines[number].block.tag == "p" for number in core):
+        scope &= [not x.link_chars or x.block.tag != "div" or x.block is home for x in page.lines]
     return scope

@@ -68,6 +68,11 @@ class Element:
     first: int = 0
     end: int = 0
 
+    @property
+    def kind(self) -> tuple:
+        """What the element has in common with siblings that play the same part."""
+        return self.parent, self.tag, self.classes
+
 
 @dataclass(frozen=True, slots=True)
 class Line:

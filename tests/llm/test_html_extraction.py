@@ -36,6 +36,10 @@ LAYOUTS = {
         <div class="sidebar"><p>{COMMENT}</p></div></div>""",
     "nameless divisions": f"""<div>{BLURB}</div><div>{MENU}</div><div><h1>Title</h1>{BODY}</div>
         <div><div><b>Ann</b><p>{BLURB}</p></div><div><b>Bo</b><p>{BLURB}</p></div></div>""",
+    "one container": f"""<div class="box">{MENU}</div><div class="box"><h1>Title</h1>
+        <p>{BLOCKS[0]}<div>Buy it <a>here</a> today</div><p>{"<p>".join(BLOCKS[1:])}
+        <div><a>Ann</a> wrote:<p>{COMMENT}</div><div><a>Bo</a> wrote:<p>{COMMENT}</div></div>
+        <div class="box">Small print</div>""",
     "flat": f"<div>{BLURB}</div>{MENU}<h1>Title</h1>{BODY}{MENU}<div>(c) Example</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Title</h1>{BODY}<td>{BLURB}<tr><td>{BLURB}</table>",
     "in a form": f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div></form>",
@@ -58,12 +62,13 @@ def test_the_article_is_found_in_any_layout(layout):
     [
         ("<p> a&amp;b \n&#233;<b>t</b>&eacute; <a href=x>go</a> on</p>", "a&b été go on"),
         ("plain text", "plain text"),
+        (f"{MENU}<div>{BLOCKS[0]}</div><p>Small print</p>", BLOCKS[0]),
         ("<p>seen<span hidden>not</span><!-- nor --><p style='display: none'>no<p>too", "seen too"),
         ("<nav><a>Home</a></nav><footer>Small print</footer>", ""),
         ("</div><![bogus <p>x</p>&#" + "9" * 5000 + ";", "x �"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["references", "no markup", "hidden", "only furniture", "broken", "deep"],
+    ids=["references", "no markup", "one block", "hidden", "only furniture", "broken", "deep"],
 )
 def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
