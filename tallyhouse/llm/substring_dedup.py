@@ -31,7 +31,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.suffix_groups import PrefixPlan, Windows, plan_prefixes
 from tallyhouse.llm.suffix_tree import repeated_windows
 from tallyhouse.llm.words import SPACE, is_blank, terminated
-from tallyhouse.workspace import checkpoint
+from tallyhouse.workspace import checkpoint_and_release
 
 WINDOW_WORDS = 13
 # A group of this many windows takes about 100 MB while its trees are built.
@@ -113,7 +113,8 @@ def _maximal_spans(
         .groupBy("id", "checksum", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    return checkpoint(merged.drop("span"))
+    # The suffixes leave the disks before the texts are shuffled to meet their spans.
+    return checkpoint_and_release(merged.drop("span"))
 
 
 def _send_suffixes(
