@@ -125,10 +125,19 @@ def _send_suffixes(
     for chunk in chunks(batches):
         waiting.append(_fragments(chunk, plan, width))
         if sum(fragments.nbytes for fragments in waiting) >= _SEND_BUFFER_BYTES:
-            yield _pack(pa.concat_batches(waiting))
-            waiting = []
+            yield _flush(waiting)
     if any(map(len, waiting)):
-        yield _pack(pa.concat_batches(waiting))
+        yield _flush(waiting)
+
+
+def _flush(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into blocks, and give back what Arrow's allocator would otherwise sit on."""
+    fragments = pa.concat_batches(waiting)
+    waiting.clear()
+    blocks = _pack(fragments)
+    del fragments
+    pa.default_memory_pool().release_unused()
+    return blocks
 
 
 def _fragments(chunk: pa.RecordBatch, plan: PrefixPlan, width: int) -> pa.RecordBatch:
@@ -199,11 +208,16 @@ def _group_spans(blocks: pa.Table, width: int) -> pa.Table:
     return pa.table({"id": ids, "checksum": checksums, "start": starts, "end": ends})
 
 
+def _word_numbers(data: np.ndarray) -> np.ndarray:
+    """Number the words, each of which ends in a space, so that only equal ones share a number."""
+    offsets = np.flatnonzero(np.append(True, data == SPACE))
+    return binary_array(data, offsets).dictionary_encode().indices.to_numpy()
+
+
 def _search_fragments(blocks: pa.Table, width: int) -> np.ndarray:
     ids, checksums, positions, counts = _places(blocks)
-    data = _unpack(blocks["words"])[0]
-    offsets = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
-    symbols = binary_array(data, offsets).dictionary_encode().indices.to_numpy()
+    symbols = _word_numbers(_unpack(blocks["words"])[0])
+    pa.default_memory_pool().release_unused()
 
     first_word = offsets_of(counts + width - 1)[:-1]
     fragment = np.repeat(np.arange(len(counts)), counts)
