@@ -7,6 +7,7 @@ of the history adds one row of weights, found by hashing the feature with the so
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,11 @@ from tallyhouse.llm.batches import flat_bytes
 from tallyhouse.llm.token_counts import SMOOTHING, Head, Tokens, positions_in
 from tallyhouse.llm.words import chain
 
-BRANCHES = 16
+_BRANCH_BITS = 4
+BRANCHES = 2**_BRANCH_BITS
 # How far back the words of each feature lie: a bigram, a trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-_BATCH_TOKENS = 1024
+_BATCH_TOKENS = 2048
 _MIN_STEPS_PER_CHUNK = 64
 _PRIOR_VISITS = 16
 _LOGIT_LIMIT = 30
@@ -75,18 +77,18 @@ class ClassTree:
 
     def leaves_of(self, tokens: pa.Array) -> np.ndarray:
         """The leaf of each token."""
-        leaves = self.ending_leaves[_endings(tokens)].astype(np.int64)
+        leaves = self.ending_leaves[_endings(tokens)]
         position = positions_in(tokens, self.words)
         leaves[position >= 0] = self.word_leaves[position[position >= 0]]
         return leaves
 
-    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes above the leaves and the branch taken at each, one row per level."""
-        nodes, branches = [leaves + len(self.priors)], []
-        for _ in range(self.depth):
-            branches.append((nodes[-1] - 1) % BRANCHES)
-            nodes.append((nodes[-1] - 1) // BRANCHES)
-        return np.stack(nodes[1:]), np.stack(branches)
+    def descend(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, the nodes above the leaves and the branch taken at each."""
+        nodes = np.zeros_like(leaves)
+        for below in reversed(range(self.depth)):
+            branches = (leaves >> below * _BRANCH_BITS) & (BRANCHES - 1)
+            yield nodes, branches
+            nodes = nodes * BRANCHES + branches + 1
 
 
 def _endings(tokens: pa.Array) -> np.ndarray:
@@ -113,12 +115,13 @@ class MaxEnt:
     def log_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, the log10 of its probability in context over its unigram probability."""
         leaves, features = self._examples(tokens)
-        gains = np.empty(len(leaves))
-        for start in range(0, len(leaves), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            _, taken, logits, _, totals = self._softmaxes(leaves[batch], features[:, batch])
-            levels = (logits.ravel()[taken] - np.log(totals)).reshape(self.classes.depth, -1)
-            gains[batch] = levels.sum(axis=0)
+        gains = np.zeros(len(leaves), np.float32)
+        for nodes, branches in self.classes.descend(leaves):
+            for start in range(0, len(leaves), _BATCH_TOKENS):
+                batch = slice(start, start + _BATCH_TOKENS)
+                logits = self._logits(self._rows(features[:, batch], nodes[batch]))
+                gains[batch] += logits.take(_cells(branches[batch]))
+                gains[batch] -= np.log(self._odds(logits, nodes[batch])[1])
         return gains / math.log(10)
 
     def learn(self, tokens: Tokens, rate: float) -> None:
@@ -129,50 +132,63 @@ class MaxEnt:
         """
         leaves, features = self._examples(tokens)
         shuffled = np.random.default_rng(len(leaves)).permutation(len(leaves))
-        steps = min(len(leaves), max(_MIN_STEPS_PER_CHUNK, len(leaves) // _BATCH_TOKENS))
-        for nodes in self.classes.paths(leaves)[0]:
-            rows = self._rows(features, nodes[None]).ravel()
-            self.visits[:] += np.bincount(rows, minlength=len(self.visits))
-        step_sizes = rate / np.sqrt(self.visits + _PRIOR_VISITS)
-
-        # Adding two weights at a time, as one complex number, halves the scattered writes.
-        paired, pairs = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
-        for batch in np.array_split(shuffled, steps):
-            rows, taken, _, odds, totals = self._softmaxes(leaves[batch], features[:, batch])
-            gradient = odds / -totals[:, None]
-            gradient.ravel()[taken] += 1
-            for active in rows:
-                change = (gradient * step_sizes[active, None]).view(np.complex64)
-                np.add.at(paired, (active[:, None] * len(pairs) + pairs).ravel(), change.ravel())
+        leaves, features = leaves[shuffled], features.take(shuffled, axis=1)
+        size = min(_BATCH_TOKENS, math.ceil(len(leaves) / _MIN_STEPS_PER_CHUNK))
+        # The levels' softmaxes are independent, and one level's rows stay in the cache.
+        for nodes, branches in self.classes.descend(leaves):
+            for hashes in features:
+                self.visits[:] += np.bincount(self._rows(hashes, nodes), minlength=len(self.visits))
+            step_sizes = rate / np.sqrt(self.visits + _PRIOR_VISITS)
+            for start in range(0, len(leaves), size):
+                batch = slice(start, start + size)
+                rows = self._rows(features[:, batch], nodes[batch])
+                surplus, totals = self._odds(self._logits(rows), nodes[batch])
+                surplus.ravel()[_cells(branches[batch])] -= totals
+                self._add(rows, surplus, step_sizes.take(rows) / -totals)
 
     def _examples(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's leaf, and the hashes of its history's features, one row per feature."""
         leaves = self.classes.leaves_of(tokens.distinct)[tokens.codes]
-        position = np.arange(len(leaves)) - np.repeat(tokens.offsets[:-1], np.diff(tokens.offsets))
-        earlier = {
-            distance: np.where(position >= distance, np.roll(leaves, distance), -1).view(np.uint64)
-            for distance in set().union(*FEATURES)
-        }
-        features = np.empty((len(FEATURES), len(leaves)), np.int64)
+        # The leaf number after the last stands for what lies before the start of a text.
+        before_start = BRANCHES**self.classes.depth
+        earlier = [leaves]
+        for _ in range(max(map(max, FEATURES))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][tokens.offsets[:-1]] = before_start
+
+        symbols = np.arange(before_start + 1, dtype=np.uint64)
+        features = np.zeros((len(FEATURES), len(leaves)), np.int32)
         for number, distances in enumerate(FEATURES):
-            hashes = np.full(len(leaves), number + 1, np.uint64)
             for distance in distances:
-                hashes = chain(hashes, earlier[distance])
-            features[number] = hashes >> 32
+                codes = chain(chain(symbols, number), distance).astype(np.int32)
+                features[number] ^= codes.take(earlier[distance])
         return leaves, features
 
     def _rows(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        rows = (features[:, None] + nodes * _NODE_STRIDE) & (len(self.weights) - 1)
-        return rows.reshape(len(features), -1)
+        return ((features + nodes * _NODE_STRIDE) & (len(self.weights) - 1)).astype(np.intp)
 
-    def _softmaxes(self, leaves: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Evaluate only the softmaxes on the leaves' paths, from only the features' rows."""
-        nodes, branches = self.classes.paths(leaves)
-        rows = self._rows(features, nodes)
+    def _logits(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of the few rows of weights that each token's features select."""
         logits = self.weights.take(rows[0], axis=0)
         for active in rows[1:]:
             logits += self.weights.take(active, axis=0)
-        odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits))
-        odds *= self.classes.priors.take(nodes.ravel(), axis=0)
-        taken = np.arange(len(logits)) * BRANCHES + branches.ravel()
-        return rows, taken, logits, odds, np.einsum("ij->i", odds)
+        return logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+
+    def _odds(self, logits: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Turn logits, in place, into unnormalised probabilities; and give their sums."""
+        odds = np.exp(logits, out=logits)
+        odds *= self.classes.priors.take(nodes, axis=0)
+        return odds, np.einsum("ij->i", odds)
+
+    def _add(self, rows: np.ndarray, directions: np.ndarray, amounts: np.ndarray) -> None:
+        """Move the row of each feature and token by its amount in the token's direction."""
+        # Adding two weights at a time, as one complex number, halves the scattered writes.
+        weights = self.weights.view(np.complex64)
+        rows, amounts = rows.ravel(), amounts.astype(np.complex64)
+        for column, direction in enumerate(directions.view(np.complex64).T.copy()):
+            np.add.at(weights[:, column], rows, (amounts * direction).ravel())
+
+
+def _cells(branches: np.ndarray) -> np.ndarray:
+    """Where each token's own branch lies in a flattened matrix of logits."""
+    return np.arange(0, len(branches) * BRANCHES, BRANCHES) + branches
