@@ -24,8 +24,9 @@ from tallyhouse.llm.batches import chunks, ranges, shuffle_partitions
 from tallyhouse.llm.words import Words, chain
 from tallyhouse.workspace import checkpoint
 
-# The plan goes to every task. It lengthens at most this many prefixes, of 8 bytes each.
-MAX_CROWDED_PREFIXES = 2**24
+# The plan goes to every task. A prefix takes 8 bytes of it, and a witness about 160.
+MAX_PLAN_BYTES = 256 * 1024**2
+_PREFIX_BYTES, _WITNESS_BYTES = 8, 160
 _PROBES_PER_GROUP = 1024
 _PREFIXES_PER_GROUP = 8
 
@@ -119,21 +120,29 @@ class PrefixPlan:
         return self.crowded.take(np.searchsorted(self.crowded, prefixes), mode="clip") == prefixes
 
 
-def plan_prefixes(texts: DataFrame, width: int, group_windows: int) -> PrefixPlan:
+def plan_prefixes(
+    texts: DataFrame, width: int, group_windows: int, max_bytes: int = MAX_PLAN_BYTES
+) -> PrefixPlan:
     """Plan groups of about ``group_windows`` windows for rows of ``id`` and binary ``text``.
 
     Like the bounds of a range partitioning, the weights of the prefixes are estimated from probes
-    spread over all texts. They decide where a suffix is examined, never whether.
+    spread over all texts. They decide where a suffix is examined, never whether. A plan that would
+    exceed ``max_bytes`` lengthens only the heaviest prefixes, which makes the groups less even.
     """
     stride = max(1, group_windows // _PROBES_PER_GROUP)
     probe = partial(_probes, width=width, stride=stride)
     probes = checkpoint(texts.mapInArrow(probe, "id bigint, digest binary, path array<bigint>"))
     total = probes.count()
     groups = max(2 * shuffle_partitions(texts), math.ceil(total * stride / group_windows))
-    limit = max(4, total / groups / _PREFIXES_PER_GROUP, total * width / MAX_CROWDED_PREFIXES)
+    limit = max(4, total / groups / _PREFIXES_PER_GROUP)
+
+    counts = probes.select(F.posexplode("path").alias("depth", "prefix")).groupBy("depth", "prefix")
+    crowded = checkpoint(counts.count().where(F.col("count") > limit))
+    size = F.sum(_PREFIX_BYTES + _WITNESS_BYTES * (F.col("depth") == width - 1).cast("int"))
+    while (crowded.where(F.col("count") > limit).agg(size).first()[0] or 0) > max_bytes:
+        limit *= 2
 
     heavy = F.col("count") > limit
-    crowded = probes.select(F.explode("path").alias("prefix")).groupBy("prefix").count()
     prefixes = crowded.where(heavy).select("prefix").toArrow()["prefix"].to_numpy()
     windows = probes.groupBy("digest").agg(F.count("*").alias("count"), F.min("id").alias("id"))
     witnesses = dict(windows.where(heavy).select("digest", "id").collect())

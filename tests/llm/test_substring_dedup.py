@@ -77,12 +77,16 @@ def test_hot_passages_in_small_groups_match_brute_force(spark, width, group_wind
 
 def test_no_group_outgrows_its_size_however_hot_a_passage_is(spark):
     rows = [(doc_id, text.encode()) for doc_id, text in hot_corpus()]
-    plan = plan_prefixes(frame(spark, "id bigint, text binary", rows), 13, group_windows=500)
+    corpus = frame(spark, "id bigint, text binary", rows)
+    plan = plan_prefixes(corpus, 13, group_windows=500)
     ids, texts = zip(*rows)
     group, settled = plan.route(Windows.of(pa.array(texts), 13), np.array(ids))
     assert np.bincount(group[~settled]).max() <= 2 * 500
     assert settled.mean() > 1 / 3
 
+    small = plan_prefixes(corpus, 13, group_windows=500, max_bytes=1000)
+    assert 0 < small.crowded.nbytes <= 1000 < plan.crowded.nbytes
+
 
 def test_spans_are_maximal_and_white_space_outside_them_stays(spark):
     given_texts = ["a b c d", " x\ta b c d\ny  z\n", "b  c d q\n\nr a b\nc\n", "p p p p"]
