@@ -23,10 +23,12 @@ def utf8(text: ColumnOrName) -> Column:
 
 
 def document_key(id_column: str, text_column: str) -> Column:
-    """What a result is joined back on. It tells apart texts that share an id or have none."""
-    return F.struct(
-        F.col(id_column).cast("bigint").alias("id"), F.crc32(utf8(text_column)).alias("checksum")
-    )
+    """What a result is joined back on. It tells apart texts that share an id or have none.
+
+    The checksum has 64 bits, as one of 32 would confuse two among only 100,000 such texts.
+    """
+    checksum = F.xxhash64(utf8(text_column))
+    return F.struct(F.col(id_column).cast("bigint").alias("id"), checksum.alias("checksum"))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
