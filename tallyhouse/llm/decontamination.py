@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import ranges, spare_name, text_function, utf8
+from tallyhouse.llm.batches import offsets_of, ranges, segment_sums, spare_name, text_function, utf8
 from tallyhouse.llm.words import Words, chain
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.workspace import checkpoint, measure
@@ -30,6 +30,8 @@ BENCHMARK_BYTES = 32 * 1024**2
 _MATCHES = "array<struct<item_id: bigint, distance: bigint>>"
 # A longer piece is looked up by this many of its words, which can only add hits.
 _KEY_WORDS = 8
+# Up to this many pieces with one key are verified sooner than they are screened.
+_FEW_PIECES = 2
 _ASCII_SEPARATORS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Characters beyond ASCII that are no part of a word, or else kana and ideographs.
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]|([぀-ヿ㐀-鿿])")
@@ -118,7 +120,7 @@ class PieceIndex:
         found = [[] for _ in range(len(texts))]
         for row, hits in self._hits(words, symbols).items():
             text = symbols[words.first[row] : words.first[row + 1]]
-            for item, starts in self._alignments(hits).items():
+            for item, starts in self._alignments(text, hits).items():
                 distance = self._verify(item, text, starts)
                 if distance <= self.budgets[item]:
                     found[row].append((self.item_ids[item].as_py(), distance))
@@ -138,15 +140,32 @@ class PieceIndex:
                 hits[row].append((position, slice(begin, end)))
         return hits
 
-    def _alignments(self, hits: list[tuple[int, slice]]) -> dict[int, set[int]]:
+    def _alignments(self, text: np.ndarray, hits: list[tuple[int, slice]]) -> dict[int, set[int]]:
         """By item, the positions at which it would start if there were no edit before a hit."""
         starts = defaultdict(set)
         for position, pieces in hits:
+            if pieces.stop - pieces.start > _FEW_PIECES:
+                pieces = self._screen(pieces, text, position)
             items, offsets = self.piece_items[pieces].tolist(), self.piece_offsets[pieces].tolist()
             for item, offset in zip(items, offsets):
                 starts[item].add(position - offset)
         return starts
 
+    def _screen(self, pieces: slice, text: np.ndarray, position: int) -> np.ndarray:
+        """The pieces whose item has enough of its words near the hit.
+
+        Items made from one template share a piece by the thousand. Each word of an item that is
+        absent from the hit's surroundings costs an edit, which rules out most and loses no match.
+        """
+        items = self.piece_items[pieces]
+        sizes, budgets = self.first[items + 1] - self.first[items], self.budgets[items]
+        reach = int((sizes + budgets).max())
+        absent = np.ones(2**16, bool)
+        absent[text[max(0, position - reach) : position + reach].astype(np.uint16)] = False
+        wanted = self.symbols[ranges(self.first[items], sizes)].astype(np.uint16)
+        least_edits = segment_sums(absent[wanted], offsets_of(sizes))
+        return pieces.start + np.flatnonzero(least_edits <= budgets)
+
     def _verify(self, item: int, text: np.ndarray, starts: set[int]) -> int:
         """The item's least distance around the starts. No word of the text is read twice."""
         pattern = self.symbols[self.first[item] : self.first[item + 1]].tolist()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.decontamination import (
     PieceIndex,
     drop_contaminated,
@@ -34,8 +34,9 @@ def test_the_bit_parallel_distance_is_that_of_the_table(pattern, text):
     assert myers_distance(pattern, text) == substring_distance(pattern, text)
 
 
+@pytest.mark.parametrize("template_words", [0, 16])
 @pytest.mark.parametrize(("error_rate", "vocabulary"), [(0, 50), (0.25, 3), (0.25, 50), (0.5, 8)])
-def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary):
+def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary, template_words):
     rng = random.Random(vocabulary)
 
     def words(count):
@@ -50,7 +51,8 @@ def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary):
             item = item[:at] + words(rng.randint(0, 1)) + item[at + rng.randint(0, 1) :]
         return item
 
-    items = [words(rng.randint(6, 24)) for _ in range(8)]
+    template = words(template_words)
+    items = [template + words(rng.randint(6, 24)) for _ in range(8)]
     texts = [words(margin()) + edited(item) + words(margin()) for item in items * 20]
     table = pa.table({"item_id": range(8), "text": [" ".join(item).encode() for item in items]})
     index = PieceIndex.build(table, error_rate, min_words=6)
@@ -61,6 +63,22 @@ def test_pieces_lose_no_match_within_the_budget(error_rate, vocabulary):
         assert {match["item_id"]: match["distance"] for match in matches} == expected
 
 
+def test_a_phrase_that_opens_every_item_is_not_verified_against_them_all(monkeypatch):
+    verified = []
+
+    def watched(pattern, text):
+        verified.append(pattern)
+        return myers_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "myers_distance", watched)
+    phrase = "which of the following is true of"
+    items = [f"{phrase} {prose(number, 30)}".encode() for number in range(500)]
+    index = PieceIndex.build(pa.table({"item_id": range(500), "text": items}), 0.25, min_words=6)
+    texts = [f"{prose(-1, 50)} {phrase} {prose(-2, 50)}".encode(), b"quiz " + items[7]]
+    assert index.matches(pa.array(texts)).to_pylist() == [[], [{"item_id": 7, "distance": 0}]]
+    assert len(verified) < 10
+
+
 @pytest.mark.parametrize("benchmark_bytes", [10**6, 80], ids=["at once", "in parts"])
 def test_case_punctuation_and_odd_items(spark, benchmark_bytes):
     question = "Which große river flows through the old town of Examplia?"
