@@ -5,15 +5,16 @@ by more than that in their counts, so all other pairs of tiles are skipped. The
 are compared in full, by exclusive-or and a bit count.
 
 Tiles are formed within lanes, which spread the work over the cluster and lose no link: cut into
-``radius + 1`` parts, two linked fingerprints agree in one, and each part sends its fingerprint to
-one lane. Lanes grow in number with the corpus, so a fingerprint meets about as many others in a
-large corpus as in a small one.
+``radius + k`` parts, two linked fingerprints agree in ``k``, and each choice of ``k`` parts sends
+its fingerprint to one lane. Lanes grow in number with the corpus, and ``k`` rises from 1 once
+billions of fingerprints need more lanes than one part has values.
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ HASH_SEED = 42
 LANE_ROWS = 16_384
 TILE_ROWS = 2_048
 _STRIP_ROWS = 32
+# A long text is read in stretches of about this many bytes, which end between two words.
+_STRETCH = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -49,12 +52,26 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, voters = np.zeros(BITS, np.int32), 0
+    for words in _overlapping_stretches(text, shingle_words):
+        shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "little", signed=True)
+
+
+def _overlapping_stretches(text: bytes, shingle_words: int) -> Iterator[list[bytes]]:
+    """Lists of lowered words that hold each shingle once, or else the few words that there are."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= shingle_words:
+            yield words
+            words, is_short = words[len(words) - shingle_words + 1 :], False
+    if is_short:
+        yield words
 
 
 def near_duplicate_groups(
@@ -128,23 +145,39 @@ def fingerprint_components(
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must lie between 0 and {BITS - 1}")
-    lanes = max(1, math.ceil(fingerprints.count() * (radius + 1) / lane_rows))
+    count = fingerprints.count()
+    masks = lane_masks(count, radius, lane_rows)
+    lanes = max(1, math.ceil(count * len(masks) / lane_rows))
     placed = fingerprints.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("ones"),
-        F.explode(_lanes_of(F.col("fingerprint"), radius + 1, lanes)).alias("lane"),
+        F.explode(_lanes_of(F.col("fingerprint"), masks, lanes)).alias("lane"),
     )
     pairs = _tile_pairs(placed, radius, tile_rows)
     links = checkpoint(pairs.mapInArrow(partial(_link_tiles, radius=radius), "a bigint, b bigint"))
     return connected_components(links, broadcast=False).withColumnRenamed("vertex", "fingerprint")
 
 
-def _lanes_of(value: Column, parts: int, lanes: int) -> Column:
-    cuts = [BITS * part // parts for part in range(parts + 1)]
-    pieces = (
-        F.xxhash64(F.lit(low), F.shiftleft(F.shiftrightunsigned(value, low), BITS - (high - low)))
-        for low, high in zip(cuts, cuts[1:])
-    )
+def lane_masks(count: int, radius: int, lane_rows: int = LANE_ROWS) -> list[int]:
+    """The sets of bits that choose the lanes. Two linked fingerprints agree in at least one.
+
+    More parts give longer sets and so emptier lanes, but put each fingerprint into more of them.
+    The number is the one at which each of ``count`` fingerprints meets the fewest others.
+    """
+
+    def met(parts: int) -> float:
+        values = 2 ** (BITS * (parts - radius) / parts)
+        return math.comb(parts, radius) * max(lane_rows, count / values)
+
+    parts = min(range(radius + 1, BITS + 1), key=met)
+    cuts = (2 ** (BITS * part // parts) for part in range(parts + 1))
+    single = [high - low for low, high in pairwise(cuts)]
+    return [sum(chosen) for chosen in combinations(single, parts - radius)]
+
+
+def _lanes_of(value: Column, masks: list[int], lanes: int) -> Column:
+    signed = map(F.lit, np.array(masks, np.uint64).view(np.int64).tolist())
+    pieces = (F.xxhash64(mask, value.bitwiseAND(mask)) for mask in signed)
     return F.array_distinct(F.array(*(F.pmod(piece, F.lit(lanes)) for piece in pieces)))
 
 

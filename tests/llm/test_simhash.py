@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.simhash import (
+    LANE_ROWS,
     drop_near_duplicates,
     fingerprint,
     fingerprint_components,
+    lane_masks,
     near_duplicate_groups,
 )
 from tests.llm import brute_force
@@ -31,7 +34,25 @@ def test_a_short_text_has_the_hash_of_its_only_shingle(spark):
     assert signed.first() == spark.sql("SELECT xxhash64('two wÖrds')").first()
 
 
-@pytest.mark.parametrize(("radius", "lane_rows", "tile_rows"), [(3, 200, 8), (6, 10**6, 2048)])
+def test_shingles_reach_across_any_length_of_white_space_and_word(spark):
+    gap, giant = " " * 600_000, "X" * 600_000
+    texts = [gap.join("abcdef"[:count]) for count in range(1, 7)] + [f"a {giant} b c {giant}{gap}"]
+    signed = docs_frame(spark, texts).select(fingerprint(F.col("text"))).collect()
+    assert [value % 2**64 for (value,) in signed] == list(map(brute_force.simhash, texts))
+
+
+@pytest.mark.parametrize(("count", "lanes_each"), [(0, 4), (10**9, 4), (10**11, 10), (10**13, 20)])
+def test_lanes_stay_small_and_lose_no_link_however_large_the_corpus(count, lanes_each):
+    masks = lane_masks(count, radius=3)
+    assert len(masks) == lanes_each
+    assert all(count / 2 ** mask.bit_count() <= LANE_ROWS for mask in masks)
+    for differing in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert any(not mask & differing for mask in masks)
+
+
+@pytest.mark.parametrize(
+    ("radius", "lane_rows", "tile_rows"), [(3, 200, 8), (6, 10**6, 2048), (10, 1, 64)]
+)
 def test_chains_and_crowds_are_linked_across_lanes_and_tiles(spark, radius, lane_rows, tile_rows):
     rng = random.Random(4)
 
