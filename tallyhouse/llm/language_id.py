@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (
+    CHUNK_BYTES,
     chunks,
     flat_bytes,
     run_starts,
@@ -107,14 +108,25 @@ class LanguageIdentifier:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each binary text (rows) under each language (columns)."""
+    def code_lengths(self, texts: pa.Array, step_bytes: int = 2 * CHUNK_BYTES) -> np.ndarray:
+        """The bits of each binary text (rows) under each language (columns).
+
+        ``step_bytes`` are coded at a time, which bounds memory and changes no length.
+        """
         data, offsets = flat_bytes(texts)
-        coded = pa.array(byte_grams(data, offsets, self.order)).dictionary_encode()
+        lengths = np.zeros((len(texts), len(self.trees)))
+        for begin in range(0, len(data), step_bytes):
+            lead, end = max(0, begin - self.order), begin + step_bytes
+            grams = byte_grams(data[lead:end], offsets.clip(lead, end) - lead, self.order)
+            lengths += self._gram_bits(grams[begin - lead :], offsets.clip(begin, end) - begin)
+        return lengths
+
+    def _gram_bits(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        coded = pa.array(grams).dictionary_encode()
         distinct, position = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
         # Sorted lookups walk the trees' arrays from one end to the other, which is much faster.
         by_value = np.argsort(distinct)
-        lengths, bits = np.empty((len(texts), len(self.trees))), np.empty(len(distinct))
+        lengths, bits = np.empty((len(offsets) - 1, len(self.trees))), np.empty(len(distinct))
         for column, tree in enumerate(self.trees.values()):
             bits[by_value] = tree.code_lengths(distinct[by_value])
             lengths[:, column] = segment_sums(bits[position], offsets)

@@ -31,10 +31,12 @@ def model(spark):
     return fit_language_identifier(frame(spark, LABELLED, rows + ignored))
 
 
-def test_code_lengths_are_those_of_a_plain_coder(model):
+@pytest.mark.parametrize("step_bytes", [1, 3, 50, 10**6])
+def test_code_lengths_are_those_of_a_plain_coder(model, step_bytes):
     texts = ["", "k", "ka", prose(9, 30), prose(9, 30, "bb"), "Жук 🗳 xyz\x00"]
     expected = [[brute_force.ppm_bits(own, text, 4) for own in TRAINING.values()] for text in texts]
-    assert np.allclose(model.code_lengths(pa.array([text.encode() for text in texts])), expected)
+    found = model.code_lengths(pa.array([text.encode() for text in texts]), step_bytes)
+    assert np.allclose(found, expected)
 
 
 @pytest.mark.parametrize("context", [b"kalo", b"zzlo", b"zzzz", b"\xff" * 4])
