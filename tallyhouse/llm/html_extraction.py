@@ -7,14 +7,14 @@ count no characters, and the content region is widened to the edges of the eleme
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import offsets_of, struct_array, text_function, utf8, with_fields
-from tallyhouse.llm.html_lines import HEADINGS, Element, Page, read_page
+from tallyhouse.llm.html_lines import HEADINGS, Element, Line, Page, read_page
 
 SMOOTHING_LINES = 1.5
 # How much more the dense text counts where the page marks it as an article, and under its title.
@@ -116,35 +116,66 @@ def _furniture(page: Page, chars: np.ndarray) -> Iterator[Element]:
                 yield element
 
 
-def _comments(page: Page) -> Iterator[Element]:
-    """Comments that no name gives away: like divisions side by side, each opened by a signature."""
-    titles_before = offsets_of([line.block.tag in ("h1", "h2") for line in page.lines])
+def _like_siblings(
+    elements: Iterable[Element], trait: Callable[[Element], Hashable]
+) -> list[Element]:
+    """The elements that have a trait, and share it with a sibling of their kind."""
+    groups = defaultdict(list)
+    for element in elements:
+        if found := trait(element):
+            groups[element.kind, found].append(element)
+    return [element for group in groups.values() if len(group) > 1 for element in group]
+
+
+def _comments(page: Page) -> list[Element]:
+    """Comments that no name gives away: like blocks side by side, signed or with one prompt."""
+    titles_before = offsets_of([line.block.tag in ("h1", "h2") for line in page.lines]).tolist()
 
     def is_signed(element: Element) -> bool:
-        if not 2 <= element.end - element.first <= _COMMENT_LINES:
-            return False
         opening = page.lines[element.first]
         is_label = len(opening.text) <= _SIGNATURE_CHARS and opening.text[-1] not in ".?!"
-        has_title = titles_before[element.end] > titles_before[element.first]
-        return is_label and opening.block.tag not in (*HEADINGS, "li", "td", "th") and not has_title
+        if not is_label or element.end - element.first < 2:
+            return False
+        if element.tag == "li":
+            return opening.link_chars > 0 and page.lines[element.first + 1].block.tag != "li"
+        return opening.block.tag not in (*HEADINGS, "li", "td", "th")
+
+    def last_prompt(element: Element) -> str:
+        return _prompt(page.lines[element.end - 1])
 
     # Comments follow an article, so a heading and some text must come before them.
     headings = (number for number, line in enumerate(page.lines) if line.block.tag in HEADINGS)
     earliest = next(headings, len(page.lines)) + 2
-    siblings = defaultdict(list)
-    for element in page.elements:
-        if element.box is element and element.first >= earliest and is_signed(element):
-            siblings[element.kind].append(element)
-    return (element for group in siblings.values() if len(group) > 1 for element in group)
+    entries = [
+        element
+        for element in page.elements
+        if (element.box is element or element.tag == "li")
+        and earliest <= element.first < element.end <= element.first + _COMMENT_LINES
+        and titles_before[element.end] == titles_before[element.first]
+    ]
+    return _like_siblings(entries, is_signed) + _like_siblings(entries, last_prompt)
+
+
+def _sections(page: Page, groups: list[Element], dense_chars: np.ndarray) -> set[Element]:
+    """The groups of lines that open with like subheadings, where no other sibling is dense."""
+
+    def subheading(element: Element) -> str | None:
+        opening = page.lines[element.first]
+        is_subheading = opening.block.tag in HEADINGS and opening.block.tag != "h1"
+        return opening.block.tag if is_subheading and not opening.link_chars else None
+
+    alike = set(_like_siblings((e for e in groups if e.tag in ("div", "section")), subheading))
+    mixed = {e.parent for e in groups if e not in alike and dense_chars[e.first : e.end].any()}
+    return {e for e in alike if e.parent not in mixed and e.parent.parent}
 
 
 def _home(page: Page, dense_chars: np.ndarray, eligible: np.ndarray) -> Element:
     """The element that the main region of dense lines lies in."""
+    groups = [e for e in page.elements if (e.box is e or e.tag == "td") and e.end - e.first > 1]
+    apart = set(groups) - _sections(page, groups, dense_chars)
     holder = {}
     for element in page.elements:
-        divides = element.box is element or element.tag == "td"
-        groups_lines = divides and element.end - element.first > 1
-        stands_alone = groups_lines or element.landmark is element or not element.parent
+        stands_alone = element in apart or element.landmark is element or not element.parent
         holder[element] = element if stands_alone else holder[element.parent]
 
     weights = Counter()
@@ -186,7 +217,17 @@ def _widen(page: Page, home: Element, dense: np.ndarray, prose: np.ndarray) -> n
         first = max((n for n in above if page.lines[n].block.tag == "h1"), default=first)
         scope[first : core[0]] |= prose[first]
     scope[:first] = scope[last + 1 :] = False
-    # Bare text with a link, in a division of its own among the paragraphs, is an advert.
-    if any(page.lines[number].block.tag == "p" for number in core):
-        scope &= [not x.link_chars or x.block.tag != "div" or x.block is home for x in page.lines]
+    # Bare text with a link, in a division of its own among the paragraphs, is an advert. Where the
+    # article is bare text too, it takes a closing prompt to tell them apart.
+    in_paragraphs = any(page.lines[number].block.tag == "p" for number in core)
+    for number in np.flatnonzero(scope):
+        line = page.lines[number]
+        if line.block.tag == "div" and line.block is not home:
+            scope[number] = not (line.link_chars if in_paragraphs else _prompt(line))
     return scope
+
+
+def _prompt(line: Line) -> str:
+    """The link such as "Reply" that closes a line. A linked sentence or a citation mark is none."""
+    link = line.closing_link
+    return link if link[:1].isalpha() and not link.endswith((".", "?")) else ""

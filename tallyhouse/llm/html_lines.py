@@ -76,11 +76,15 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """The text between two block boundaries, with the tags since the line before."""
+    """The text between two block boundaries, with the tags since the line before.
+
+    ``closing_link`` is the text that it ends with, if that lies in a link.
+    """
 
     text: str
     tags: int
     link_chars: int
+    closing_link: str
     block: Element
 
 
@@ -111,6 +115,7 @@ class _LineReader(HTMLParser):
         self._unread = 0
         self._pieces: list[str] = []
         self._tags = self._link_chars = 0
+        self._closing_link = ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -141,8 +146,9 @@ class _LineReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread:
             self._pieces.append(data)
-            if self._open_counts["a"]:
-                self._link_chars += len(" ".join(data.split()))
+            if not data.isspace():
+                self._closing_link = " ".join(data.split()) if self._open_counts["a"] else ""
+                self._link_chars += len(self._closing_link)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, whereas the base class may raise an error."""
@@ -180,7 +186,8 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
-            self.page.lines.append(Line(text, self._tags, self._link_chars, self._block))
+            line = Line(text, self._tags, self._link_chars, self._closing_link, self._block)
+            self.page.lines.append(line)
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 

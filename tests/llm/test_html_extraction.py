@@ -48,6 +48,12 @@ LAYOUTS = {
         <div class="x">{BLURB}</div><div class="part"><p>{"<p>".join(BLOCKS[2:])}</div>""",
     "in sections": f"""<main><h1>Title</h1><p>{BLOCKS[0]}</p><div><p>{BLOCKS[1]}<p>{BLOCKS[2]}
         <p>{BLOCKS[3]}</div><p>{BLOCKS[4]}</p></main><div>{BLURB}</div>""",
+    "listed comments": f"""<div><h1>Title</h1>{BODY}</div>
+        <div><ol>{f"<li><a>Ann</a><p>{COMMENT}</p></li>" * 9}</ol></div>""",
+    "one-line comments": f"""<div><h2>Title</h2>{BODY}</div>
+        <div>{f"<div><b>Ann</b> {COMMENT} <a>Reply</a></div>" * 9}</div>""",
+    "advert in bare text": f"""{MENU}<div><h1>Title</h1>{BLOCKS[0]}<div>{BLURB} <a>Buy now</a></div>
+        {"<br>".join(BLOCKS[1:])}</div>""",
 }
 
 
@@ -57,6 +63,22 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div><h3>Part</h3> <p>{}</p></div>",
+        "<div><div>See <a>this</a> {}</div></div>",
+        "<div>{} <a>[1]</a></div>",
+        "<ul><li>About <a>this</a> <ul><li>{0}</ul> <li>About <a>that</a> <ul><li>{0}</ul></ul>",
+    ],
+    ids=["nameless sections", "wrapped divisions", "citation marks", "nested lists"],
+)
+def test_an_article_of_many_like_parts_stays_whole(part):
+    body = " ".join(part.format(prose(number, 20 + 15 * number)) for number in range(8))
+    page = f"<div>{MENU}</div><div><h1>Title</h1>{body}</div><div><h3>About</h3>{BLURB}</div>"
+    assert main_text(page) == "Title " + re.sub("<[^>]*>", "", body)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
