@@ -5,10 +5,13 @@ an inserted letter, the shorter name is laid into the frame of the longer, leavi
 position. So names meet by equal keys, and a key is shared by at most one name per letter.
 
 A key for every position of every name would multiply the table by the length of a name. Names
-are therefore first blanked in three wide spans, and a span is split further only where another
-name has the same text around it. That discards no match, and names of any length stay whole.
+are therefore shuffled with a whole half blanked out, which makes four rows of a name however
+many others resemble it. A span is then narrowed inside its task, for as long as another name has
+the same text around it. That discards no match, and names of any length stay whole.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +20,14 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.validation import fold_names, keep_named
 from tallyhouse.workspace import as_lookup, checkpoint, measure
 
-_FIRST_SPLIT = 3
-_LATER_SPLITS = 64
+_TASK_BYTES = 32 * 1024**2
+_LANES_PER_TASK = 64
+_SPAN_OVERHEAD_BYTES = 64
+_SPANS_PER_NAME = 4
+_SMALLEST_CROWD = 64
+_CROWDED_SPLIT = 4
+_FIRST_SPLIT = 2
+_LATER_SPLITS = 16
 _SLIP_KEY = ["province", "before", "after"]
 
 
@@ -27,12 +36,12 @@ def propose_registered_names(trimmed: DataFrame, records: DataFrame) -> DataFram
     town = ["province", "town"]
     reported = fold_names(keep_named(trimmed)).selectExpr(*town, "false AS registered")
     mentions = reported.union(records.selectExpr(*town, "true"))
-    names = checkpoint(
+    names = _checkpoint_names(
         mentions.groupBy(*town).agg(
             F.bool_or("registered").alias("registered"), F.count("*").alias("row_count")
         )
     )
-    slips = _blanked_positions(names.drop("row_count"), side="registered")
+    slips = checkpoint(_blanked_positions(names.drop("row_count"), side="registered"))
     offers = slips.where("registered").groupBy(*_SLIP_KEY, F.col("blank").alias("offered_blank"))
     offers = offers.agg(F.count("*").alias("names"), F.min("town").alias("first_name"))
     # Dropping any letter of a run gives the same name, which must count only once.
@@ -50,15 +59,17 @@ def propose_registered_names(trimmed: DataFrame, records: DataFrame) -> DataFram
 def group_spellings(trimmed: DataFrame) -> DataFrame:
     """The spellings that chains of slips connect, each with its group's most reported one."""
     towns = fold_names(keep_named(trimmed)).groupBy("province", "town")
-    names = checkpoint(
+    names = _checkpoint_names(
         towns.agg(F.min("return_id").alias("vertex"), F.count("*").alias("row_count"))
     )
     # The names under one key are all linked with each other; a star connects them just as well.
-    hub = F.min("vertex").over(Window.partitionBy(*_SLIP_KEY))
-    links = _blanked_positions(names.drop("row_count"), side="vertex")
-    edges = links.select(F.col("vertex").alias("a"), hub.alias("b")).where("a <> b")
+    hub = F.min("vertex").over(Window.partitionBy("lane", *_SLIP_KEY))
+    slips = _blanked_positions(names, side="vertex")
+    links = checkpoint(slips.select(*names.columns, hub.alias("hub")))
+    edges = links.selectExpr("vertex AS a", "hub AS b").where("a <> b")
 
-    members = checkpoint(names.join(connected_components(checkpoint(edges)), "vertex"))
+    components = as_lookup(connected_components(edges))
+    members = checkpoint(links.drop("hub").join(components, "vertex").distinct())
     groups = members.groupBy("component").agg(
         F.expr("min(struct(-row_count, town)).town AS canonical_town"),
         F.count("*").alias("group_size"),
@@ -68,27 +79,31 @@ def group_spellings(trimmed: DataFrame) -> DataFrame:
     )
 
 
+def _checkpoint_names(names: DataFrame) -> DataFrame:
+    """Keep similar names next to each other, so that they compress well on disk and in shuffles."""
+    return checkpoint(names.sortWithinPartitions("province", F.length("town"), "town"))
+
+
 def _blanked_positions(names: DataFrame, side: str) -> DataFrame:
     """A row for each position at which a name may be a slip away from one of another ``side``.
 
     It holds the text ``before`` and ``after`` the position, and what the ``blank`` hides: a
-    'gap', a 'repeat' of the letter before it, or another 'letter'.
+    'gap', a 'repeat' of the letter before it, or another 'letter'. The rows are partitioned by
+    ``lane``, which is the same wherever a province has the same text around a position.
     """
-    spans = (
+    byte_count, longest = names.agg(F.sum(_span_bytes()), F.max(F.length("town"))).first()
+    halves = (
         names.withColumn("frame", F.expr("explode(array(length(town), length(town) + 1))"))
         .withColumns({"start": F.lit(0), "stop": F.col("frame")})
-        .transform(_split_spans, _FIRST_SPLIT)
+        .transform(_split_spans, 2)
     )
-    while True:
-        keyed = spans.withColumn("key", F.xxhash64("province", "frame", _before(), _after()))
-        groups = keyed.groupBy("key").agg(
-            (F.min(side) != F.max(side)).alias("shared"), F.expr("max(stop - start) AS width")
-        )
-        shared = measure(groups.where("shared").drop("shared"), widest=F.max("width"))
-        spans = keyed.join(shared.lookup, "key", "left_semi").drop("key")
-        spans = _split_spans(checkpoint(spans), _LATER_SPLITS)
-        if (shared.facts.widest or 0) <= _LATER_SPLITS:
-            break
+    spans = _deal_into_lanes(halves, _SPANS_PER_NAME * (byte_count or 0))
+
+    spans = _keep_shared(_split_spans(spans, _FIRST_SPLIT), side)
+    widest = math.ceil(((longest or 0) + 1) / (2 * _FIRST_SPLIT))
+    while widest > 1:
+        spans = _keep_shared(_split_spans(spans, _LATER_SPLITS), side)
+        widest = math.ceil(widest / _LATER_SPLITS)
 
     blanks = {
         "gap": F.expr("frame > length(town)"),
@@ -99,7 +114,43 @@ def _blanked_positions(names: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _split_spans(spans: DataFrame, parts: int) -> DataFrame:
+def _deal_into_lanes(spans: DataFrame, byte_count: int) -> DataFrame:
+    """Shuffle the spans by a ``lane`` that the text around them decides, to tasks of bounded size.
+
+    Where many names agree in so much that a lane would take over a quarter of a task, as numbered
+    districts do, its spans are first split until the text that they uncover spreads them. A few
+    huge names are no crowd, since splitting would only copy them.
+    """
+    cores = spans.sparkSession.sparkContext.defaultParallelism
+    while True:
+        tasks = max(cores, math.ceil(byte_count / _TASK_BYTES))
+        spans = spans.withColumn("lane", F.pmod(_span_key(), F.lit(tasks * _LANES_PER_TASK)))
+        lanes = spans.where("stop - start > 1").groupBy("lane")
+        lanes = lanes.agg(F.sum(_span_bytes()).alias("load"), F.count("*").alias("spans"))
+        is_crowded = (F.col("load") > _TASK_BYTES // 4) & (F.col("spans") >= _SMALLEST_CROWD)
+        crowded = measure(lanes.where(is_crowded).drop("spans"), load=F.sum("load"))
+        if crowded.facts.row_count == 0:
+            return spans.repartition(tasks, "lane")
+        parts = F.when(F.isnull("load"), 1).otherwise(_CROWDED_SPLIT)
+        spans = _split_spans(spans.join(crowded.lookup, "lane", "left"), parts).drop("load")
+        byte_count += (_CROWDED_SPLIT - 1) * crowded.facts.load
+
+
+def _keep_shared(spans: DataFrame, side: str) -> DataFrame:
+    """The spans around which a name of another ``side`` has the same text.
+
+    Such names already lie in one lane, so the window needs no shuffle.
+    """
+    alike = Window.partitionBy("key", "lane")
+    return (
+        spans.withColumn("key", _span_key())
+        .withColumn("shared", F.min(side).over(alike) != F.max(side).over(alike))
+        .where("shared")
+        .drop("key", "shared")
+    )
+
+
+def _split_spans(spans: DataFrame, parts: int | Column) -> DataFrame:
     """Cut each span ``[start, stop)`` into at most ``parts`` of equal width."""
     step = F.ceil((F.col("stop") - F.col("start")) / parts).cast("int")
     return (
@@ -110,6 +161,14 @@ def _split_spans(spans: DataFrame, parts: int) -> DataFrame:
     )
 
 
+def _span_key() -> Column:
+    return F.xxhash64("province", "frame", _before(), _after())
+
+
+def _span_bytes() -> Column:
+    return F.octet_length(F.concat_ws("", "province", "town")) + _SPAN_OVERHEAD_BYTES
+
+
 def _before() -> Column:
     return F.expr("left(town, start)")
 

@@ -5,7 +5,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import spelling
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.ordering import TOP_K_ROWS, page, rank_descending, running_totals
 from tallyhouse.operators.regions import nearest_regions
@@ -96,6 +98,50 @@ def test_slips_are_found_among_dense_and_very_long_names(spark, tmp_path, rng):
         assert_same_rows(query(spark, data_dir), expected)
 
 
+def test_names_that_only_resemble_each_other_leave_no_positions_to_shuffle(spark):
+    # Made up for the test: all names are two slips apart, except for the first and the last.
+    towns = [f"BORGO {letter * 2} DI SOPRA" for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+    towns.append("BORGO AA DI SOPRO")
+    rows = [("ALTA", town, vertex) for vertex, town in enumerate(towns)]
+    names = frame(spark, "province string, town string, vertex bigint", rows)
+    slips = spelling._blanked_positions(names, side="vertex").select("town", "before", "after")
+    assert sorted(slips.collect()) == [
+        ("BORGO AA DI SOPRA", "BORGO AA DI SOPR", ""),
+        ("BORGO AA DI SOPRO", "BORGO AA DI SOPR", ""),
+    ]
+
+
+def test_even_a_name_that_fills_a_task_is_shuffled_only_once(spark, capsys, monkeypatch):
+    monkeypatch.setattr(spelling, "_TASK_BYTES", 5000)
+    rows = [("ALTA", "A" * length, length) for length in (1, 12, 5000)]
+    names = frame(spark, "province string, town string, vertex bigint", rows)
+    spelling._blanked_positions(names, side="vertex").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_names_that_share_a_half_spread_over_tasks_and_keep_their_slips(
+    spark, tmp_path, rng, monkeypatch
+):
+    monkeypatch.setattr(spelling, "_TASK_BYTES", 20_000)
+    # Made up for the test: numbered districts that differ only in their last few characters.
+    towns = [f"SEZIONE {number}" for number in rng.sample(range(20_000), 400)]
+    data_dir = write_dataset(
+        tmp_path,
+        town_returns=numbered(a_return(town=town) for town in [*towns, *towns[::7]]),
+        registry_pages=[(1, a_page(*((1, town, "Alta", "Nord") for town in towns[::2])))],
+    )
+    for query in (places.match_misspelt_towns, places.town_spelling_groups):
+        expected = list(getattr(brute_force, query.__name__)(data_dir))
+        assert_same_rows(query(spark, data_dir), expected)
+
+    rows = [("ALTA", f"SEZIONE {number}", number) for number in range(100, 1000)]
+    names = frame(spark, "province string, town string, vertex bigint", rows)
+    slips = spelling._blanked_positions(names, side="vertex")
+    loads = dict(slips.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(loads) == 3 * len(rows)
+    assert max(loads) < sum(loads) / 4
+
+
 def test_nearest_regions_do_not_depend_on_the_blocks(spark, awkward_data):
     trimmed, regions = inputs.trimmed(spark, awkward_data), inputs.regions(spark, awkward_data)
     expected = list(brute_force.nearest_region_names(awkward_data))
