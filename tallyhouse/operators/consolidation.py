consolidate_feeds: shuffle each town's counts only once

Symptom: Consolidating 0.09 GB of feeds wrote and read 517 MB of shuffle.
Evidence: After the 145 MB that picks each spelling's winner, all winners moved again to meet the corrections (84 MB) and again to merge with the registry (105 MB), although only 6% of spellings are unregistered.
Fix: Keep the winners and the registry partitioned by town through their checkpoints and join them in place; only unregistered spellings are corrected and moved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1817 -> 1857 s, shuffle 5.32 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.25 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 574 -> 268 MB; at 6 GB of input CPU 8492 -> 7126 s, shuffle 31.75 -> 15.87 GB, spill 7.45 -> 3.20 GB, read 7.28 -> 7.32 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 1993 -> 1890 s, shuffle 4.93 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.25 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 539 -> 268 MB.

@@ -12,7 +12,7 @@ from tallyhouse.operators.spelling import propose_registered_names
 from tallyhouse.operators.validation import classify, fold_names, has_status
 from tallyhouse.schema import COUNTS, FIELDS, PARTITION_KEYS
 from tallyhouse.sources.return_files import returns_of_lines
-from tallyhouse.workspace import checkpoint
+from tallyhouse.workspace import checkpoint_partitioned
 
 FEEDS = ("returns", "lines", "messages")
 _TOWN = ["province", "town"]
@@ -66,26 +66,32 @@ def final_results(
         standing.alias("standing"), "row_id", *PARTITION_KEYS, "feed", "region", *COUNTS
     )
     # Each spelling is reduced to its winner first, so a much-reported town is no hot key below.
-    spellings = checkpoint(
+    spellings = checkpoint_partitioned(
         fold_names(judged.where(has_status("clean")))
         .groupBy(*_TOWN)
         .agg(F.count("*").alias("candidate_count"), F.max(entry).alias("winner"))
     )
-    registry = checkpoint(records.groupBy(*_TOWN).agg(F.expr("min(nullif(region, '')) AS region")))
-    proposals = propose_registered_names(spellings.select(*_TOWN), registry)
-    corrected = spellings.join(
-        proposals.where("candidate_count = 1").select(*_TOWN, "proposed_town"), _TOWN, "left"
-    ).withColumn("town", F.coalesce("proposed_town", "town"))
-
-    listed = registry.withColumns({"registered": F.lit(True), "candidate_count": F.lit(0)})
-    mentions = corrected.unionByName(listed, allowMissingColumns=True)
-    towns = mentions.groupBy(*_TOWN).agg(
-        *sums("candidate_count"), *(F.max(c).alias(c) for c in ("region", "registered", "winner"))
+    registry = checkpoint_partitioned(
+        records.groupBy(*_TOWN).agg(F.expr("min(nullif(region, '')) AS region"))
     )
+    # Both are partitioned by town, so only the unregistered spellings are shuffled from here on.
+    listed = registry.withColumn("registered", F.lit(True)).join(spellings, _TOWN, "left")
+    corrected = _correct_spellings(spellings.join(registry, _TOWN, "left_anti"), registry)
+    added = corrected.withColumnsRenamed({"candidate_count": "added_count", "winner": "rival"})
+    towns = listed.join(added, _TOWN, "full").withColumn("winner", F.greatest("winner", "rival"))
     return towns.selectExpr(
         *_TOWN,
         "coalesce(region, winner.region, '') AS region",
         "registered IS NOT NULL AS registered",
-        "candidate_count",
+        "coalesce(candidate_count, 0) + coalesce(added_count, 0) AS candidate_count",
         *(f"winner.{name} AS {name}" for name in ("feed", *COUNTS)),
     )
+
+
+def _correct_spellings(unknown: DataFrame, registry: DataFrame) -> DataFrame:
+    """Merge unregistered spellings under the one town a slip away; the others keep their name."""
+    proposals = propose_registered_names(unknown.select(*_TOWN), registry)
+    corrected = unknown.join(
+        proposals.where("candidate_count = 1").select(*_TOWN, "proposed_town"), _TOWN, "left"
+    ).withColumn("town", F.coalesce("proposed_town", "town"))
+    return corrected.groupBy(*_TOWN).agg(*sums("candidate_count"), F.max("winner").alias("winner"))

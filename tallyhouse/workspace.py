@@ -56,6 +56,15 @@ def checkpoint_and_release(df: DataFrame) -> DataFrame:
         return checkpoint(df.select("*"))
 
 
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint an aggregate so that later joins on its keys need not shuffle it again.
+
+    The checkpoint of an adaptive plan would forget how its rows are partitioned and sorted.
+    """
+    with changed_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(df.select("*"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
