match_misspelt_towns: copy only the shorter list of names in the search

Symptom: Matching 0.05 GB of names wrote and read 178 MB of shuffle.
Evidence: 118 MB of it sent every name four times (4.7 million rows), although only the 59,032 unknown names look for a match.
Fix: Send a name of the longer list once, under its own length, and only the shorter list to the neighbouring lengths. Large groups of one province and length are still halved, so a hot province spreads. consolidate_feeds uses the same search.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 603 s, shuffle 1.84 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 270 -> 238 MB; at 6 GB of input CPU 3202 -> 2259 s, shuffle 11.93 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 587 s, shuffle 1.84 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 270 -> 238 MB.

@@ -8,6 +8,9 @@ A key for every position of every name would multiply the table by the length of
 are therefore shuffled with a whole half blanked out, which makes four rows of a name however
 many others resemble it. A span is then narrowed inside its task, for as long as another name has
 the same text around it. That discards no match, and names of any length stay whole.
+
+Where one list is searched for the names of another, only the shorter list is copied to the
+neighbouring lengths. A name of the longer list makes one row, or two in a large province.
 """
 
 import math
@@ -24,6 +27,7 @@ _TASK_BYTES = 32 * 1024**2
 _LANES_PER_TASK = 64
 _SPAN_OVERHEAD_BYTES = 64
 _SPANS_PER_NAME = 4
+_LARGEST_WHOLE_SHARE = 1 / 256
 _SMALLEST_CROWD = 64
 _CROWDED_SPLIT = 4
 _FIRST_SPLIT = 2
@@ -41,11 +45,12 @@ def propose_registered_names(trimmed: DataFrame, records: DataFrame) -> DataFram
             F.bool_or("registered").alias("registered"), F.count("*").alias("row_count")
         )
     )
-    slips = checkpoint(_blanked_positions(names.drop("row_count"), side="registered"))
-    offers = slips.where("registered").groupBy(*_SLIP_KEY, F.col("blank").alias("offered_blank"))
+    slips = checkpoint(_blanked_positions(names.drop("row_count"), "registered", two_lists=True))
+    key = [*_SLIP_KEY, "host_length"]
+    offers = slips.where("registered").groupBy(*key, F.col("blank").alias("offered_blank"))
     offers = offers.agg(F.count("*").alias("names"), F.min("town").alias("first_name"))
     # Dropping any letter of a run gives the same name, which must count only once.
-    matches = slips.where("NOT registered").join(offers, _SLIP_KEY).where(
+    matches = slips.where("NOT registered").join(offers, key).where(
         "NOT (blank = 'gap' AND offered_blank = 'repeat') "
         "AND NOT (blank = 'repeat' AND offered_blank = 'gap')"
     )
@@ -84,23 +89,25 @@ def _checkpoint_names(names: DataFrame) -> DataFrame:
     return checkpoint(names.sortWithinPartitions("province", F.length("town"), "town"))
 
 
-def _blanked_positions(names: DataFrame, side: str) -> DataFrame:
+def _blanked_positions(names: DataFrame, side: str, two_lists: bool = False) -> DataFrame:
     """A row for each position at which a name may be a slip away from one of another ``side``.
 
     It holds the text ``before`` and ``after`` the position, and what the ``blank`` hides: a
     'gap', a 'repeat' of the letter before it, or another 'letter'. The rows are partitioned by
     ``lane``, which is the same wherever a province has the same text around a position.
+
+    With ``two_lists``, ``side`` is a boolean, and rows meet only within their ``host_length``.
     """
     byte_count, longest = names.agg(F.sum(_span_bytes()), F.max(F.length("town"))).first()
-    halves = (
-        names.withColumn("frame", F.expr("explode(array(length(town), length(town) + 1))"))
-        .withColumns({"start": F.lit(0), "stop": F.col("frame")})
-        .transform(_split_spans, 2)
-    )
-    spans = _deal_into_lanes(halves, _SPANS_PER_NAME * (byte_count or 0))
-
-    spans = _keep_shared(_split_spans(spans, _FIRST_SPLIT), side)
     widest = math.ceil(((longest or 0) + 1) / (2 * _FIRST_SPLIT))
+    if two_lists:
+        spans = _allow_longer_visitors(_visit_longer_list(names, side, byte_count or 0))
+        widest += 1
+    else:
+        whole = _whole_spans(names, F.expr("array(length(town), length(town) + 1)"))
+        spans = _deal_into_lanes(_split_spans(whole, 2), _SPANS_PER_NAME * (byte_count or 0))
+        spans = _keep_shared(_split_spans(spans, _FIRST_SPLIT), side)
+
     while widest > 1:
         spans = _keep_shared(_split_spans(spans, _LATER_SPLITS), side)
         widest = math.ceil(widest / _LATER_SPLITS)
@@ -114,6 +121,45 @@ def _blanked_positions(names: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _visit_longer_list(names: DataFrame, side: str, byte_count: int) -> DataFrame:
+    """The spans that the hosts, or names of the longer list, share with visitors from the other.
+
+    A host stays in the frame of its own length, and a visitor goes to each of the three lengths
+    that a slip can give it. Spans are shuffled whole, but halved first where the names of one
+    province and frame would take over a quarter of a task, or a notable share of all the work.
+    """
+    flagged_bytes = names.where(side).agg(F.sum(_span_bytes())).first()[0] or 0
+    visitor_bytes = min(flagged_bytes, byte_count - flagged_bytes)
+    is_visitor = F.col(side) if visitor_bytes == flagged_bytes else ~F.col(side)
+    length, reach = F.length("town"), is_visitor.cast("int")
+    whole = _whole_spans(names, F.sequence(length - reach, length + reach)).where("frame > 0")
+
+    group, pieces = ["province", "frame"], 2 * _FIRST_SPLIT
+    total_load = pieces * (byte_count + 2 * visitor_bytes)
+    limit = min(_TASK_BYTES // 4, _LARGEST_WHOLE_SHARE * total_load)
+    loads = whole.groupBy(*group).agg((pieces * F.sum(_span_bytes())).alias("load"))
+    large = as_lookup(loads.where(F.col("load") > limit))
+
+    parts_before = F.when(F.isnull("load"), 1).otherwise(2)
+    spans = _split_spans(whole.join(large, group, "left"), parts_before).drop("load")
+    spans = _deal_into_lanes(spans, total_load)
+    parts_after = F.when(F.expr("stop - start = frame"), pieces).otherwise(_FIRST_SPLIT)
+    return _keep_shared(_split_spans(spans, parts_after), side)
+
+
+def _allow_longer_visitors(spans: DataFrame) -> DataFrame:
+    """Put each span into the frames that its name fits, of the ``host_length`` and of one more.
+
+    The added position goes to the last span.
+    """
+    return (
+        spans.withColumnRenamed("frame", "host_length")
+        .withColumn("frame", F.expr("explode(array(host_length, host_length + 1))"))
+        .where("frame - length(town) IN (0, 1)")
+        .withColumn("stop", F.expr("IF(stop = host_length, frame, stop)"))
+    )
+
+
 def _deal_into_lanes(spans: DataFrame, byte_count: int) -> DataFrame:
     """Shuffle the spans by a ``lane`` that the text around them decides, to tasks of bounded size.
 
@@ -150,6 +196,12 @@ def _keep_shared(spans: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _whole_spans(names: DataFrame, frames: Column) -> DataFrame:
+    """For each of a name's ``frames``, the span that blanks out all of it."""
+    framed = names.withColumn("frame", F.explode(frames))
+    return framed.withColumns({"start": F.lit(0), "stop": F.col("frame")})
+
+
 def _split_spans(spans: DataFrame, parts: int | Column) -> DataFrame:
     """Cut each span ``[start, stop)`` into at most ``parts`` of equal width."""
     step = F.ceil((F.col("stop") - F.col("start")) / parts).cast("int")

@@ -8,7 +8,7 @@ import string
 
 import pytest
 
-from tallyhouse.operators import consolidation
+from tallyhouse.operators import consolidation, spelling
 from tallyhouse.plans import inputs, places
 from tallyhouse.sources.datasets import read_table
 from tests import brute_force
@@ -18,6 +18,7 @@ from tests.support import (
     a_payload,
     a_return,
     assert_same_rows,
+    frame,
     numbered,
     write_dataset,
 )
@@ -25,7 +26,10 @@ from tests.support import (
 
 @pytest.fixture
 def shuffled_rows(spark, monkeypatch, configure):
-    """Run a DataFrame, and count the rows shuffled for it and for the checkpoints before it."""
+    """Run a DataFrame, and count the rows shuffled for it and for the checkpoints before it.
+
+    If columns are named, only the shuffles that carry all of them count.
+    """
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     frame_type, stored = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
@@ -34,22 +38,29 @@ def shuffled_rows(spark, monkeypatch, configure):
         stored.append(df)
         return checkpoint(df)
 
-    def count(df):
+    def count(df, *columns):
         df.collect()
-        return sum(rows_written(run._jdf.queryExecution().executedPlan()) for run in [*stored, df])
+        return sum(
+            exchange.metrics().apply("shuffleRecordsWritten").value()
+            for run in [*stored, df]
+            for exchange in exchanges(run._jdf.queryExecution().executedPlan())
+            if set(columns) <= set(exchange.schema().fieldNames())
+        )
 
     monkeypatch.setattr(frame_type, "checkpoint", recorded)
     return count
 
 
-def rows_written(plan):
+def exchanges(plan):
     name, children = plan.nodeName(), plan.children()
     if name == "AdaptiveSparkPlan":
-        return rows_written(plan.executedPlan())
-    if name.endswith("QueryStage"):
-        return rows_written(plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
-    return own + sum(rows_written(children.apply(at)) for at in range(children.size()))
+        yield from exchanges(plan.executedPlan())
+    elif name.endswith("QueryStage"):
+        yield from exchanges(plan.plan())
+    elif name == "Exchange":
+        yield plan
+    for at in range(children.size()):
+        yield from exchanges(children.apply(at))
 
 
 def unlike_names(count):
@@ -97,3 +108,38 @@ def test_corrections_merge_with_reported_unreported_and_odd_towns(spark, tmp_pat
     )
     expected = list(brute_force.consolidate_feeds(data_dir))
     assert_same_rows(places.consolidate_feeds(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("registered, reported", [(500, 10), (10, 500)])
+@pytest.mark.parametrize("provinces, copies", [(510, 1), (1, 2)])
+def test_only_the_shorter_list_of_names_is_copied_to_other_lengths(
+    spark, shuffled_rows, registered, reported, provinces, copies
+):
+    rows = [(f"P{at % provinces}", town) for at, town in enumerate(unlike_names(510))]
+    records = frame(spark, "province string, town string", rows[:registered])
+    trimmed = frame(spark, "province string, town string", rows[-reported:])
+    proposals = spelling.propose_registered_names(trimmed, records)
+    assert shuffled_rows(proposals, "town", "lane") == copies * (500 + 3 * 10)
+
+
+@pytest.mark.parametrize("registered, reported", [(900, 150), (150, 900)])
+def test_slips_among_odd_rows_are_found_whichever_list_is_longer(
+    spark, tmp_path, monkeypatch, registered, reported
+):
+    # With these limits, the common lengths are halved and the rare ones stay whole.
+    monkeypatch.setattr(spelling, "_TASK_BYTES", 100_000)
+    monkeypatch.setattr(spelling, "_LARGEST_WHOLE_SHARE", 1)
+    rng = random.Random(7)
+
+    def places_named(count):
+        towns = ["".join(rng.choices("ABÈ𐐀", k=rng.randint(1, 6))) for _ in range(count)]
+        return [(town, rng.choice(["Alta"] * 4 + [None])) for town in [*towns, "", None]]
+
+    returns = [a_return(town=town, province=province) for town, province in places_named(reported)]
+    data_dir = write_dataset(
+        tmp_path,
+        town_returns=numbered(returns) * 2,
+        registry_pages=[(1, a_page(*((1, *place, "Nord") for place in places_named(registered))))],
+    )
+    expected = list(brute_force.match_misspelt_towns(data_dir))
+    assert_same_rows(places.match_misspelt_towns(spark, data_dir), expected)
