province_outliers: sort only the ratios that decide a quartile

Symptom: Finding outliers in 0.03 GB of returns wrote 100 MB of shuffle and read 137 MB.
Evidence: Ratios hardly repeat, so about 2 million of them were shuffled to be counted (37 MB, read twice), sorted (40 MB) and summed up (23 MB), for two quartiles a group.
Fix: Count the ratios by bins first, and list them one by one only in the bins that hold a quartile, at most four per province and ratio. The other bins enter as one count each, so the quartiles stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 398 -> 249 s, shuffle 0.81 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 1248 -> 871 s, shuffle 4.04 -> 0.11 GB, spill 0.01 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 72 MB; with hot keys, at 1 GB of input CPU 370 -> 229 s, shuffle 0.56 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 72 MB.

@@ -1,17 +1,22 @@
 """Returns that lie far from the rest of their province."""
 
 import itertools
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import aliased
-from tallyhouse.operators.statistics import describe, frequencies
+from tallyhouse.functions.columns import aliased, any_of
+from tallyhouse.functions.frames import count_rows
+from tallyhouse.functions.numbers import clamp
+from tallyhouse.operators.statistics import QUARTILES, describe, frequencies
 from tallyhouse.workspace import as_lookup, checkpoint, measure
 
 # The working set is rewritten once the provinces still being trimmed hold this little of it.
 _SHRINK_BELOW = 0.25
+# A power of two, so that the edges of the bins are exact doubles.
+_RATIO_BINS = 512
 
 
 def beyond_fences(clean: DataFrame, ranges: float = 3.0) -> DataFrame:
@@ -21,7 +26,8 @@ def beyond_fences(clean: DataFrame, ranges: float = 3.0) -> DataFrame:
         "return_id", "province", "voters / electors AS turnout", "votes_yes / voters AS share_yes"
     )
     values = checkpoint(ratios).unpivot(["return_id", "province"], None, "ratio_name", "value")
-    quartiles = describe(frequencies(values, keys), keys).select(*keys, "q1", "q3")
+    counted = _frequencies_around(values, keys, [QUARTILES["q1"], QUARTILES["q3"]])
+    quartiles = describe(counted, keys).select(*keys, "q1", "q3")
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     reach = ranges * (q3 - q1)
     return (
@@ -75,6 +81,32 @@ def trim_until_stable(typed: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
+def _frequencies_around(
+    values: DataFrame, keys: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Frequencies of ratios in few rows, whose quantiles at ``shares`` are still exact.
+
+    Ratios hardly ever repeat, so they are first counted by bins, the outer two taking whatever
+    lies beyond 0 and 1. A quantile lies between two neighbouring values, and only their bins are
+    listed value by value. Any other bin counts under its lower edge, which moves no position.
+    """
+    edge = F.floor(clamp(F.col("value"), 0, 1) * _RATIO_BINS) / _RATIO_BINS
+    binned = values.where("value IS NOT NULL").withColumn("bin", edge)
+
+    group = Window.partitionBy(*keys)
+    stop = F.sum("frequency").over(group.orderBy("bin"))
+    start = stop - F.col("frequency")
+    positions = ((F.sum("frequency").over(group) - 1) * share for share in shares)
+    decides = any_of((start <= F.ceil(at)) & (stop > F.floor(at)) for at in positions)
+    bins = count_rows(binned, *keys, "bin", name="frequency")
+    bins = checkpoint(bins.withColumn("decides", decides))
+
+    deciding = as_lookup(bins.where("decides").select(*keys, "bin"))
+    near = binned.join(deciding, [*keys, "bin"], "left_semi")
+    far = bins.where("NOT decides").selectExpr(*keys, "bin AS value", "frequency")
+    return frequencies(near, keys).unionByName(far)
+
+
 def _describe_turnouts(turnouts: DataFrame) -> DataFrame:
     return turnouts.groupBy("province").agg(
         *aliased(

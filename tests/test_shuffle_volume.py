@@ -3,13 +3,15 @@
 All names and figures are made up for the tests.
 """
 
+import itertools
 import random
 import string
 
 import pytest
 
-from tallyhouse.operators import consolidation, spelling
-from tallyhouse.plans import inputs, places
+from tallyhouse.operators import consolidation, outliers, spelling
+from tallyhouse.operators.statistics import describe, frequencies
+from tallyhouse.plans import inputs, places, plausibility
 from tallyhouse.sources.datasets import read_table
 from tests import brute_force
 from tests.support import (
@@ -18,6 +20,7 @@ from tests.support import (
     a_payload,
     a_return,
     assert_same_rows,
+    expected_rows,
     frame,
     numbered,
     write_dataset,
@@ -143,3 +146,50 @@ def test_slips_among_odd_rows_are_found_whichever_list_is_longer(
     )
     expected = list(brute_force.match_misspelt_towns(data_dir))
     assert_same_rows(places.match_misspelt_towns(spark, data_dir), expected)
+
+
+def test_only_ratios_near_a_quartile_are_shuffled_one_by_one(spark, shuffled_rows):
+    returns = 100_000
+    clean = spark.range(1, returns, numPartitions=2).selectExpr(
+        "id AS return_id",
+        "'ALTA' AS province",
+        f"{returns} AS electors",
+        "id AS voters",
+        "pmod(hash(id), id) AS votes_yes",
+    )
+    assert shuffled_rows(outliers.beyond_fences(clean)) < returns / 10
+
+
+def test_binning_changes_no_bit_of_a_quartile(spark, as_if_large):
+    rng = random.Random(11)
+    draws = {
+        "spread": rng.random,
+        "one bin": lambda: 0.5 + rng.random() / 10**6,
+        "edges": lambda: rng.randint(254, 258) / 512,
+        "beyond": lambda: rng.choice([-1, 1]) * 10 ** rng.uniform(-4, 18),
+        "gaps": lambda: rng.choice([None, rng.random()]),
+    }
+    groups = itertools.product(draws, [*range(1, 12), 1000])
+    rows = [(f"{kind} {size}", draws[kind]()) for kind, size in groups for _ in range(size)]
+    values, keys = frame(spark, "key string, value double", rows), ["key"]
+    binned, whole = (
+        sorted(describe(counted, keys).select("key", "value_count", "q1", "q3").collect())
+        for counted in (
+            outliers._frequencies_around(values, keys, [0.25, 0.75]),
+            frequencies(values, keys),
+        )
+    )
+    assert binned == whole
+
+
+def test_outliers_among_nameless_repeated_and_impossible_returns(spark, tmp_path):
+    returns = [
+        a_return(province=province, electors=electors)
+        for province in ("ALTA", None, " ")
+        for electors in (*range(990, 1010), 0, 1, 700, 10**18, None)
+    ]
+    returns += [a_return(votes_yes=-20, votes_no=700), a_return(province="SOLA")]
+    data_dir = write_dataset(tmp_path, town_returns=numbered(returns) * 2)
+    expected = expected_rows("province_outliers", data_dir)
+    assert len(expected) == 20
+    assert_same_rows(plausibility.province_outliers(spark, data_dir), expected)
